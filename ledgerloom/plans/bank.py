@@ -378,3 +378,101 @@ SELECT snapshot_date, count(*) AS total_customers, count(*) FILTER (WHERE Exited
   {_share_sql("count(*) FILTER (WHERE Exited = 1)", "count(*)")} AS churn_rate
 FROM bank_customers GROUP BY snapshot_date ORDER BY snapshot_date
 """
+
+
+# ------------------------------------------------------------ across days
+
+# Columns compared between consecutive snapshots, in report order.
+COMPARED_COLUMNS = [
+    "CreditScore", "Geography", "Gender", "Age", "Tenure", "Balance", "NumOfProducts",
+    "HasCrCard", "IsActiveMember", "EstimatedSalary", "Exited", "Surname",
+]
+_STATE_ORDER = [
+    "RowNumber", "Surname", "CreditScore", "Geography", "Gender", "Age", "Tenure", "Balance",
+    "NumOfProducts", "HasCrCard", "IsActiveMember", "EstimatedSalary", "Exited",
+]
+
+
+def daily_states(df: DataFrame) -> DataFrame:
+    """One state per customer and day: the line with the largest RowNumber, then largest values."""
+    return df.groupBy("snapshot_date", "CustomerId").agg(
+        F.max(F.struct(*[F.col(c) for c in _STATE_ORDER])).alias("s")
+    )
+
+
+def snapshot_changes(df: DataFrame) -> DataFrame:
+    """Customers who joined, left or changed between each day and the closest earlier day.
+
+    Day pairs come from the distinct days (one row per day); each state is
+    joined to its pair on the day, then current and previous states meet in one
+    full outer join on (day, CustomerId), so no customer is compared twice.
+    """
+    from pyspark.sql.window import Window
+
+    states = daily_states(df)
+    days = df.select("snapshot_date").distinct()
+    pairs = days.select(
+        F.col("snapshot_date").alias("day"),
+        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("prev_day"),
+    ).where(F.col("prev_day").isNotNull())
+    cur = states.join(pairs, states["snapshot_date"] == pairs["day"]).select(
+        "day", "CustomerId", F.col("s").alias("cur")
+    )
+    prv = states.join(pairs, states["snapshot_date"] == pairs["prev_day"]).select(
+        "day", "CustomerId", F.col("s").alias("prv")
+    )
+    both = cur.join(prv, ["day", "CustomerId"], "full")
+    diffs = F.array_compact(F.array(*[
+        F.when(~F.col(f"cur.{c}").eqNullSafe(F.col(f"prv.{c}")), F.lit(c)) for c in COMPARED_COLUMNS
+    ]))
+    change = (
+        F.when(F.col("prv").isNull(), F.lit("joined"))
+        .when(F.col("cur").isNull(), F.lit("left"))
+        .otherwise(F.lit("changed"))
+    )
+    empty = F.array().cast("array<string>")
+    out = both.select(
+        F.col("day").alias("snapshot_date"),
+        "CustomerId",
+        change.alias("change"),
+        F.when(F.col("cur").isNull() | F.col("prv").isNull(), empty).otherwise(diffs).alias("changed_columns"),
+    )
+    return out.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
+def run_snapshot_changes(spark, tables_dir):
+    return snapshot_changes(load(spark, tables_dir))
+
+
+def _order_desc_nulls_last(cols):
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+CUSTOMER_UPSERT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY snapshot_date DESC,
+    {_order_desc_nulls_last(_STATE_ORDER)}) AS k,
+  min(snapshot_date) OVER (PARTITION BY CustomerId) AS first_seen,
+  max(snapshot_date) OVER (PARTITION BY CustomerId) AS last_seen FROM bank_customers)
+SELECT CustomerId, Surname, CreditScore, Geography, Gender, Age, Tenure, Balance, NumOfProducts,
+  HasCrCard, IsActiveMember, EstimatedSalary, Exited, first_seen, last_seen,
+  last_seen = (SELECT max(snapshot_date) FROM bank_customers) AS is_current
+FROM r WHERE k = 1
+"""
+
+_CMP = ", ".join(
+    f"CASE WHEN c.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in COMPARED_COLUMNS
+)
+SNAPSHOT_CHANGES_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, CustomerId
+    ORDER BY {_order_desc_nulls_last(_STATE_ORDER)}) AS k FROM bank_customers) WHERE k = 1),
+d AS (SELECT snapshot_date AS day, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_day
+  FROM (SELECT DISTINCT snapshot_date FROM bank_customers)),
+c AS (SELECT d.day, s.* FROM s JOIN d ON s.snapshot_date = d.day WHERE d.prev_day IS NOT NULL),
+p AS (SELECT d.day, s.* FROM s JOIN d ON s.snapshot_date = d.prev_day),
+j AS (SELECT coalesce(c.day, p.day) AS snapshot_date, coalesce(c.CustomerId, p.CustomerId) AS CustomerId,
+    CASE WHEN p.CustomerId IS NULL THEN 'joined' WHEN c.CustomerId IS NULL THEN 'left' ELSE 'changed' END AS change,
+    CASE WHEN p.CustomerId IS NULL OR c.CustomerId IS NULL THEN []::VARCHAR[]
+      ELSE list_filter([{_CMP}], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM c FULL OUTER JOIN p ON c.day = p.day AND c.CustomerId = p.CustomerId)
+SELECT * FROM j WHERE change <> 'changed' OR len(changed_columns) > 0
+"""

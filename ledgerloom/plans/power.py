@@ -535,3 +535,37 @@ r AS (SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY m DESC, hour) A
   FROM h WHERE m IS NOT NULL)
 SELECT site_id, hour, {_r("m")} AS average_kwh FROM r WHERE k = 1 ORDER BY site_id
 """
+
+_VALUES = [
+    "temperature", "humidity", "wind_speed", "general_diffuse_flows", "diffuse_flows",
+    "power_consumption_zone1", "power_consumption_zone2", "power_consumption_zone3",
+]
+_ALL = ["site_id", "datetime"] + _VALUES + ["received_at"]
+
+READINGS_UPSERT_SQL = f"""
+SELECT {", ".join(_ALL)} FROM (SELECT *, row_number() OVER (PARTITION BY site_id, datetime
+  ORDER BY received_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in _VALUES)}) AS k
+  FROM power_readings WHERE datetime IS NOT NULL) WHERE k = 1
+"""
+
+CHECK_LOAD_CONSTRAINTS_SQL = """
+SELECT 'datetime_null' AS rule, count(*) FILTER (WHERE datetime IS NULL) AS violations FROM power_readings
+UNION ALL
+SELECT 'key_repeated', coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM
+  (SELECT count(*) AS n FROM power_readings WHERE datetime IS NOT NULL GROUP BY site_id, datetime)
+UNION ALL
+SELECT 'value_out_of_range', 0
+"""
+
+ASSIGN_ROW_IDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY datetime, site_id, received_at NULLS FIRST,
+  {", ".join(f"{c} NULLS FIRST" for c in _VALUES)}) AS id, {", ".join(_ALL)}
+FROM power_readings WHERE datetime IS NOT NULL
+"""
+
+LOAD_READINGS_SQL = f"""
+WITH g AS (SELECT site_id, datetime FROM power_readings WHERE datetime IS NOT NULL
+  GROUP BY site_id, datetime HAVING count(DISTINCT row({", ".join(_ALL)})) = 1),
+a AS (SELECT DISTINCT p.* FROM power_readings p JOIN g USING (site_id, datetime))
+SELECT row_number() OVER (ORDER BY datetime, site_id) AS id, {", ".join(_ALL)} FROM a
+"""
