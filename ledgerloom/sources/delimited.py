@@ -48,7 +48,10 @@ def typed_double(col: Column) -> Column:
 
 
 def type_bank_fields(raw: DataFrame, keep=()) -> DataFrame:
-    """Raw text bank fields to the declared bank customer types."""
+    """Raw text bank fields to the declared bank customer types.
+
+    An empty field is null in every column, quoted or not; invalid numbers are null.
+    """
     cols = [F.col(k) for k in keep]
     for c in BANK_COLUMNS:
         src = F.col(c) if c in raw.columns else F.lit(None).cast("string")
@@ -57,7 +60,7 @@ def type_bank_fields(raw: DataFrame, keep=()) -> DataFrame:
         elif c in BANK_DOUBLE_COLUMNS:
             cols.append(typed_double(src).alias(c))
         else:
-            cols.append(src.alias(c))
+            cols.append(F.when(src != "", src).alias(c))
     return raw.select(*cols)
 
 

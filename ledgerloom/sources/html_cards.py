@@ -180,7 +180,12 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # Adjacent character data is one text node, even if the tokenizer splits it.
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
 
 
 def element_text(node) -> str:
