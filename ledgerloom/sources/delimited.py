@@ -95,9 +95,14 @@ def drop_index_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{n}`") for n in names if n not in drop])
 
 
+# Stand-in for "no value" that text never contains: an unquoted empty field becomes
+# null, while a quoted empty field ("") keeps its written value, the empty string.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_tsv_text(spark: SparkSession, path) -> DataFrame:
-    """Tab-separated text with a header, every column as text."""
-    return _text_reader(spark, sep="\t").csv(path)
+    """Tab-separated text with a header, every column as text (empty field is null)."""
+    return _text_reader(spark, sep="\t").option("nullValue", _UNQUOTED_EMPTY).csv(path)
 
 
 def scan_tsv(spark: SparkSession, path) -> DataFrame:
