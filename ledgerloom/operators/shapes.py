@@ -60,23 +60,36 @@ def frequency(
     keep: Column | None = None,
     ascending_key: bool = False,
     limit: int | None = None,
+    by=(),
 ) -> DataFrame:
     """Rows per key value, largest first (ties by key ascending), optionally top ``limit``.
 
     ``keep`` filters rows before counting (null keys are always dropped).
-    ``ascending_key=True`` orders by the key instead of the count.
+    ``ascending_key=True`` orders by the key instead of the count. ``by`` names
+    columns (such as a day) that split the table into independent groups: each
+    gets its own counts and its own top ``limit``.
     """
     rows = df.where(key.isNotNull())
     if keep is not None:
         rows = rows.where(keep)
-    counted = rows.groupBy(key.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
+    counted = rows.groupBy(*by, key.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
     if ascending_key:
-        ordered = counted.orderBy(F.col(key_name).asc())
+        order = [F.col(key_name).asc()]
     else:
-        ordered = counted.orderBy(F.col(count_name).desc(), F.col(key_name).asc())
-    return ordered.limit(limit) if limit is not None else ordered
+        order = [F.col(count_name).desc(), F.col(key_name).asc()]
+    return top_k(counted, limit, *order, by=by) if limit is not None else counted.orderBy(*by, *order)
 
 
-def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
-    """The first ``k`` rows by ``order`` (planned as TakeOrderedAndProject)."""
-    return df.orderBy(*order).limit(k)
+def top_k(df: DataFrame, k: int, *order: Column, by=()) -> DataFrame:
+    """The first ``k`` rows by ``order``, per group of ``by`` columns.
+
+    Without groups this is TakeOrderedAndProject (k rows kept per task). With
+    groups it is a rank per group: one shuffle on the group columns, and each
+    group is sorted where it lives.
+    """
+    if not by:
+        return df.orderBy(*order).limit(k)
+    from pyspark.sql.window import Window
+
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank").orderBy(*by, *order)

@@ -19,58 +19,63 @@ from ledgerloom.sources.tables import read_table
 HIGH_CREDIT_THRESHOLD = 700
 
 
-def snapshot(df: DataFrame, day=None) -> DataFrame:
-    """The rows of one snapshot day (latest when ``day`` is None)."""
-    return select_day(df, "snapshot_date", day)
+def snapshot(df: DataFrame, day=None, by=()) -> DataFrame:
+    """The rows of one snapshot day (latest when ``day`` is None).
+
+    With ``by`` (for example ``("snapshot_date",)``) every day is kept and each
+    analysis groups by those columns instead, so all days are computed at once.
+    """
+    return df if by else select_day(df, "snapshot_date", day)
 
 
-def distribution_by_geography(df: DataFrame, day=None) -> DataFrame:
-    return frequency(snapshot(df, day), F.col("Geography"), "geography")
+def distribution_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
+    return frequency(snapshot(df, day, by), F.col("Geography"), "geography", by=by)
 
 
-def distribution_by_gender(df: DataFrame, day=None) -> DataFrame:
-    return frequency(snapshot(df, day), F.col("Gender"), "gender")
+def distribution_by_gender(df: DataFrame, day=None, by=()) -> DataFrame:
+    return frequency(snapshot(df, day, by), F.col("Gender"), "gender", by=by)
 
 
-def _flag_counts(df: DataFrame, flag: str, name: str) -> DataFrame:
-    """Rows per boolean flag (non-zero is true), true first, in one global aggregate."""
+def _flag_counts(df: DataFrame, flag: str, name: str, by=()) -> DataFrame:
+    """Rows per boolean flag (non-zero is true), true first, in one aggregate per group."""
     col = F.col(flag)
-    totals = df.agg(
+    totals = df.groupBy(*by).agg(
         F.count_if(col.isNotNull() & (col != 0)).alias("t"),
         F.count_if(col == 0).alias("f"),
     )
     return (
         totals.select(
+            *by,
             F.inline(
                 F.array(
                     F.struct(F.lit(True).alias(name), F.col("t").alias("count")),
                     F.struct(F.lit(False).alias(name), F.col("f").alias("count")),
                 )
-            )
+            ),
         )
         .where(F.col("count") > 0)
     )
 
 
-def active_vs_inactive(df: DataFrame, day=None) -> DataFrame:
-    return _flag_counts(snapshot(df, day), "IsActiveMember", "is_active")
+def active_vs_inactive(df: DataFrame, day=None, by=()) -> DataFrame:
+    return _flag_counts(snapshot(df, day, by), "IsActiveMember", "is_active", by)
 
 
 def high_credit_score_customers(
-    df: DataFrame, day=None, threshold: int = HIGH_CREDIT_THRESHOLD
+    df: DataFrame, day=None, by=(), threshold: int = HIGH_CREDIT_THRESHOLD
 ) -> DataFrame:
     count = F.count_if(F.col("CreditScore") >= threshold)
-    return snapshot(df, day).agg(
+    return snapshot(df, day, by).groupBy(*by).agg(
         F.lit(threshold).cast("long").alias("threshold"),
         count.alias("count"),
         share_rounded(count, F.count(F.lit(1))).alias("percentage"),
     )
 
 
-def churn_analysis(df: DataFrame, day=None) -> DataFrame:
+def churn_analysis(df: DataFrame, day=None, by=()) -> DataFrame:
     """Rows per exit flag plus the snapshot's churn rate over all rows."""
     exited = F.col("Exited")
-    totals = snapshot(df, day).agg(
+    totals = snapshot(df, day, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(exited == 1).alias("ones"),
         F.count_if(exited.isNotNull() & (exited != 0)).alias("t"),
@@ -79,43 +84,44 @@ def churn_analysis(df: DataFrame, day=None) -> DataFrame:
     rate = share_rounded(F.col("ones"), F.col("n"))
     return (
         totals.select(
+            *by,
             F.inline(
                 F.array(
                     F.struct(F.lit(True).alias("exited"), F.col("t").alias("count"), rate.alias("churn_rate")),
                     F.struct(F.lit(False).alias("exited"), F.col("f").alias("count"), rate.alias("churn_rate")),
                 )
-            )
+            ),
         )
         .where(F.col("count") > 0)
     )
 
 
-def _mean_by_geography(df, value, digits, scale, mean_name):
+def _mean_by_geography(df, value, digits, scale, mean_name, by=()):
     rows = df.where(F.col("Geography").isNotNull() & F.col(value).isNotNull())
-    grouped = rows.groupBy(F.col("Geography").alias("geography")).agg(
+    grouped = rows.groupBy(*by, F.col("Geography").alias("geography")).agg(
         mean_rounded(F.col(value), digits, scale).alias(mean_name),
         F.count(F.lit(1)).alias("customer_count"),
     )
-    return grouped.orderBy(F.col(mean_name).desc(), F.col("geography").asc())
+    return grouped.orderBy(*by, F.col(mean_name).desc(), F.col("geography").asc())
 
 
-def avg_salary_by_geography(df: DataFrame, day=None) -> DataFrame:
-    return _mean_by_geography(snapshot(df, day), "EstimatedSalary", 2, 6, "avg_salary")
+def avg_salary_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
+    return _mean_by_geography(snapshot(df, day, by), "EstimatedSalary", 2, 6, "avg_salary", by)
 
 
-def avg_age_by_geography(df: DataFrame, day=None) -> DataFrame:
-    return _mean_by_geography(snapshot(df, day), "Age", 1, None, "avg_age")
+def avg_age_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
+    return _mean_by_geography(snapshot(df, day, by), "Age", 1, None, "avg_age", by)
 
 
-def customer_segmentation_by_products(df: DataFrame, day=None) -> DataFrame:
+def customer_segmentation_by_products(df: DataFrame, day=None, by=()) -> DataFrame:
     return frequency(
-        snapshot(df, day), F.col("NumOfProducts"), "num_products", ascending_key=True
+        snapshot(df, day, by), F.col("NumOfProducts"), "num_products", ascending_key=True, by=by
     )
 
 
-def balance_distribution(df: DataFrame, day=None) -> DataFrame:
+def balance_distribution(df: DataFrame, day=None, by=()) -> DataFrame:
     b = F.col("Balance")
-    return snapshot(df, day).agg(
+    return snapshot(df, day, by).groupBy(*by).agg(
         F.min(b).alias("min_balance"),
         F.max(b).alias("max_balance"),
         mean_rounded(b, 2, 6).alias("avg_balance"),
@@ -123,9 +129,9 @@ def balance_distribution(df: DataFrame, day=None) -> DataFrame:
     )
 
 
-def tenure_analysis(df: DataFrame, day=None) -> DataFrame:
+def tenure_analysis(df: DataFrame, day=None, by=()) -> DataFrame:
     t = F.col("Tenure")
-    return snapshot(df, day).agg(
+    return snapshot(df, day, by).groupBy(*by).agg(
         F.min(t).alias("min_tenure_years"),
         F.max(t).alias("max_tenure_years"),
         mean_rounded(t, 1).alias("avg_tenure_years"),
@@ -133,25 +139,25 @@ def tenure_analysis(df: DataFrame, day=None) -> DataFrame:
     )
 
 
-def _churn_groups(df: DataFrame, key, key_name: str) -> DataFrame:
+def _churn_groups(df: DataFrame, key, key_name: str, by=()) -> DataFrame:
     churned = F.count_if(F.col("Exited") == 1)
     total = F.count(F.lit(1))
-    return df.groupBy(key.alias(key_name)).agg(
+    return df.groupBy(*by, key.alias(key_name)).agg(
         total.alias("total_customers"),
         churned.alias("churned"),
         share_rounded(churned, total).alias("churn_rate"),
     )
 
 
-def churn_by_geography(df: DataFrame, day=None) -> DataFrame:
-    rows = snapshot(df, day).where(F.col("Geography").isNotNull())
-    return _churn_groups(rows, F.col("Geography"), "geography").orderBy(
-        F.col("churned").desc(), F.col("geography").asc()
+def churn_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
+    rows = snapshot(df, day, by).where(F.col("Geography").isNotNull())
+    return _churn_groups(rows, F.col("Geography"), "geography", by).orderBy(
+        *by, F.col("churned").desc(), F.col("geography").asc()
     )
 
 
-def summary_stats(df: DataFrame, day=None) -> DataFrame:
-    return snapshot(df, day).agg(
+def summary_stats(df: DataFrame, day=None, by=()) -> DataFrame:
+    return snapshot(df, day, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_distinct(F.col("Geography")).alias("countries"),
         mean_rounded(F.col("Age"), 1).alias("avg_age"),

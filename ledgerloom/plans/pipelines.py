@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import html_extract
 from ledgerloom.plans import bank, power, repos
 from ledgerloom.plans.reports import (
-    ARRAY, BY_HOUR, BY_MONTH, CHURN, OBJECT, SCALAR, read_report, report_rows, write_report,
+    ARRAY, BY_HOUR, BY_MONTH, CHURN, OBJECT, SCALAR, read_report, report_rows, write_report, write_reports,
 )
 from ledgerloom.schemas import BANK_SCHEMA, POWER_SCHEMA, REPO_SCHEMA
 from ledgerloom.sources import snapshots
@@ -172,27 +172,37 @@ def repos_daily(spark: SparkSession, pages: DataFrame, root: str, day) -> DailyR
 
 # ------------------------------------------------------------- rebuild
 
-SILVER_BUILDERS = {BANK_SOURCE: bank_silver, REPOS_SOURCE: repos_silver, POWER_SOURCE: power_silver}
+def _all_days_results(source: str, rows: DataFrame) -> tuple[dict, dict]:
+    by = ("process_date",)
+    if source == BANK_SOURCE:
+        return {k: fn(rows, by=by) for k, fn in bank.DAILY_ANALYSES.items()}, BANK_SHAPES
+    if source == REPOS_SOURCE:
+        return {k: fn(rows, by=by) for k, fn in repos.DAILY_ANALYSES.items()}, REPOS_SHAPES
+    raise ValueError(f"no per-day rebuild for source {source!r}")
+
+
+BRONZE_SCHEMAS = {BANK_SOURCE: BANK_SCHEMA, REPOS_SOURCE: REPO_SCHEMA}
 
 
 def rebuild_silver(spark: SparkSession, root: str, sources=(BANK_SOURCE, REPOS_SOURCE)) -> DataFrame:
-    """Rewrite the silver report of every day retained in bronze, per source.
+    """Rewrite the silver report of every day retained in bronze, for each source.
 
-    Days are taken from the bronze directory listing; each day is an
-    independent distributed job over its own partition-pruned directory, so a
-    failed day can be rerun alone. Silver days without bronze are left as they
-    are. Returns the rebuilt rows as ``source, process_date, analysis, value``.
+    All days of a source are computed in one pass: every analysis groups by
+    ``process_date`` as well, top-10 lists rank within each day, and the
+    per-day documents are written in one job with dynamic partition overwrite,
+    so silver days without bronze stay as they are. Returns the rebuilt rows
+    as ``source, process_date, analysis, value``.
     """
     parts = []
     for source in sources:
-        days = snapshots.stored_days(spark, root, "bronze", source)
-        for day in days:
-            SILVER_BUILDERS[source](spark, root, day)
-        if days:
-            rows = read_report(spark, root, source).where(
-                F.col("process_date").isin([F.lit(d).cast("date") for d in days])
-            )
-            parts.append(rows.select(F.lit(source).alias("source"), "process_date", "analysis", "value"))
+        if not snapshots.stored_days(spark, root, "bronze", source):
+            continue
+        rows = snapshots.read_store(spark, root, "bronze", source, _with_day(BRONZE_SCHEMAS[source]))
+        days = rows.select("process_date").distinct()
+        results, shapes = _all_days_results(source, rows)
+        write_reports(report_rows(results, shapes, by=("process_date",), days=days), root, source)
+        rebuilt = read_report(spark, root, source).join(days, "process_date", "left_semi")
+        parts.append(rebuilt.select(F.lit(source).alias("source"), "process_date", "analysis", "value"))
     if not parts:
         return spark.createDataFrame([], "source string, process_date date, analysis string, value string")
     out = parts[0]

@@ -39,49 +39,63 @@ def _ordered_rows(df: DataFrame, exclude=()) -> Column:
     return F.transform(F.sort_array(F.collect_list(tagged)), lambda x: x["r"])
 
 
-def json_value(df: DataFrame, shape: str) -> DataFrame:
-    """One-row DataFrame ``value`` holding the analysis result as JSON text.
+# JSON text of a result with no rows, per shape; one-row shapes have none (the key is absent).
+EMPTY_VALUE = {ARRAY: "[]", BY_MONTH: "{}", BY_HOUR: "{}", CHURN: '{"distribution":[],"churn_rate":null}'}
 
-    An empty one-row-shaped result gives no row, so the report omits the key.
+
+def json_value(df: DataFrame, shape: str, by=()) -> DataFrame:
+    """The analysis result as JSON text in column ``value``, one row per ``by`` group.
+
+    Without groups the result is one row; an empty one-row-shaped result gives
+    no row, so the report omits the key.
     """
+    by = list(by)
     if shape == OBJECT:
-        return df.select(F.to_json(_row_struct(df), JSON_OPTIONS).alias("value"))
+        return df.select(*by, F.to_json(_row_struct(df, by), JSON_OPTIONS).alias("value"))
     if shape == SCALAR:
-        col = df.columns[0]
+        col = [c for c in df.columns if c not in by][0]
         text = F.regexp_extract(F.to_json(F.struct(F.col(col).alias("v")), JSON_OPTIONS), r'^\{"v":(.*)\}$', 1)
-        return df.select(text.alias("value"))
+        return df.select(*by, text.alias("value"))
     if shape in (BY_MONTH, BY_HOUR):
-        key, val = df.columns[0], df.columns[1]
+        key, val = [c for c in df.columns if c not in by][:2]
         prefix = "month_" if shape == BY_MONTH else "hour_"
         entries = F.sort_array(F.collect_list(F.struct(F.col(key), F.col(val))))
         named = F.transform(
             entries, lambda e: F.struct(F.concat(F.lit(prefix), e[key].cast("string")).alias("k"), e[val].alias("v"))
         )
-        return df.agg(F.to_json(F.map_from_entries(named), JSON_OPTIONS).alias("value"))
+        return df.groupBy(*by).agg(F.to_json(F.map_from_entries(named), JSON_OPTIONS).alias("value"))
     tagged = df.withColumn("_o", F.monotonically_increasing_id())
     if shape == ARRAY:
-        return tagged.agg(F.to_json(_ordered_rows(df), JSON_OPTIONS).alias("value"))
+        return tagged.groupBy(*by).agg(F.to_json(_ordered_rows(df, by), JSON_OPTIONS).alias("value"))
     if shape == CHURN:
         body = F.struct(
-            _ordered_rows(df, exclude=("churn_rate",)).alias("distribution"),
+            _ordered_rows(df, by + ["churn_rate"]).alias("distribution"),
             F.first("churn_rate", ignorenulls=True).alias("churn_rate"),
         )
-        return tagged.agg(F.to_json(body, JSON_OPTIONS).alias("value"))
+        return tagged.groupBy(*by).agg(F.to_json(body, JSON_OPTIONS).alias("value"))
     raise ValueError(f"unknown report shape {shape!r}")
 
 
-def report_rows(results: dict, shapes: dict, process_date) -> DataFrame:
-    """Union of one row per analysis: ``process_date, analysis, value, ord``."""
+def report_rows(results: dict, shapes: dict, process_date=None, by=(), days: DataFrame | None = None) -> DataFrame:
+    """Union of one row per analysis (and per day): ``process_date, analysis, value, ord``.
+
+    For one day, ``process_date`` is the given date. Per day, ``by`` holds the
+    day column and ``days`` the days to report; a day on which a list-shaped
+    analysis has no rows gets its empty value.
+    """
     parts = []
     for i, (key, df) in enumerate(results.items()):
-        parts.append(
-            json_value(df, shapes[key]).select(
-                F.lit(str(process_date)[:10]).cast("date").alias("process_date"),
-                F.lit(key).alias("analysis"),
-                "value",
-                F.lit(i).alias("ord"),
-            )
-        )
+        shape = shapes[key]
+        value = json_value(df, shape, by)
+        if by:
+            if shape in EMPTY_VALUE and days is not None:
+                value = days.join(value, list(by), "left").select(
+                    *by, F.coalesce(F.col("value"), F.lit(EMPTY_VALUE[shape])).alias("value")
+                )
+            day_col = F.col(by[0]).cast("date")
+        else:
+            day_col = F.lit(str(process_date)[:10]).cast("date")
+        parts.append(value.select(day_col.alias("process_date"), F.lit(key).alias("analysis"), "value", F.lit(i).alias("ord")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -89,16 +103,32 @@ def report_rows(results: dict, shapes: dict, process_date) -> DataFrame:
 
 
 def document(rows: DataFrame) -> DataFrame:
-    """The report rows folded into one JSON object (one row, one column ``value``)."""
+    """Report rows folded into one JSON object per day (columns process_date, value)."""
     entries = F.sort_array(F.collect_list(F.struct("ord", "analysis", "value")))
     members = F.transform(entries, lambda e: F.concat(F.lit('"'), e["analysis"], F.lit('":'), e["value"]))
-    return rows.agg(F.concat(F.lit("{"), F.concat_ws(",", members), F.lit("}")).alias("value"))
+    return rows.groupBy("process_date").agg(F.concat(F.lit("{"), F.concat_ws(",", members), F.lit("}")).alias("value"))
 
 
 def write_report(rows: DataFrame, root: str, source: str, day) -> str:
     """Replace the silver document of ``source`` for ``day``."""
     path = day_path(root, "silver", source, day)
-    document(rows).coalesce(1).write.mode("overwrite").text(path)
+    document(rows).select("value").coalesce(1).write.mode("overwrite").text(path)
+    return path
+
+
+def write_reports(rows: DataFrame, root: str, source: str) -> str:
+    """Write one silver document per day present in ``rows`` in a single job.
+
+    Dynamic partition overwrite replaces exactly the days written and leaves
+    every other day's document untouched.
+    """
+    from ledgerloom.sources.snapshots import store_path
+
+    path = store_path(root, "silver", source)
+    (
+        document(rows).repartition("process_date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("process_date").text(path)
+    )
     return path
 
 

@@ -73,94 +73,114 @@ def prepare(df: DataFrame) -> DataFrame:
     })
 
 
-def scrape(df: DataFrame, day=None) -> DataFrame:
-    return prepare(select_fetch_day(df, day))
+def scrape(df: DataFrame, day=None, by=()) -> DataFrame:
+    """Prepared rows of one scrape day, or of every day when grouping ``by`` a day column."""
+    return prepare(df if by else select_fetch_day(df, day))
 
 
-def top_10_most_starred(df: DataFrame, day=None, k: int = TOP_K) -> DataFrame:
-    rows = scrape(df, day).where(F.col("stars_n") > 0)
-    return top_k(rows, k, F.col("stars_n").desc(), F.col("full_name").asc(), F.col("url").asc()).select(
-        "full_name", F.col("stars_n").alias("stars"), F.col("language_b").alias("language"),
+def top_10_most_starred(df: DataFrame, day=None, by=(), k: int = TOP_K) -> DataFrame:
+    rows = scrape(df, day, by).where(F.col("stars_n") > 0)
+    order = [F.col("stars_n").desc(), F.col("full_name").asc(), F.col("url").asc()]
+    return top_k(rows, k, *order, by=by).select(
+        *by, "full_name", F.col("stars_n").alias("stars"), F.col("language_b").alias("language"),
         F.col("url_b").alias("url"),
     )
 
 
-def top_10_most_recent(df: DataFrame, day=None, k: int = TOP_K) -> DataFrame:
-    rows = scrape(df, day).where(F.col("updated_utc").isNotNull())
-    return top_k(rows, k, F.col("updated_utc").desc(), F.col("full_name").asc()).select(
-        "full_name", "updated_at", F.col("stars_n").alias("stars"),
+def top_10_most_recent(df: DataFrame, day=None, by=(), k: int = TOP_K) -> DataFrame:
+    rows = scrape(df, day, by).where(F.col("updated_utc").isNotNull())
+    order = [F.col("updated_utc").desc(), F.col("full_name").asc()]
+    return top_k(rows, k, *order, by=by).select(
+        *by, "full_name", "updated_at", F.col("stars_n").alias("stars"),
         F.col("language_b").alias("language"), F.col("url_b").alias("url"),
     )
 
 
-def distribution_by_language(df: DataFrame, day=None) -> DataFrame:
-    rows = select_fetch_day(df, day)
-    return frequency(rows, F.col("language"), "language", keep=is_present(F.col("language")))
+def distribution_by_language(df: DataFrame, day=None, by=()) -> DataFrame:
+    rows = df if by else select_fetch_day(df, day)
+    return frequency(rows, F.col("language"), "language", keep=is_present(F.col("language")), by=by)
 
 
-def _labels(df: DataFrame) -> DataFrame:
-    return df.select(F.explode(F.col("topics_n")).alias("topic"))
+def _labels(df: DataFrame, by=()) -> DataFrame:
+    return df.select(*by, F.explode(F.col("topics_n")).alias("topic"))
 
 
-def top_10_topics(df: DataFrame, day=None, k: int = TOP_K) -> DataFrame:
-    return frequency(_labels(scrape(df, day)), F.col("topic"), "topic", limit=k)
+def top_10_topics(df: DataFrame, day=None, by=(), k: int = TOP_K) -> DataFrame:
+    return frequency(_labels(scrape(df, day, by), by), F.col("topic"), "topic", limit=k, by=by)
 
 
-def avg_stars_by_language(df: DataFrame, day=None) -> DataFrame:
-    rows = scrape(df, day).where((F.col("stars_n") > 0) & is_present(F.col("language")))
-    grouped = rows.groupBy("language").agg(
+def avg_stars_by_language(df: DataFrame, day=None, by=()) -> DataFrame:
+    rows = scrape(df, day, by).where((F.col("stars_n") > 0) & is_present(F.col("language")))
+    grouped = rows.groupBy(*by, "language").agg(
         F.try_divide(F.sum("stars_n").cast("double"), F.count(F.lit(1)).cast("double")).alias("m"),
         mean_rounded(F.col("stars_n"), 2).alias("avg_stars"),
         F.count(F.lit(1)).alias("project_count"),
     )
-    return grouped.orderBy(F.col("m").desc(), F.col("language").asc()).select(
-        "language", "avg_stars", "project_count"
+    return grouped.orderBy(*by, F.col("m").desc(), F.col("language").asc()).select(
+        *by, "language", "avg_stars", "project_count"
     )
 
 
-def top_10_trending(df: DataFrame, day=None, as_of=None, k: int = TOP_K) -> DataFrame:
+def top_10_trending(df: DataFrame, day=None, as_of=None, by=(), k: int = TOP_K) -> DataFrame:
     """Top records by ``recency * 0.4 + stars / max_stars * 100 * 0.6``.
 
     recency is 100 when the UTC date of ``updated_at`` is on or after ``as_of``
-    (default: the scrape day), else 50. The maximum covers every starred row.
+    (default: the scrape day), else 50. The maximum covers every starred row of
+    the day. For one day it is a scalar subquery; per day (``by``) it is a
+    one-row-per-day aggregate joined back on the day.
     """
-    rows = scrape(df, day)
-    if as_of is None:
-        as_of_col = F.to_date(F.substring(F.col("fetched_at"), 1, 10)) if day is None else day_value(day)
-    else:
+    rows = scrape(df, day, by)
+    if as_of is not None:
         as_of_col = day_value(as_of)
-    max_stars = rows.select(
-        F.coalesce(F.max(F.when(F.col("stars_n") > 0, F.col("stars_n"))), F.lit(1).cast("long"))
-    ).scalar()
+    elif by:
+        as_of_col = F.col(by[0]).cast("date")
+    elif day is not None:
+        as_of_col = day_value(day)
+    else:
+        as_of_col = F.to_date(F.substring(F.col("fetched_at"), 1, 10))
+    starred_max = F.coalesce(F.max(F.when(F.col("stars_n") > 0, F.col("stars_n"))), F.lit(1).cast("long"))
+    if by:
+        rows = rows.join(rows.groupBy(*by).agg(starred_max.alias("_max")), list(by))
+        max_stars = F.col("_max")
+    else:
+        max_stars = rows.select(starred_max).scalar()
     recency = F.when(F.to_date(F.col("updated_utc")) >= as_of_col, F.lit(100.0)).otherwise(F.lit(50.0))
     score = recency * F.lit(0.4) + F.col("stars_n").cast("double") / max_stars.cast("double") * F.lit(100.0) * F.lit(0.6)
     candidates = rows.where((F.col("stars_n") > 0) & F.col("updated_utc").isNotNull()).withColumn("score", score)
-    return top_k(candidates, k, F.col("score").desc(), F.col("full_name").asc()).select(
-        "full_name", F.col("stars_n").alias("stars"), F.col("language_b").alias("language"),
+    return top_k(candidates, k, F.col("score").desc(), F.col("full_name").asc(), by=by).select(
+        *by, "full_name", F.col("stars_n").alias("stars"), F.col("language_b").alias("language"),
         "updated_at", round_half_up(F.col("score"), 2).alias("trending_score"), F.col("url_b").alias("url"),
     )
 
 
-def top_10_prolific_owners(df: DataFrame, day=None, k: int = TOP_K) -> DataFrame:
-    rows = select_fetch_day(df, day)
+def top_10_prolific_owners(df: DataFrame, day=None, by=(), k: int = TOP_K) -> DataFrame:
+    rows = df if by else select_fetch_day(df, day)
     return frequency(
         rows, F.col("owner"), "owner", count_name="project_count",
-        keep=is_present(F.col("owner")), limit=k,
+        keep=is_present(F.col("owner")), limit=k, by=by,
     )
 
 
-def summary_stats(df: DataFrame, day=None) -> DataFrame:
-    rows = scrape(df, day)
-    distinct_topics = _labels(rows).select(F.count_distinct("topic")).scalar()
-    return rows.agg(
+def summary_stats(df: DataFrame, day=None, by=()) -> DataFrame:
+    rows = scrape(df, day, by)
+    counts = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_projects"),
         F.count_if(F.col("stars_n") > 0).alias("projects_with_stars"),
         F.count_if(is_present(F.col("description"))).alias("projects_with_description"),
         F.count_distinct(F.when(is_present(F.col("language")), F.col("language"))).alias(
             "projects_by_language_count"),
         F.count_distinct(F.when(is_present(F.col("owner")), F.col("owner"))).alias("unique_owners"),
-    ).select(
-        "*",
+    )
+    topic_count = F.count_distinct("topic")
+    if by:
+        topics = _labels(rows, by).groupBy(*by).agg(topic_count.alias("_topics"))
+        counts = counts.join(topics, list(by), "left")
+        distinct_topics = F.coalesce(F.col("_topics"), F.lit(0).cast("long"))
+    else:
+        distinct_topics = _labels(rows).select(topic_count).scalar()
+    return counts.select(
+        *by, "total_projects", "projects_with_stars", "projects_with_description",
+        "projects_by_language_count", "unique_owners",
         F.least(distinct_topics, F.lit(TOP_K).cast("long")).alias("unique_topics"),
         distinct_topics.alias("distinct_topics"),
     )

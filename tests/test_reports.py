@@ -68,3 +68,23 @@ def test_rebuild_rewrites_every_bronze_day_only(spark, sf_small, scratch_dir):
     day = sorted(days)[0]
     got = {r.analysis: json.loads(r.value) for r in out.where(F.col("process_date") == day).collect()}
     assert got["summary_stats"] == bank.summary_stats(rows, day).first().asDict()
+
+
+def test_one_pass_rebuild_equals_day_by_day(spark, odd_dir, scratch_dir):
+    rows = bank.load(spark, odd_dir)
+    listings = repos.load(spark, odd_dir)
+    one, each = os.path.join(scratch_dir, "one"), os.path.join(scratch_dir, "each")
+    for root in (one, each):
+        snapshots.write_snapshots(rows, root, "bronze", "file", "snapshot_date")
+        snapshots.write_snapshots(
+            listings.withColumn("process_date", F.to_date(F.substring("fetched_at", 1, 10))),
+            root, "bronze", "web", "process_date")
+    rebuilt = {(r.source, r.process_date.isoformat(), r.analysis): json.loads(r.value)
+               for r in pipelines.rebuild_silver(spark, one).collect()}
+    expected = {}
+    for source, build in (("file", pipelines.bank_silver), ("web", pipelines.repos_silver)):
+        for day in snapshots.stored_days(spark, each, "bronze", source):
+            report, _ = build(spark, each, day)
+            for r in report.collect():
+                expected[(source, day, r.analysis)] = json.loads(r.value)
+    assert rebuilt == expected
