@@ -482,3 +482,43 @@ j AS (SELECT coalesce(c.day, p.day) AS snapshot_date, coalesce(c.CustomerId, p.C
   FROM c FULL OUTER JOIN p ON c.day = p.day AND c.CustomerId = p.CustomerId)
 SELECT * FROM j WHERE change <> 'changed' OR len(changed_columns) > 0
 """
+
+
+# ----------------------------------------------------------- data quality
+
+
+def geography_variants(df: DataFrame) -> DataFrame:
+    """Raw Geography spellings per country and day, with the day's most used spelling.
+
+    Countries are compared ignoring case and surrounding white space, so
+    ``Norland``, ``norland`` and ``Norland `` are one country with three
+    spellings. The aggregate runs first; the ranking per country works on the
+    small table of (day, spelling) counts.
+    """
+    from pyspark.sql.window import Window
+
+    from ledgerloom.functions.text import strip_ws
+
+    rows = df.where(F.col("Geography").isNotNull())
+    counted = rows.groupBy("snapshot_date", F.col("Geography").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("rows")
+    ).withColumn("country", F.lower(strip_ws(F.col("spelling"))))
+    best = Window.partitionBy("snapshot_date", "country").orderBy(F.col("rows").desc(), F.col("spelling").asc())
+    return counted.select(
+        "snapshot_date", "country", "spelling", "rows",
+        F.first("spelling").over(best).alias("canonical"),
+    ).orderBy("snapshot_date", "country", F.col("rows").desc(), "spelling")
+
+
+def run_geography_variants(spark, tables_dir):
+    return geography_variants(load(spark, tables_dir))
+
+
+GEOGRAPHY_VARIANTS_SQL = r"""
+WITH c AS (SELECT snapshot_date, Geography AS spelling, count(*) AS rows,
+    lower(regexp_replace(Geography, '^\s+|\s+$', '', 'g')) AS country
+  FROM bank_customers WHERE Geography IS NOT NULL GROUP BY snapshot_date, Geography)
+SELECT snapshot_date, country, spelling, rows,
+  first_value(spelling) OVER (PARTITION BY snapshot_date, country ORDER BY rows DESC, spelling) AS canonical
+FROM c ORDER BY snapshot_date, country, rows DESC, spelling
+"""

@@ -569,3 +569,85 @@ WITH g AS (SELECT site_id, datetime FROM power_readings WHERE datetime IS NOT NU
 a AS (SELECT DISTINCT p.* FROM power_readings p JOIN g USING (site_id, datetime))
 SELECT row_number() OVER (ORDER BY datetime, site_id) AS id, {", ".join(_ALL)} FROM a
 """
+
+
+# ------------------------------------------------------------ reading gaps
+
+GAP_FACTOR = 1.5
+
+
+def site_reading_gaps(df: DataFrame, gap_factor: float = GAP_FACTOR) -> DataFrame:
+    """Per site: its regular cadence and the readings missing against it.
+
+    Readings are the distinct non-null times of a site. The cadence is the most
+    common interval between consecutive readings (the shortest on a tie); an
+    interval longer than ``gap_factor`` times the cadence is a gap, which misses
+    ``round(interval / cadence) - 1`` readings.
+
+    A site may hold a large share of all rows, so consecutive readings are
+    paired within (site, day) partitions; each day's first reading is paired
+    with the previous day's last through a small per-(site, day) table. No task
+    ever has to sort a whole site.
+    """
+    from pyspark.sql.window import Window
+
+    times = df.where(F.col("datetime").isNotNull()).select(
+        "site_id", "datetime", F.to_date("datetime").alias("day")
+    ).distinct()
+    secs = F.unix_micros(F.col("datetime").cast("timestamp"))
+    in_day = times.withColumn(
+        "prev", F.lag("datetime").over(Window.partitionBy("site_id", "day").orderBy("datetime"))
+    ).where(F.col("prev").isNotNull()).select("site_id", "prev", "datetime")
+    bounds = times.groupBy("site_id", "day").agg(
+        F.min("datetime").alias("first"), F.max("datetime").alias("last")
+    )
+    across = bounds.withColumn(
+        "prev", F.lag("last").over(Window.partitionBy("site_id").orderBy("day"))
+    ).where(F.col("prev").isNotNull()).select("site_id", "prev", F.col("first").alias("datetime"))
+    pairs = in_day.unionByName(across).select(
+        "site_id",
+        ((secs - F.unix_micros(F.col("prev").cast("timestamp"))) / F.lit(1_000_000)).cast("long").alias("interval"),
+    )
+    cadence = (
+        pairs.groupBy("site_id", "interval").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("site_id")
+        .agg(F.max_by("interval", F.struct(F.col("n"), -F.col("interval"))).alias("cadence_seconds"))
+    )
+    counts = times.groupBy("site_id").agg(F.count(F.lit(1)).alias("readings"))
+    is_gap = F.col("interval") > F.col("cadence_seconds") * F.lit(gap_factor)
+    missing = F.round(F.col("interval") / F.col("cadence_seconds")).cast("long") - 1
+    gaps = pairs.join(cadence, "site_id").groupBy("site_id", "cadence_seconds").agg(
+        F.count_if(is_gap).alias("gaps"),
+        F.coalesce(F.sum(F.when(is_gap, missing)), F.lit(0)).cast("long").alias("missing_readings"),
+        F.max(F.when(is_gap, F.col("interval"))).alias("longest_gap_seconds"),
+    )
+    return (
+        counts.join(gaps, "site_id", "left")
+        .select("site_id", "readings", "cadence_seconds",
+                F.coalesce("gaps", F.lit(0).cast("long")).alias("gaps"),
+                F.coalesce("missing_readings", F.lit(0).cast("long")).alias("missing_readings"),
+                "longest_gap_seconds")
+        .orderBy("site_id")
+    )
+
+
+def run_site_reading_gaps(spark, tables_dir):
+    return site_reading_gaps(load(spark, tables_dir))
+
+
+SITE_READING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT site_id, datetime FROM power_readings WHERE datetime IS NOT NULL),
+p AS (SELECT site_id, CAST((epoch_us(datetime) - epoch_us(lag(datetime) OVER (PARTITION BY site_id ORDER BY datetime))) / 1000000 AS BIGINT) AS interval FROM t),
+q AS (SELECT site_id, interval FROM p WHERE interval IS NOT NULL),
+m AS (SELECT site_id, interval AS cadence_seconds FROM (SELECT site_id, interval,
+  row_number() OVER (PARTITION BY site_id ORDER BY count(*) DESC, interval) AS k FROM q GROUP BY site_id, interval) WHERE k = 1),
+g AS (SELECT q.site_id, m.cadence_seconds,
+  count(*) FILTER (WHERE interval > cadence_seconds * 1.5) AS gaps,
+  coalesce(sum(CAST(round(CAST(interval AS DOUBLE) / cadence_seconds) AS BIGINT) - 1) FILTER (WHERE interval > cadence_seconds * 1.5), 0) AS missing_readings,
+  max(interval) FILTER (WHERE interval > cadence_seconds * 1.5) AS longest_gap_seconds
+  FROM q JOIN m USING (site_id) GROUP BY q.site_id, m.cadence_seconds),
+c AS (SELECT site_id, count(*) AS readings FROM t GROUP BY site_id)
+SELECT c.site_id, readings, cadence_seconds, coalesce(gaps, 0) AS gaps,
+  coalesce(missing_readings, 0) AS missing_readings, longest_gap_seconds
+FROM c LEFT JOIN g USING (site_id) ORDER BY site_id
+"""

@@ -429,3 +429,31 @@ NORMALIZE_TOPICS_SQL = """
 SELECT full_name, fetched_at,
   coalesce(list_filter(topics, lambda x: x IS NOT NULL AND x <> ''), []) AS topics FROM repo_listings
 """
+
+
+def owner_mismatch(df: DataFrame) -> DataFrame:
+    """Per scrape day: records, records without a present owner, and records whose
+    owner differs from the owner part of ``full_name``."""
+    owner = F.col("owner")
+    from_name = F.split_part(F.col("full_name"), F.lit("/"), F.lit(1))
+    return (
+        df.groupBy(fetch_day().alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(~is_present(owner)).alias("owner_missing"),
+            F.count_if(is_present(owner) & (owner != from_name)).alias("owner_mismatch"),
+        )
+        .orderBy("day")
+    )
+
+
+def run_owner_mismatch(spark, tables_dir):
+    return owner_mismatch(load(spark, tables_dir))
+
+
+OWNER_MISMATCH_SQL = f"""
+SELECT CAST(substr(fetched_at, 1, 10) AS DATE) AS day, count(*) AS records,
+  count(*) FILTER (WHERE NOT {_PRESENT.format(c='owner')}) AS owner_missing,
+  count(*) FILTER (WHERE {_PRESENT.format(c='owner')} AND owner <> split_part(full_name, '/', 1)) AS owner_mismatch
+FROM repo_listings GROUP BY 1 ORDER BY 1
+"""

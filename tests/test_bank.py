@@ -34,6 +34,7 @@ def test_matches_sql(spark, request, which, fn, sql):
 
 
 def _edge_rows(spark):
+    # Made-up customers for the test, chosen so that means land on rounding ties.
     cols = ["RowNumber", "CustomerId", "CreditScore", "Geography", "Gender", "Age", "Tenure",
             "Balance", "NumOfProducts", "IsActiveMember", "EstimatedSalary", "Exited"]
     data = [

@@ -35,6 +35,7 @@ def test_matches_sql(spark, request, which, fn, sql, ordered):
 
 
 def _edge(spark):
+    # Made-up repository records for the test.
     data = [
         ("a", "one", "a/one", "u1", "d", "Go", ["x", "y"], "1000", "2024-01-20T00:00:00Z", "2024-01-20T05:00:00+00:00"),
         ("a", "two", "a/two", "u2", "d", "Go", ["x"], "2000", "2024-01-19T23:59:59Z", "2024-01-20T05:00:00+00:00"),
