@@ -409,25 +409,35 @@ def daily_states(df: DataFrame) -> DataFrame:
 def snapshot_changes(df: DataFrame) -> DataFrame:
     """Customers who joined, left or changed between each day and the closest earlier day.
 
-    Day pairs come from the distinct days (one row per day); each state is
-    joined to its pair on the day, then current and previous states meet in one
-    full outer join on (day, CustomerId), so no customer is compared twice.
+    The per-day states are computed once. Each state row is then emitted under
+    two keys: as the current state of its own day (when that day has an
+    earlier one) and as the previous state of the next day. One aggregation on
+    (day, CustomerId) brings both sides together, so the comparison needs no
+    join of the large tables. The day-to-next-day map has one row per day.
     """
     from pyspark.sql.window import Window
 
     states = daily_states(df)
     days = df.select("snapshot_date").distinct()
-    pairs = days.select(
-        F.col("snapshot_date").alias("day"),
-        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("prev_day"),
-    ).where(F.col("prev_day").isNotNull())
-    cur = states.join(pairs, states["snapshot_date"] == pairs["day"]).select(
-        "day", "CustomerId", F.col("s").alias("cur")
+    order = Window.orderBy("snapshot_date")
+    links = days.select(
+        "snapshot_date",
+        F.lag("snapshot_date").over(order).alias("prev_day"),
+        F.lead("snapshot_date").over(order).alias("next_day"),
     )
-    prv = states.join(pairs, states["snapshot_date"] == pairs["prev_day"]).select(
-        "day", "CustomerId", F.col("s").alias("prv")
+    roles = states.join(links, "snapshot_date").select(
+        "CustomerId",
+        F.explode(F.array(
+            F.struct(F.when(F.col("prev_day").isNotNull(), F.col("snapshot_date")).alias("day"),
+                     F.lit(True).alias("is_cur")),
+            F.struct(F.col("next_day").alias("day"), F.lit(False).alias("is_cur")),
+        )).alias("k"),
+        "s",
+    ).where(F.col("k.day").isNotNull())
+    both = roles.groupBy(F.col("k.day").alias("day"), "CustomerId").agg(
+        F.max(F.when(F.col("k.is_cur"), F.col("s"))).alias("cur"),
+        F.max(F.when(~F.col("k.is_cur"), F.col("s"))).alias("prv"),
     )
-    both = cur.join(prv, ["day", "CustomerId"], "full")
     diffs = F.array_compact(F.array(*[
         F.when(~F.col(f"cur.{c}").eqNullSafe(F.col(f"prv.{c}")), F.lit(c)) for c in COMPARED_COLUMNS
     ]))

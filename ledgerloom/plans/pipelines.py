@@ -161,7 +161,7 @@ def repos_silver(spark: SparkSession, root: str, day, as_of=None) -> tuple[DataF
 def repos_daily(spark: SparkSession, pages: DataFrame, root: str, day) -> DailyRun:
     """Extract records from day ``day``'s stored pages, land them as bronze, publish silver."""
     todays = pages.where(F.col("fetched_at").startswith(_day(day)))
-    records = html_extract.repo_records(html_cards(todays), todays)
+    records = html_extract.repo_records(html_cards(todays, carry=html_extract.PAGE_COLUMNS), todays)
     bronze_rows = records.select(
         *[F.col(c).cast("string").alias(c) if c == "stars" else F.col(c) for c in REPO_SCHEMA.fieldNames()]
     )

@@ -233,21 +233,34 @@ def cards_of_page(html: str):
     return out
 
 
-def _split_batches(batches):
-    import pandas as pd
+def _splitter(carried):
+    def split(batches):
+        import pandas as pd
 
-    for pdf in batches:
-        rows = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            for pos, links, paragraphs, languages, times in cards_of_page(html):
-                rows.append((int(page_id), pos, links, paragraphs, languages, times))
-        yield pd.DataFrame(rows, columns=[f.name for f in CARD_SCHEMA.fields])
+        names = [f.name for f in CARD_SCHEMA.fields] + list(carried)
+        for pdf in batches:
+            rows = []
+            extra = [pdf[c] for c in carried]
+            for i, (page_id, html) in enumerate(zip(pdf["page_id"], pdf["html"])):
+                kept = tuple(col.iloc[i] for col in extra)
+                for pos, links, paragraphs, languages, times in cards_of_page(html):
+                    rows.append((int(page_id), pos, links, paragraphs, languages, times) + kept)
+            yield pd.DataFrame(rows, columns=names)
 
+    return split
 
-def html_cards(pages: DataFrame) -> DataFrame:
+
+def html_cards(pages: DataFrame, carry=()) -> DataFrame:
     """One row per article card of every page: page_id, card_pos, links, paragraphs,
-    languages and times (see ``CARD_SCHEMA``)."""
+    languages and times (see ``CARD_SCHEMA``).
+
+    ``carry`` names page columns (such as ``url`` and ``fetched_at``) copied onto
+    every card, so later steps need neither a second scan of the pages nor a join.
+    """
     from pyspark import cloudpickle
+    from pyspark.sql.types import StructType
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pages.select("page_id", "html").mapInPandas(_split_batches, CARD_SCHEMA)
+    carry = list(carry)
+    schema = StructType(CARD_SCHEMA.fields + [pages.schema[c] for c in carry])
+    return pages.select("page_id", "html", *carry).mapInPandas(_splitter(carry), schema)
