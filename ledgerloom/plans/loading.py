@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators import checks, merge
+from ledgerloom.operators import checks
 from ledgerloom.plans import bank, power
 from ledgerloom.session import shared_dir
 from ledgerloom.sources.tables import read_table
@@ -43,9 +43,19 @@ def run_power_load_readings(spark, tables_dir, table_dir=None) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/readings")
 
 
-def run_power_readings_upsert(spark, tables_dir) -> DataFrame:
-    return merge.readings_state(power.load(spark, tables_dir))
+def run_power_readings_upsert(spark, tables_dir, table_dir=None) -> DataFrame:
+    """All readings merged into a keyed readings table, which is then read back."""
+    from ledgerloom.plans import keyed_tables
 
+    table_dir = table_dir or shared_dir(spark, "readings-keyed")
+    keyed_tables.merge_readings_into(spark, table_dir, power.load(spark, tables_dir))
+    return keyed_tables.read_readings(spark, table_dir)
 
-def run_bank_customer_upsert(spark, tables_dir) -> DataFrame:
-    return merge.customer_upsert(bank.load(spark, tables_dir))
+
+def run_bank_customer_upsert(spark, tables_dir, table_dir=None) -> DataFrame:
+    """All bank snapshots merged into the current-state customer table, read back."""
+    from ledgerloom.plans import keyed_tables
+
+    table_dir = table_dir or shared_dir(spark, "customers")
+    keyed_tables.merge_customers_into(spark, table_dir, bank.load(spark, tables_dir))
+    return keyed_tables.read_customers(spark, table_dir)

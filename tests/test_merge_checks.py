@@ -83,3 +83,35 @@ def test_row_ids_gapless_in_time_order(spark, odd_dir):
     assert keys == sorted(keys)
     assert len(pdf) == rows.where("datetime IS NOT NULL").count()
     assert set(ids.columns) == {"id", *POWER_COLUMNS}
+
+
+def test_customer_table_merged_day_by_day(spark, odd_dir, scratch_dir):
+    from ledgerloom.plans import keyed_tables
+
+    rows = bank.load(spark, odd_dir)
+    days = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    table = f"{scratch_dir}/customers"
+    for d in days:
+        keyed_tables.merge_customers_into(spark, table, rows.where(F.col("snapshot_date") == d))
+    keyed_tables.merge_customers_into(spark, table, rows.where(F.col("snapshot_date") == days[-1]))
+    assert _same(keyed_tables.read_customers(spark, table), merge.customer_upsert(rows))
+
+
+def test_readings_table_merged_by_batch_with_replay(spark, odd_dir, scratch_dir):
+    from ledgerloom.plans import keyed_tables
+
+    rows = power.load(spark, odd_dir)
+    table = f"{scratch_dir}/readings"
+    cuts = ["2022-07-01", "2023-01-01", "2023-07-01"]
+    bounds = [None] + cuts + [None]
+    batches = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo:
+            cond = cond & (F.col("received_at") >= lo)
+        if hi:
+            cond = cond & (F.col("received_at") < hi)
+        batches.append(rows.where(cond))
+    for b in batches + [batches[1]]:
+        keyed_tables.merge_readings_into(spark, table, b)
+    assert _same(keyed_tables.read_readings(spark, table), merge.readings_state(rows))
