@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import merge
 from ledgerloom.schemas import POWER_COLUMNS
-from ledgerloom.session import ensure_checkpoint_dir
+from ledgerloom.session import ensure_checkpoint_dir, hadoop_path
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return hadoop_path(spark, path)
 
 
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:

@@ -22,7 +22,7 @@ from ledgerloom.sources.tables import read_table
 Z1, Z2, Z3 = ZONES
 
 
-def total_consumption(df_or_none=None) -> Column:
+def total_consumption() -> Column:
     """Row total over the three zones, exact in decimal; null if any zone is null."""
     return F.col(Z1) + F.col(Z2) + F.col(Z3)
 

@@ -34,3 +34,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) through Hadoop's API, so any cluster storage works."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

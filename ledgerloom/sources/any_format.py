@@ -18,10 +18,9 @@ PEEK_BYTES = 4096
 
 
 def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
+    from ledgerloom.session import hadoop_path
+
+    return hadoop_path(spark, path)
 
 
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:

@@ -67,10 +67,9 @@ def read_snapshot(spark: SparkSession, root: str, layer: str, source: str, day,
 
 def stored_days(spark: SparkSession, root: str, layer: str, source: str) -> list[str]:
     """Days present in a store, from the directory listing only."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(store_path(root, layer, source))
-    fs = p.getFileSystem(conf)
+    from ledgerloom.session import hadoop_path
+
+    fs, p = hadoop_path(spark, store_path(root, layer, source))
     if not fs.exists(p):
         return []
     days = []

@@ -12,8 +12,9 @@ when its time is more than ``lateness`` before the latest reading time among
 rows that arrived strictly earlier. Each micro-batch carries that running
 maximum forward; within a batch the maximum is taken per arrival instant and
 accumulated in arrival order, so the rule holds row by row, not only at batch
-boundaries. Per-group partial sums are merged into a versioned result table
-written per batch id, which makes a replayed batch idempotent.
+boundaries. Per-group partial sums are merged into a small versioned state of open hours,
+while hours no reading can still reach are written once as final; everything is written
+per batch id, which makes a replayed batch idempotent.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def report_from_rollup(rollup: DataFrame) -> DataFrame:
 
 
 def _latest_state(spark: SparkSession, state_dir: str, before: int):
-    from ledgerloom.sources.any_format import _hadoop
+    from ledgerloom.session import hadoop_path as _hadoop
 
     fs, p = _hadoop(spark, state_dir)
     if not fs.exists(p):
@@ -92,18 +93,47 @@ def _latest_state(spark: SparkSession, state_dir: str, before: int):
 
 
 def _commit(spark: SparkSession, path: str) -> None:
-    from ledgerloom.sources.any_format import _hadoop
+    from ledgerloom.session import hadoop_path as _hadoop
 
     fs, p = _hadoop(spark, path + "/_COMMITTED")
     fs.create(p, True).close()
 
 
+def _earlier_max(rows: DataFrame, prev_max) -> DataFrame:
+    """Per arrival instant, the latest reading time among rows that arrived strictly earlier.
+
+    A two-level scan: arrivals are grouped into clock-hour buckets, each bucket
+    runs its own ordered window in parallel, and only the bucket maxima (one row
+    per arrival hour of the batch) go through a single ordered window.
+    """
+    per_arrival = rows.groupBy("received_at").agg(F.max("datetime").alias("m")).withColumn(
+        "bucket", F.date_trunc("hour", "received_at")
+    )
+    upto = Window.unboundedPreceding
+    within = per_arrival.withColumn(
+        "in_bucket", F.max("m").over(Window.partitionBy("bucket").orderBy("received_at").rowsBetween(upto, -1))
+    )
+    buckets = per_arrival.groupBy("bucket").agg(F.max("m").alias("bm")).withColumn(
+        "before", F.max("bm").over(Window.orderBy("bucket").rowsBetween(upto, -1))
+    )
+    return within.join(buckets, "bucket").select(
+        "received_at", F.greatest("in_bucket", "before", prev_max).alias("seen_max")
+    )
+
+
 def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATENESS) -> None:
-    """Fold one micro-batch into the hourly totals state (idempotent per batch id)."""
+    """Fold one micro-batch into the hourly totals (idempotent per batch id).
+
+    Only hours that a later reading could still reach stay in the open state.
+    An hour ending more than ``lateness`` before the latest reading time is
+    final, because any reading for it would now be too late. Final hours are
+    written once, to ``final/batch=N``, so the state stays the size of the
+    lateness window however long the stream runs.
+    """
     spark = batch.sparkSession
     prev = _latest_state(spark, state_dir, batch_id)
     if prev is not None:
-        prev_totals = spark.read.parquet(f"{state_dir}/batch={prev}/totals")
+        prev_totals = spark.read.parquet(f"{state_dir}/batch={prev}/open")
         prev_meta = spark.read.parquet(f"{state_dir}/batch={prev}/meta")
         prev_max = prev_meta.select("max_datetime").scalar()
         prev_dropped = prev_meta.select("dropped").scalar()
@@ -113,37 +143,40 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
         prev_dropped = F.lit(0).cast("long")
 
     rows = batch.where(F.col("datetime").isNotNull())
-    per_arrival = rows.groupBy("received_at").agg(F.max("datetime").alias("m"))
-    earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    thresholds = per_arrival.select(
-        "received_at",
-        F.greatest(F.max("m").over(earlier), prev_max).alias("seen_max"),
-    )
+    thresholds = _earlier_max(rows, prev_max)
     judged = rows.join(thresholds, "received_at").withColumn(
         "too_late",
         F.coalesce(F.col("datetime") < F.col("seen_max") - F.lit(lateness), F.lit(False)),
-    )
-    kept = judged.where(~F.col("too_late"))
-    total = power.total_consumption()
-    batch_totals = kept.groupBy("site_id", F.date_trunc("hour", "datetime").alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.coalesce(F.sum(total), F.lit(0)).cast("decimal(24,5)").alias("total_kwh"),
-    )
-    if prev_totals is not None:
-        merged = prev_totals.unionByName(batch_totals).groupBy("site_id", "hour_start").agg(
-            F.sum("readings").cast("long").alias("readings"),
-            F.sum("total_kwh").cast("decimal(24,5)").alias("total_kwh"),
+    ).cache()
+    try:
+        kept = judged.where(~F.col("too_late"))
+        total = power.total_consumption()
+        batch_totals = kept.groupBy("site_id", F.date_trunc("hour", "datetime").alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.coalesce(F.sum(total), F.lit(0)).cast("decimal(24,5)").alias("total_kwh"),
         )
-    else:
-        merged = batch_totals
-    out = f"{state_dir}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(f"{out}/totals")
-    meta = judged.agg(
-        F.greatest(F.max("datetime"), prev_max).alias("max_datetime"),
-        (F.count_if(F.col("too_late")) + prev_dropped).cast("long").alias("dropped"),
-    )
-    meta.write.mode("overwrite").parquet(f"{out}/meta")
-    _commit(spark, out)
+        if prev_totals is not None:
+            merged = prev_totals.unionByName(batch_totals).groupBy("site_id", "hour_start").agg(
+                F.sum("readings").cast("long").alias("readings"),
+                F.sum("total_kwh").cast("decimal(24,5)").alias("total_kwh"),
+            )
+        else:
+            merged = batch_totals
+        out = f"{state_dir}/batch={batch_id}"
+        meta = judged.agg(
+            F.greatest(F.max("datetime"), prev_max).alias("max_datetime"),
+            (F.count_if(F.col("too_late")) + prev_dropped).cast("long").alias("dropped"),
+        )
+        meta.write.mode("overwrite").parquet(f"{out}/meta")
+        new_max = spark.read.parquet(f"{out}/meta").select("max_datetime").scalar()
+        closed = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (new_max - F.lit(lateness))
+        merged = merged.withColumn("closed", F.coalesce(closed, F.lit(False))).cache()
+        merged.where("closed").drop("closed").write.mode("overwrite").parquet(f"{state_dir}/final/batch={batch_id}")
+        merged.where("NOT closed").drop("closed").write.mode("overwrite").parquet(f"{out}/open")
+        merged.unpersist()
+        _commit(spark, out)
+    finally:
+        judged.unpersist()
 
 
 def start_hourly_totals(stream: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True):
@@ -155,10 +188,25 @@ def start_hourly_totals(stream: DataFrame, state_dir: str, checkpoint_dir: str,
 
 
 def read_hourly_totals(spark: SparkSession, state_dir: str):
-    """(totals, meta) of the latest committed batch; meta holds the dropped-row count."""
+    """(totals, meta) as of the latest committed batch; meta holds the dropped-row count.
+
+    Totals are the final hours written by committed batches plus the open hours.
+    """
+    empty = spark.createDataFrame([], "site_id bigint, hour_start timestamp_ntz, readings bigint, total_kwh decimal(24,5)")
     last = _latest_state(spark, state_dir, 1 << 62)
     if last is None:
-        empty = spark.createDataFrame([], "site_id bigint, hour_start timestamp_ntz, readings bigint, total_kwh decimal(24,5)")
         return empty, spark.createDataFrame([], "max_datetime timestamp_ntz, dropped bigint")
     base = f"{state_dir}/batch={last}"
-    return spark.read.parquet(f"{base}/totals"), spark.read.parquet(f"{base}/meta")
+    from ledgerloom.session import hadoop_path as _hadoop
+
+    fs, final_dir = _hadoop(spark, f"{state_dir}/final")
+    finals = []
+    if fs.exists(final_dir):
+        for status in fs.listStatus(final_dir):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and int(name.split("=", 1)[1]) <= last:
+                finals.append(status.getPath().toString())
+    totals = spark.read.parquet(f"{base}/open")
+    if finals:
+        totals = totals.unionByName(spark.read.parquet(*finals).select(*totals.columns))
+    return totals, spark.read.parquet(f"{base}/meta")
