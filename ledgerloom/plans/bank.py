@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numeric import mean_rounded, share_rounded
-from ledgerloom.operators.shapes import frequency, select_day
+from ledgerloom.functions.numeric import exact, round_half_up, share_rounded
+from ledgerloom.operators.shapes import select_day
 from ledgerloom.sources.tables import read_table
 
 HIGH_CREDIT_THRESHOLD = 700
@@ -28,117 +28,199 @@ def snapshot(df: DataFrame, day=None, by=()) -> DataFrame:
     return df if by else select_day(df, "snapshot_date", day)
 
 
-def distribution_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
-    return frequency(snapshot(df, day, by), F.col("Geography"), "geography", by=by)
+# ------------------------------------------------------------------ rollup
 
+ROLLUP_KEYS = ["Geography", "Gender", "IsActiveMember", "NumOfProducts", "Exited"]
 
-def distribution_by_gender(df: DataFrame, day=None, by=()) -> DataFrame:
-    return frequency(snapshot(df, day, by), F.col("Gender"), "gender", by=by)
 
+def rollup(rows: DataFrame, by=(), threshold: int = HIGH_CREDIT_THRESHOLD) -> DataFrame:
+    """Partial state of all twelve daily analyses, in one aggregation.
 
-def _flag_counts(df: DataFrame, flag: str, name: str, by=()) -> DataFrame:
-    """Rows per boolean flag (non-zero is true), true first, in one aggregate per group."""
-    col = F.col(flag)
-    totals = df.groupBy(*by).agg(
-        F.count_if(col.isNotNull() & (col != 0)).alias("t"),
-        F.count_if(col == 0).alias("f"),
-    )
-    return (
-        totals.select(
-            *by,
-            F.inline(
-                F.array(
-                    F.struct(F.lit(True).alias(name), F.col("t").alias("count")),
-                    F.struct(F.lit(False).alias(name), F.col("f").alias("count")),
-                )
-            ),
-        )
-        .where(F.col("count") > 0)
+    Keyed by the categorical columns the analyses group on (plus ``by``), it
+    holds row counts and exact sums, counts, minima and maxima of the numeric
+    columns. Its size depends on the number of category combinations, not on
+    the number of customers, so one scan and one small shuffle serve the whole
+    report; every analysis is finished from it.
+    """
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("CreditScore") >= threshold).alias("high"),
+    ]
+    for short, col, scale in (
+        ("credit", "CreditScore", None), ("age", "Age", None), ("tenure", "Tenure", None),
+        ("salary", "EstimatedSalary", 6), ("balance", "Balance", 6),
+    ):
+        value = exact(F.col(col), scale)
+        aggs += [F.sum(value).alias(f"{short}_sum"), F.count(value).alias(f"{short}_cnt")]
+    for short, col in (("tenure", "Tenure"), ("balance", "Balance")):
+        aggs += [F.min(col).alias(f"{short}_min"), F.max(col).alias(f"{short}_max")]
+    return rows.groupBy(*by, *ROLLUP_KEYS).agg(*aggs)
+
+
+def _mean(short: str, digits: int):
+    return round_half_up(
+        F.try_divide(F.sum(f"{short}_sum").cast("double"), F.sum(f"{short}_cnt").cast("double")), digits
     )
 
 
-def active_vs_inactive(df: DataFrame, day=None, by=()) -> DataFrame:
-    return _flag_counts(snapshot(df, day, by), "IsActiveMember", "is_active", by)
+def _total(cond=None):
+    n = F.col("n") if cond is None else F.when(cond, F.col("n"))
+    return F.coalesce(F.sum(n), F.lit(0)).cast("long")
 
 
-def high_credit_score_customers(
-    df: DataFrame, day=None, by=(), threshold: int = HIGH_CREDIT_THRESHOLD
-) -> DataFrame:
-    count = F.count_if(F.col("CreditScore") >= threshold)
-    return snapshot(df, day, by).groupBy(*by).agg(
+def _counts_by(r: DataFrame, key: str, name: str, by, ascending_key=False) -> DataFrame:
+    counted = r.where(F.col(key).isNotNull()).groupBy(*by, F.col(key).alias(name)).agg(_total().alias("count"))
+    if ascending_key:
+        return counted.orderBy(*by, F.col(name).asc())
+    return counted.orderBy(*by, F.col("count").desc(), F.col(name).asc())
+
+
+def finish_distribution_by_geography(r: DataFrame, by=()) -> DataFrame:
+    return _counts_by(r, "Geography", "geography", by)
+
+
+def finish_distribution_by_gender(r: DataFrame, by=()) -> DataFrame:
+    return _counts_by(r, "Gender", "gender", by)
+
+
+def _flag_rows(totals: DataFrame, name: str, by, extra=()) -> DataFrame:
+    """Rows ``(flag, count)`` from per-group true and false counts, true first."""
+    return totals.select(
+        *by,
+        F.inline(F.array(
+            F.struct(F.lit(True).alias(name), F.col("t").alias("count"), *extra),
+            F.struct(F.lit(False).alias(name), F.col("f").alias("count"), *extra),
+        )),
+    ).where(F.col("count") > 0)
+
+
+def finish_active_vs_inactive(r: DataFrame, by=()) -> DataFrame:
+    flag = F.col("IsActiveMember")
+    totals = r.groupBy(*by).agg(_total(flag.isNotNull() & (flag != 0)).alias("t"), _total(flag == 0).alias("f"))
+    return _flag_rows(totals, "is_active", by)
+
+
+def finish_high_credit_score_customers(r: DataFrame, by=(), threshold: int = HIGH_CREDIT_THRESHOLD) -> DataFrame:
+    high = F.coalesce(F.sum("high"), F.lit(0)).cast("long")
+    return r.groupBy(*by).agg(
         F.lit(threshold).cast("long").alias("threshold"),
-        count.alias("count"),
-        share_rounded(count, F.count(F.lit(1))).alias("percentage"),
+        high.alias("count"),
+        share_rounded(high, _total()).alias("percentage"),
     )
 
 
-def churn_analysis(df: DataFrame, day=None, by=()) -> DataFrame:
-    """Rows per exit flag plus the snapshot's churn rate over all rows."""
+def finish_churn_analysis(r: DataFrame, by=()) -> DataFrame:
     exited = F.col("Exited")
-    totals = snapshot(df, day, by).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(exited == 1).alias("ones"),
-        F.count_if(exited.isNotNull() & (exited != 0)).alias("t"),
-        F.count_if(exited == 0).alias("f"),
-    )
-    rate = share_rounded(F.col("ones"), F.col("n"))
-    return (
-        totals.select(
-            *by,
-            F.inline(
-                F.array(
-                    F.struct(F.lit(True).alias("exited"), F.col("t").alias("count"), rate.alias("churn_rate")),
-                    F.struct(F.lit(False).alias("exited"), F.col("f").alias("count"), rate.alias("churn_rate")),
-                )
-            ),
-        )
-        .where(F.col("count") > 0)
+    totals = r.groupBy(*by).agg(
+        _total().alias("n"), _total(exited == 1).alias("ones"),
+        _total(exited.isNotNull() & (exited != 0)).alias("t"), _total(exited == 0).alias("f"),
     )
+    return _flag_rows(totals, "exited", by, extra=(share_rounded(F.col("ones"), F.col("n")).alias("churn_rate"),))
 
 
-def _mean_by_geography(df, value, digits, scale, mean_name, by=()):
-    rows = df.where(F.col("Geography").isNotNull() & F.col(value).isNotNull())
-    grouped = rows.groupBy(*by, F.col("Geography").alias("geography")).agg(
-        mean_rounded(F.col(value), digits, scale).alias(mean_name),
-        F.count(F.lit(1)).alias("customer_count"),
-    )
+def _mean_by_geography(r: DataFrame, short: str, digits: int, mean_name: str, by=()) -> DataFrame:
+    grouped = r.where(F.col("Geography").isNotNull()).groupBy(*by, F.col("Geography").alias("geography")).agg(
+        _mean(short, digits).alias(mean_name),
+        F.sum(f"{short}_cnt").cast("long").alias("customer_count"),
+    ).where(F.col("customer_count") > 0)
     return grouped.orderBy(*by, F.col(mean_name).desc(), F.col("geography").asc())
 
 
-def avg_salary_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
-    return _mean_by_geography(snapshot(df, day, by), "EstimatedSalary", 2, 6, "avg_salary", by)
+def finish_avg_salary_by_geography(r: DataFrame, by=()) -> DataFrame:
+    return _mean_by_geography(r, "salary", 2, "avg_salary", by)
+
 
+def finish_avg_age_by_geography(r: DataFrame, by=()) -> DataFrame:
+    return _mean_by_geography(r, "age", 1, "avg_age", by)
 
-def avg_age_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
-    return _mean_by_geography(snapshot(df, day, by), "Age", 1, None, "avg_age", by)
 
+def finish_customer_segmentation_by_products(r: DataFrame, by=()) -> DataFrame:
+    return _counts_by(r, "NumOfProducts", "num_products", by, ascending_key=True)
 
-def customer_segmentation_by_products(df: DataFrame, day=None, by=()) -> DataFrame:
-    return frequency(
-        snapshot(df, day, by), F.col("NumOfProducts"), "num_products", ascending_key=True, by=by
+
+def finish_balance_distribution(r: DataFrame, by=()) -> DataFrame:
+    return r.groupBy(*by).agg(
+        F.min("balance_min").alias("min_balance"),
+        F.max("balance_max").alias("max_balance"),
+        _mean("balance", 2).alias("avg_balance"),
+        F.coalesce(F.sum("balance_cnt"), F.lit(0)).cast("long").alias("customers_with_balance"),
+    )
+
+
+def finish_tenure_analysis(r: DataFrame, by=()) -> DataFrame:
+    return r.groupBy(*by).agg(
+        F.min("tenure_min").alias("min_tenure_years"),
+        F.max("tenure_max").alias("max_tenure_years"),
+        _mean("tenure", 1).alias("avg_tenure_years"),
+        F.coalesce(F.sum("tenure_cnt"), F.lit(0)).cast("long").alias("total_customers"),
     )
 
 
-def balance_distribution(df: DataFrame, day=None, by=()) -> DataFrame:
-    b = F.col("Balance")
-    return snapshot(df, day, by).groupBy(*by).agg(
-        F.min(b).alias("min_balance"),
-        F.max(b).alias("max_balance"),
-        mean_rounded(b, 2, 6).alias("avg_balance"),
-        F.count(b).alias("customers_with_balance"),
+def finish_churn_by_geography(r: DataFrame, by=()) -> DataFrame:
+    churned = _total(F.col("Exited") == 1)
+    total = _total()
+    grouped = r.where(F.col("Geography").isNotNull()).groupBy(*by, F.col("Geography").alias("geography")).agg(
+        total.alias("total_customers"), churned.alias("churned"), share_rounded(churned, total).alias("churn_rate"),
     )
+    return grouped.orderBy(*by, F.col("churned").desc(), F.col("geography").asc())
 
 
-def tenure_analysis(df: DataFrame, day=None, by=()) -> DataFrame:
-    t = F.col("Tenure")
-    return snapshot(df, day, by).groupBy(*by).agg(
-        F.min(t).alias("min_tenure_years"),
-        F.max(t).alias("max_tenure_years"),
-        mean_rounded(t, 1).alias("avg_tenure_years"),
-        F.count(t).alias("total_customers"),
+def finish_summary_stats(r: DataFrame, by=()) -> DataFrame:
+    return r.groupBy(*by).agg(
+        _total().alias("total_customers"),
+        F.count_distinct("Geography").alias("countries"),
+        _mean("age", 1).alias("avg_age"),
+        _mean("salary", 2).alias("avg_salary"),
+        _mean("credit", 1).alias("avg_credit_score"),
     )
 
 
+# Report order of the twelve daily analyses: report key -> finishing step.
+FINISHERS = {
+    "distribution_by_geography": finish_distribution_by_geography,
+    "distribution_by_gender": finish_distribution_by_gender,
+    "active_vs_inactive": finish_active_vs_inactive,
+    "high_credit_score_customers": finish_high_credit_score_customers,
+    "churn_analysis": finish_churn_analysis,
+    "avg_salary_by_geography": finish_avg_salary_by_geography,
+    "avg_age_by_geography": finish_avg_age_by_geography,
+    "customer_segmentation_by_products": finish_customer_segmentation_by_products,
+    "balance_distribution": finish_balance_distribution,
+    "tenure_analysis": finish_tenure_analysis,
+    "churn_by_geography": finish_churn_by_geography,
+    "summary_stats": finish_summary_stats,
+}
+
+
+def _analysis(key):
+    def run(df: DataFrame, day=None, by=()) -> DataFrame:
+        return FINISHERS[key](rollup(snapshot(df, day, by), by), by)
+
+    run.__name__ = key
+    run.__doc__ = f"The ``{key}`` analysis of one snapshot day (or of every day, grouped ``by``)."
+    return run
+
+
+distribution_by_geography = _analysis("distribution_by_geography")
+distribution_by_gender = _analysis("distribution_by_gender")
+active_vs_inactive = _analysis("active_vs_inactive")
+churn_analysis = _analysis("churn_analysis")
+avg_salary_by_geography = _analysis("avg_salary_by_geography")
+avg_age_by_geography = _analysis("avg_age_by_geography")
+customer_segmentation_by_products = _analysis("customer_segmentation_by_products")
+balance_distribution = _analysis("balance_distribution")
+tenure_analysis = _analysis("tenure_analysis")
+churn_by_geography = _analysis("churn_by_geography")
+summary_stats = _analysis("summary_stats")
+
+
+def high_credit_score_customers(
+    df: DataFrame, day=None, by=(), threshold: int = HIGH_CREDIT_THRESHOLD
+) -> DataFrame:
+    rows = snapshot(df, day, by)
+    return finish_high_credit_score_customers(rollup(rows, by, threshold), by, threshold)
+
+
 def _churn_groups(df: DataFrame, key, key_name: str, by=()) -> DataFrame:
     churned = F.count_if(F.col("Exited") == 1)
     total = F.count(F.lit(1))
@@ -149,23 +231,6 @@ def _churn_groups(df: DataFrame, key, key_name: str, by=()) -> DataFrame:
     )
 
 
-def churn_by_geography(df: DataFrame, day=None, by=()) -> DataFrame:
-    rows = snapshot(df, day, by).where(F.col("Geography").isNotNull())
-    return _churn_groups(rows, F.col("Geography"), "geography", by).orderBy(
-        *by, F.col("churned").desc(), F.col("geography").asc()
-    )
-
-
-def summary_stats(df: DataFrame, day=None, by=()) -> DataFrame:
-    return snapshot(df, day, by).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.count_distinct(F.col("Geography")).alias("countries"),
-        mean_rounded(F.col("Age"), 1).alias("avg_age"),
-        mean_rounded(F.col("EstimatedSalary"), 2, 6).alias("avg_salary"),
-        mean_rounded(F.col("CreditScore"), 1).alias("avg_credit_score"),
-    )
-
-
 def churn_trend(df: DataFrame) -> DataFrame:
     """Churn per snapshot day over every day present."""
     return _churn_groups(df, F.col("snapshot_date"), "snapshot_date").orderBy("snapshot_date")
@@ -209,21 +274,9 @@ def credit_score_bands(df: DataFrame, day=None) -> DataFrame:
     )
 
 
-# Report order of the twelve daily analyses: report key -> function.
-DAILY_ANALYSES = {
-    "distribution_by_geography": distribution_by_geography,
-    "distribution_by_gender": distribution_by_gender,
-    "active_vs_inactive": active_vs_inactive,
-    "high_credit_score_customers": high_credit_score_customers,
-    "churn_analysis": churn_analysis,
-    "avg_salary_by_geography": avg_salary_by_geography,
-    "avg_age_by_geography": avg_age_by_geography,
-    "customer_segmentation_by_products": customer_segmentation_by_products,
-    "balance_distribution": balance_distribution,
-    "tenure_analysis": tenure_analysis,
-    "churn_by_geography": churn_by_geography,
-    "summary_stats": summary_stats,
-}
+# Report order of the twelve daily analyses: report key -> function over the rows.
+DAILY_ANALYSES = {key: _analysis(key) for key in FINISHERS}
+DAILY_ANALYSES["high_credit_score_customers"] = high_credit_score_customers
 
 
 def load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,10 +103,19 @@ def _publish(spark, rows_df, analyses, shapes, root, source, process_day, **kw)
 # ---------------------------------------------------------------- bank
 
 
+def _bank_analyses():
+    """Report analyses finished from one persisted rollup of the day's customers."""
+    return {k: (lambda r, fn=fn: fn(r)) for k, fn in bank.FINISHERS.items()}
+
+
 def bank_silver(spark: SparkSession, root: str, day) -> tuple[DataFrame, str]:
-    """Compute and publish the twelve bank analyses of bronze day ``day``."""
+    """Compute and publish the twelve bank analyses of bronze day ``day``.
+
+    The day's rows are reduced once to the category rollup; that small table
+    is what stays persisted while the twelve analyses finish.
+    """
     rows = snapshots.read_snapshot(spark, root, "bronze", BANK_SOURCE, day, _with_day(BANK_SCHEMA))
-    return _publish(spark, rows, bank.DAILY_ANALYSES, BANK_SHAPES, root, BANK_SOURCE, day, day=_day(day))
+    return _publish(spark, bank.rollup(rows), _bank_analyses(), BANK_SHAPES, root, BANK_SOURCE, day)
 
 
 def bank_daily(spark: SparkSession, archives: DataFrame, root: str, day) -> DailyRun:
@@ -172,12 +181,14 @@ def repos_daily(spark: SparkSession, pages: DataFrame, root: str, day) -> DailyR
 
 # ------------------------------------------------------------- rebuild
 
-def _all_days_results(source: str, rows: DataFrame) -> tuple[dict, dict]:
+def _all_days_results(source: str, rows: DataFrame):
+    """(results, shapes, persisted input) of every analysis of a source, grouped by day."""
     by = ("process_date",)
     if source == BANK_SOURCE:
-        return {k: fn(rows, by=by) for k, fn in bank.DAILY_ANALYSES.items()}, BANK_SHAPES
+        r = bank.rollup(rows, by).persist(StorageLevel.MEMORY_AND_DISK)
+        return {k: fn(r, by) for k, fn in bank.FINISHERS.items()}, BANK_SHAPES, r
     if source == REPOS_SOURCE:
-        return {k: fn(rows, by=by) for k, fn in repos.DAILY_ANALYSES.items()}, REPOS_SHAPES
+        return {k: fn(rows, by=by) for k, fn in repos.DAILY_ANALYSES.items()}, REPOS_SHAPES, None
     raise ValueError(f"no per-day rebuild for source {source!r}")
 
 
@@ -199,8 +210,12 @@ def rebuild_silver(spark: SparkSession, root: str, sources=(BANK_SOURCE, REPOS_S
             continue
         rows = snapshots.read_store(spark, root, "bronze", source, _with_day(BRONZE_SCHEMAS[source]))
         days = rows.select("process_date").distinct()
-        results, shapes = _all_days_results(source, rows)
-        write_reports(report_rows(results, shapes, by=("process_date",), days=days), root, source)
+        results, shapes, persisted = _all_days_results(source, rows)
+        try:
+            write_reports(report_rows(results, shapes, by=("process_date",), days=days), root, source)
+        finally:
+            if persisted is not None:
+                persisted.unpersist()
         rebuilt = read_report(spark, root, source).join(days, "process_date", "left_semi")
         parts.append(rebuilt.select(F.lit(source).alias("source"), "process_date", "analysis", "value"))
     if not parts:
@@ -260,7 +275,8 @@ def run_write_report(spark, tables_dir, day=None, store_root=None):
     rows = bank.load(spark, tables_dir)
     day = day or _latest(rows, "snapshot_date")
     root = _scratch_root(spark, store_root)
-    report, _ = _publish(spark, rows, bank.DAILY_ANALYSES, BANK_SHAPES, root, BANK_SOURCE, day, day=day)
+    todays = bank.rollup(bank.snapshot(rows, day))
+    report, _ = _publish(spark, todays, _bank_analyses(), BANK_SHAPES, root, BANK_SOURCE, day)
     return report
 
 
