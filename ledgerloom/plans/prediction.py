@@ -12,6 +12,7 @@ with the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -67,7 +68,12 @@ def churn_prediction(df: DataFrame, day=None) -> DataFrame:
     train = _features(
         df.where((F.col("snapshot_date") < day_col) & F.col("Exited").isNotNull())
     ).withColumn("label", F.col("Exited").cast("double"))
-    model = churn_pipeline().fit(train)
+    # Every pipeline stage and optimizer pass reads the training set again; keep it materialised.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = churn_pipeline().fit(train)
+    finally:
+        train.unpersist()
     todays = df.where(F.col("snapshot_date") == day_col)
     latest_line = todays.groupBy("CustomerId").agg(
         F.max(F.struct("RowNumber", *[F.col(c) for c in NUMERIC + CATEGORICAL])).alias("l")
