@@ -155,6 +155,24 @@ def power_daily(spark: SparkSession, readings: DataFrame, root: str, day) -> Dai
     return DailyRun(report, bronze, silver)
 
 
+def power_daily_from_jdbc(
+    spark: SparkSession, url: str, table: str, root: str, day,
+    partition_column: str = "site_id", num_partitions: int = 8, properties: dict | None = None,
+) -> DailyRun:
+    """Daily power job straight from the relational readings table.
+
+    The whole table is extracted with parallel range reads on
+    ``partition_column`` and then handled like any other readings DataFrame.
+    """
+    from ledgerloom.sources.jdbc import scan_jdbc
+
+    readings = scan_jdbc(
+        spark, url, table, partition_column=partition_column, num_partitions=num_partitions,
+        properties=properties,
+    )
+    return power_daily(spark, readings, root, day)
+
+
 # ---------------------------------------------------------- repositories
 
 

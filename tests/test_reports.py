@@ -88,3 +88,15 @@ def test_one_pass_rebuild_equals_day_by_day(spark, odd_dir, scratch_dir):
             for r in report.collect():
                 expected[(source, day, r.analysis)] = json.loads(r.value)
     assert rebuilt == expected
+
+
+def test_power_daily_from_database(spark, sf_small, scratch_dir):
+    from ledgerloom.sources.jdbc import write_jdbc
+
+    readings = power.load(spark, sf_small)
+    # Embedded Derby runs inside this JVM: no server and no port.
+    url = f"jdbc:derby:{scratch_dir}/db;create=true"
+    write_jdbc(readings, url, "READINGS")
+    from_db = _report(pipelines.power_daily_from_jdbc(spark, url, "READINGS", f"{scratch_dir}/a", "2024-01-01", num_partitions=3).report)
+    from_table = _report(pipelines.power_daily(spark, readings, f"{scratch_dir}/b", "2024-01-01").report)
+    assert from_db == from_table
