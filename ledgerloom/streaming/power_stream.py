@@ -99,6 +99,13 @@ def _commit(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def hour_start(ts):
+    """The zone-free reading time truncated to its clock hour, still TIMESTAMP_NTZ."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def _earlier_max(rows: DataFrame, prev_max) -> DataFrame:
     """Per arrival instant, the latest reading time among rows that arrived strictly earlier.
 
@@ -107,7 +114,7 @@ def _earlier_max(rows: DataFrame, prev_max) -> DataFrame:
     per arrival hour of the batch) go through a single ordered window.
     """
     per_arrival = rows.groupBy("received_at").agg(F.max("datetime").alias("m")).withColumn(
-        "bucket", F.date_trunc("hour", "received_at")
+        "bucket", hour_start(F.col("received_at"))
     )
     upto = Window.unboundedPreceding
     within = per_arrival.withColumn(
@@ -151,7 +158,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
     try:
         kept = judged.where(~F.col("too_late"))
         total = power.total_consumption()
-        batch_totals = kept.groupBy("site_id", F.date_trunc("hour", "datetime").alias("hour_start")).agg(
+        batch_totals = kept.groupBy("site_id", hour_start(F.col("datetime")).alias("hour_start")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.coalesce(F.sum(total), F.lit(0)).cast("decimal(24,5)").alias("total_kwh"),
         )
