@@ -43,3 +43,17 @@ def parse_utc_instant(col: Column) -> Column:
     )
     utc = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(ok & (part(6).cast("int") < 60), utc)
+
+
+def wall_clock_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, read as written.
+
+    Built from the wall-clock fields with an explicit UTC zone, so a time that
+    falls in a daylight-saving gap of the session zone is not shifted.
+    """
+    return F.unix_micros(
+        F.make_timestamp(
+            F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+            F.date_part(F.lit("SECOND"), col), F.lit("UTC"),
+        )
+    )

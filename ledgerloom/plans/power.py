@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import round_half_up
+from ledgerloom.functions.timeparse import wall_clock_micros
 from ledgerloom.schemas import ZONES
 from ledgerloom.sources.tables import read_table
 
@@ -254,9 +255,8 @@ LATE_AFTER_SECONDS = 3600
 
 def late_arrivals(df: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """How late readings arrive after their reading time, per site."""
-    delay = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(
-        F.col("datetime").cast("timestamp")
-    )
+    # Zone-free difference: both times are wall-clock readings of the same clock.
+    delay = wall_clock_micros(F.col("received_at")) - wall_clock_micros(F.col("datetime"))
     seconds = F.floor(delay / F.lit(1_000_000)).cast("long")
     late = F.count_if(seconds > late_after_seconds)
     readings = F.count(F.lit(1))
@@ -594,7 +594,6 @@ def site_reading_gaps(df: DataFrame, gap_factor: float = GAP_FACTOR) -> DataFram
     times = df.where(F.col("datetime").isNotNull()).select(
         "site_id", "datetime", F.to_date("datetime").alias("day")
     ).distinct()
-    secs = F.unix_micros(F.col("datetime").cast("timestamp"))
     in_day = times.withColumn(
         "prev", F.lag("datetime").over(Window.partitionBy("site_id", "day").orderBy("datetime"))
     ).where(F.col("prev").isNotNull()).select("site_id", "prev", "datetime")
@@ -606,7 +605,8 @@ def site_reading_gaps(df: DataFrame, gap_factor: float = GAP_FACTOR) -> DataFram
     ).where(F.col("prev").isNotNull()).select("site_id", "prev", F.col("first").alias("datetime"))
     pairs = in_day.unionByName(across).select(
         "site_id",
-        ((secs - F.unix_micros(F.col("prev").cast("timestamp"))) / F.lit(1_000_000)).cast("long").alias("interval"),
+        ((wall_clock_micros(F.col("datetime")) - wall_clock_micros(F.col("prev"))) / F.lit(1_000_000))
+        .cast("long").alias("interval"),
     )
     cadence = (
         pairs.groupBy("site_id", "interval").agg(F.count(F.lit(1)).alias("n"))
