@@ -585,3 +585,78 @@ SELECT snapshot_date, country, spelling, rows,
   first_value(spelling) OVER (PARTITION BY snapshot_date, country ORDER BY rows DESC, spelling) AS canonical
 FROM c ORDER BY snapshot_date, country, rows DESC, spelling
 """
+
+
+# --------------------------------------------------------- customer history
+
+
+def customer_history(df: DataFrame) -> DataFrame:
+    """Versions of each customer's attributes over the daily snapshots.
+
+    A version is an unbroken run of consecutive snapshot days on which the
+    customer's state (its line with the largest RowNumber that day) keeps the
+    same attributes. A new version starts when any compared attribute changes
+    or when the customer returns after missing a snapshot day. Each version has
+    valid_from and valid_to (its first and last day) and is_current when it
+    reaches the latest day. Ordering happens per customer (one row per day), so
+    no task holds more than one customer's days.
+    """
+    from pyspark.sql.window import Window
+
+    states = daily_states(df)
+    days = df.select("snapshot_date").distinct()
+    day_index = days.select(
+        "snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("day_no")
+    )
+    latest = days.select(F.max("snapshot_date")).scalar()
+    attrs = F.struct(*[F.col(f"s.{c}") for c in COMPARED_COLUMNS])
+    per_customer = Window.partitionBy("CustomerId").orderBy("day_no")
+    marked = (
+        states.join(day_index, "snapshot_date")
+        .withColumn("attrs", attrs)
+        .withColumn("prev_attrs", F.lag("attrs").over(per_customer))
+        .withColumn("prev_no", F.lag("day_no").over(per_customer))
+        .withColumn(
+            "starts",
+            F.when(
+                F.col("prev_no").isNull()
+                | (F.col("day_no") - F.col("prev_no") > 1)
+                | ~F.col("attrs").eqNullSafe(F.col("prev_attrs")),
+                1,
+            ).otherwise(0),
+        )
+        .withColumn("version", F.sum("starts").over(per_customer.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    versions = marked.groupBy("CustomerId", "version").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max("snapshot_date").alias("valid_to"),
+        F.first("attrs").alias("attrs"),
+    )
+    return versions.select(
+        "CustomerId", F.col("version").cast("long").alias("version"),
+        *[F.col(f"attrs.{c}").alias(c) for c in COMPARED_COLUMNS],
+        "valid_from", "valid_to", (F.col("valid_to") == latest).alias("is_current"),
+    ).orderBy("CustomerId", "version")
+
+
+def run_customer_history(spark, tables_dir):
+    return customer_history(load(spark, tables_dir))
+
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, CustomerId
+    ORDER BY {_order_desc_nulls_last(_STATE_ORDER)}) AS k FROM bank_customers) WHERE k = 1),
+d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS day_no
+  FROM (SELECT DISTINCT snapshot_date FROM bank_customers)),
+m AS (SELECT s.*, d.day_no,
+    lag(d.day_no) OVER w AS prev_no,
+    lag(row({", ".join(COMPARED_COLUMNS)})) OVER w AS prev_attrs,
+    row({", ".join(COMPARED_COLUMNS)}) AS attrs
+  FROM s JOIN d USING (snapshot_date) WINDOW w AS (PARTITION BY CustomerId ORDER BY d.day_no)),
+v AS (SELECT *, sum(CASE WHEN prev_no IS NULL OR day_no - prev_no > 1 OR attrs IS DISTINCT FROM prev_attrs
+    THEN 1 ELSE 0 END) OVER (PARTITION BY CustomerId ORDER BY day_no ROWS UNBOUNDED PRECEDING) AS version FROM m)
+SELECT CustomerId, CAST(version AS BIGINT) AS version, {", ".join(f"any_value({c}) AS {c}" for c in COMPARED_COLUMNS)},
+  min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
+  max(snapshot_date) = (SELECT max(snapshot_date) FROM bank_customers) AS is_current
+FROM v GROUP BY CustomerId, version ORDER BY CustomerId, version
+"""
