@@ -121,7 +121,10 @@ def bank_silver(spark: SparkSession, root: str, day) -> tuple[DataFrame, str]:
 def bank_daily(spark: SparkSession, archives: DataFrame, root: str, day) -> DailyRun:
     """Unpack day ``day``'s archives, land typed rows as bronze, publish the silver report."""
     todays = archives.where(F.col("snapshot_date") == F.lit(_day(day)).cast("date"))
-    missing = archives_missing_member(todays)
+    # Archives whose CSV member is absent are recorded for the day (only their
+    # central directories are read), then the day's lines are landed.
+    snapshots.write_snapshot(archives_missing_member(todays), root, "rejected", BANK_SOURCE, day)
+    missing = snapshots.read_snapshot(spark, root, "rejected", BANK_SOURCE, day)
     typed = type_bank_fields(scan_zip_csv(todays)).withColumn(
         "snapshot_date", F.lit(_day(day)).cast("date")
     )

@@ -26,6 +26,15 @@ def test_bank_daily_report_matches_analyses_and_reruns(spark, sf_small, scratch_
     assert first["churn_by_geography"] == expected
     assert set(first["churn_analysis"]) == {"distribution", "churn_rate"}
     assert set(first["summary_stats"]) == {"total_customers", "countries", "avg_age", "avg_salary", "avg_credit_score"}
+    import io
+    import zipfile
+
+    run = pipelines.bank_daily(spark, archives, scratch_dir, day)
+    expected = {
+        r.archive_id for r in archives.collect()
+        if r.member_name not in zipfile.ZipFile(io.BytesIO(r.content)).namelist()
+    }
+    assert {r.archive_id for r in run.missing_members.collect()} == expected
 
 
 def test_power_report_shapes(spark, sf_small, scratch_dir):
