@@ -108,10 +108,6 @@ def test_json_lines_skip_blank_lines(spark, scratch_dir):
     assert len(rows) == 2 and rows[0].power_consumption_zone1 == Decimal("12345.12345")
 
 
-def _repo_rows(spark, sf_small):
-    return spark.read.parquet(f"{sf_small}/repo_listings.parquet")
-
-
 def test_json_array_files(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "arrays")
     os.makedirs(folder)
