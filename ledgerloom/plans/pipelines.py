@@ -185,7 +185,7 @@ def repos_silver(spark: SparkSession, root: str, day, as_of=None) -> tuple[DataF
     analyses = dict(repos.DAILY_ANALYSES)
     as_of = _day(as_of or day)
     analyses["top_10_trending"] = lambda df, day=None: repos.top_10_trending(df, day, as_of=as_of)
-    return _publish(spark, rows, analyses, REPOS_SHAPES, root, REPOS_SOURCE, day, day=_day(day))
+    return _publish(spark, repos.prepare(rows), analyses, REPOS_SHAPES, root, REPOS_SOURCE, day, day=_day(day))
 
 
 def repos_daily(spark: SparkSession, pages: DataFrame, root: str, day) -> DailyRun:
@@ -209,7 +209,8 @@ def _all_days_results(source: str, rows: DataFrame):
         r = bank.rollup(rows, by).persist(StorageLevel.MEMORY_AND_DISK)
         return {k: fn(r, by) for k, fn in bank.FINISHERS.items()}, BANK_SHAPES, r
     if source == REPOS_SOURCE:
-        return {k: fn(rows, by=by) for k, fn in repos.DAILY_ANALYSES.items()}, REPOS_SHAPES, None
+        prepared = repos.prepare(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        return {k: fn(prepared, by=by) for k, fn in repos.DAILY_ANALYSES.items()}, REPOS_SHAPES, prepared
     raise ValueError(f"no per-day rebuild for source {source!r}")
 
 

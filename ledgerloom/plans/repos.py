@@ -62,7 +62,11 @@ def prepare(df: DataFrame) -> DataFrame:
 
     Adds ``stars_n`` (integer stars), ``topics_n`` (clean labels),
     ``updated_utc`` (parsed instant or null) and blanked ``language_b``/``url_b``.
+    Rows that are already prepared are returned as they are, so a persisted
+    prepared table is parsed only once for all analyses.
     """
+    if "stars_n" in df.columns:
+        return df
     return df.withColumns({
         "stars_n": stars_column(df),
         "topics_n": normalize_topics_column(F.col("topics"), df.schema["topics"].dataType)
