@@ -104,8 +104,13 @@ def _publish(spark, rows_df, analyses, shapes, root, source, process_day, **kw)
 
 
 def _bank_analyses():
-    """Report analyses finished from one persisted rollup of the day's customers."""
-    return {k: (lambda r, fn=fn: fn(r)) for k, fn in bank.FINISHERS.items()}
+    """Report analyses finished from one persisted rollup of the day's customers.
+
+    The rollup is computed in parallel and persisted; its size depends only on
+    the category combinations, so the finishing steps read it as one partition
+    instead of scheduling many near-empty tasks per step.
+    """
+    return {k: (lambda r, fn=fn: fn(r.coalesce(1))) for k, fn in bank.FINISHERS.items()}
 
 
 def bank_silver(spark: SparkSession, root: str, day) -> tuple[DataFrame, str]:
@@ -137,8 +142,11 @@ def bank_daily(spark: SparkSession, archives: DataFrame, root: str, day) -> Dail
 
 
 def _power_analyses():
-    """Report analyses finished from one persisted rollup of the day's readings."""
-    return {k: (lambda r, fn=fn: fn(r)) for k, fn in power.REPORT_ANALYSES.items()}
+    """Report analyses finished from one persisted rollup of the day's readings.
+
+    At most 289 rows, so the finishing steps read it as one partition.
+    """
+    return {k: (lambda r, fn=fn: fn(r.coalesce(1))) for k, fn in power.REPORT_ANALYSES.items()}
 
 
 def power_silver(spark: SparkSession, root: str, day) -> tuple[DataFrame, str]:
