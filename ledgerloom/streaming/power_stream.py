@@ -151,12 +151,12 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
 
     rows = batch.where(F.col("datetime").isNotNull())
     thresholds = _earlier_max(rows, prev_max)
-    judged = rows.join(thresholds, "received_at").withColumn(
+    flagged = rows.join(thresholds, "received_at").withColumn(
         "too_late",
         F.coalesce(F.col("datetime") < F.col("seen_max") - F.lit(lateness), F.lit(False)),
     ).cache()
     try:
-        kept = judged.where(~F.col("too_late"))
+        kept = flagged.where(~F.col("too_late"))
         total = power.total_consumption()
         batch_totals = kept.groupBy("site_id", hour_start(F.col("datetime")).alias("hour_start")).agg(
             F.count(F.lit(1)).alias("readings"),
@@ -170,7 +170,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
         else:
             merged = batch_totals
         out = f"{state_dir}/batch={batch_id}"
-        meta = judged.agg(
+        meta = flagged.agg(
             F.greatest(F.max("datetime"), prev_max).alias("max_datetime"),
             (F.count_if(F.col("too_late")) + prev_dropped).cast("long").alias("dropped"),
         )
@@ -183,7 +183,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
         merged.unpersist()
         _commit(spark, out)
     finally:
-        judged.unpersist()
+        flagged.unpersist()
 
 
 def start_hourly_totals(stream: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True):
