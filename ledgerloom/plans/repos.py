@@ -207,13 +207,17 @@ DAILY_ANALYSES = {
 
 
 def new_per_day(df: DataFrame) -> DataFrame:
-    """Distinct repositories per day and how many were never seen on an earlier day."""
-    from pyspark.sql.window import Window
+    """Distinct repositories per day and how many were never seen on an earlier day.
 
-    pairs = df.select("full_name", fetch_day().alias("day")).distinct()
-    first = pairs.withColumn("first_day", F.min("day").over(Window.partitionBy("full_name")))
+    Each repository's set of scrape days (bounded by the days retained) is
+    gathered in one partial aggregation on full_name; exploding it back gives
+    every (repository, day) pair with the repository's first day, so the day
+    counts need only one more small shuffle.
+    """
+    days = df.groupBy("full_name").agg(F.collect_set(fetch_day()).alias("days"))
+    pairs = days.select(F.explode("days").alias("day"), F.array_min("days").alias("first_day"))
     return (
-        first.groupBy("day")
+        pairs.groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("repositories"),
             F.count_if(F.col("day") == F.col("first_day")).alias("new_repositories"),
