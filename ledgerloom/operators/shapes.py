@@ -80,16 +80,26 @@ def frequency(
     return top_k(counted, limit, *order, by=by) if limit is not None else counted.orderBy(*by, *order)
 
 
-def top_k(df: DataFrame, k: int, *order: Column, by=()) -> DataFrame:
+TOP_K_SLICES = 64
+
+
+def top_k(df: DataFrame, k: int, *order: Column, by=(), slices: int = TOP_K_SLICES) -> DataFrame:
     """The first ``k`` rows by ``order``, per group of ``by`` columns.
 
     Without groups this is TakeOrderedAndProject (k rows kept per task). With
-    groups it is a rank per group: one shuffle on the group columns, and each
-    group is sorted where it lives.
+    groups it ranks in two stages so that no task has to sort a whole group:
+    each group is cut into ``slices`` hash slices, every slice keeps its own
+    first ``k``, and only those ``slices * k`` candidates per group are ranked
+    again. ``order`` must be total (end in a unique tie-break) for a stable result.
     """
     if not by:
         return df.orderBy(*order).limit(k)
     from pyspark.sql.window import Window
 
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank").orderBy(*by, *order)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(slices))
+    sliced = df.withColumn("_slice", salt)
+    local = sliced.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order))
+    ).where(F.col("_rank") <= k)
+    final = local.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return final.where(F.col("_rank") <= k).drop("_rank", "_slice").orderBy(*by, *order)
