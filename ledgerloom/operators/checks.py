@@ -58,22 +58,36 @@ def check_load_constraints(df: DataFrame) -> DataFrame:
     )
 
 
-def split_load(df: DataFrame):
+def split_load(df: DataFrame, materialize: bool = False):
     """(accepted, rejected) readings.
 
     Rejected: null ``datetime`` (reason ``datetime_null``) and every row of a
     key whose rows are not all identical (``key_conflict``). Identical rows of a
-    key collapse into one accepted row. One shuffle on the key serves both.
+    key collapse into one accepted row. One shuffle on the key serves both
+    outputs: a window over each key compares its smallest and largest row.
+    With ``materialize`` the tagged rows are checkpointed once, so writing
+    both outputs does not repeat the shuffle.
     """
     row = F.struct(*[F.col(c) for c in POWER_COLUMNS])
-    keyed = df.where(F.col("datetime").isNotNull()).groupBy(*KEY).agg(
-        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("n")
+    per_key = Window.partitionBy(*KEY)
+    timed = df.where(F.col("datetime").isNotNull())
+    tagged = timed.select(
+        *POWER_COLUMNS,
+        F.min(row).over(per_key).eqNullSafe(F.max(row).over(per_key)).alias("_same"),
+        F.row_number().over(per_key.orderBy(*[F.col(c) for c in POWER_COLUMNS])).alias("_n"),
+    )
+    if materialize:
+        from ledgerloom.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
+    accepted = tagged.where(F.col("_same") & (F.col("_n") == 1)).select(*POWER_COLUMNS)
+    rejected_conflict = tagged.where(~F.col("_same")).select(*POWER_COLUMNS).withColumn(
+        "reason", F.lit("key_conflict")
+    )
+    rejected_null = df.where(F.col("datetime").isNull()).select(*POWER_COLUMNS).withColumn(
+        "reason", F.lit("datetime_null")
     )
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    accepted = keyed.where(same).select("lo.*")
-    conflicts = keyed.where(~same).select(*KEY)
-    rejected_conflict = df.join(conflicts, KEY, "left_semi").withColumn("reason", F.lit("key_conflict"))
-    rejected_null = df.where(F.col("datetime").isNull()).withColumn("reason", F.lit("datetime_null"))
     return accepted, rejected_null.unionByName(rejected_conflict)
 
 
@@ -118,6 +132,6 @@ def assign_row_ids(df: DataFrame) -> DataFrame:
 
 def load_readings(df: DataFrame):
     """Accepted readings numbered by (datetime, site_id), and the rejected rows."""
-    accepted, rejected = split_load(df)
+    accepted, rejected = split_load(df, materialize=True)
     numbered = number_rows(accepted, [F.col("datetime").asc(), F.col("site_id").asc()])
     return numbered, rejected
