@@ -3,8 +3,11 @@
 Every function takes the bank rows (``bank_customers`` schema) and returns a
 small DataFrame; ``run_*`` wrappers read the table from a tables folder.
 Repeated export lines count as separate customers, as in the daily report.
-Grouped results fuse into one partial/final aggregation; one-row results are a
-single global aggregate, so each analysis scans only the columns it needs once.
+The twelve daily analyses are finished from one rollup keyed by the
+categorical columns (``rollup``), so a report scans its day once and shuffles
+only category combinations. With ``by=("process_date",)`` the same code
+computes every stored day at once. Cross-day jobs (changes between snapshots,
+attribute history, data quality) follow the rollup section.
 """
 
 from __future__ import annotations

@@ -1,9 +1,11 @@
 """Daily jobs: land a source as bronze day D, compute its analyses, publish silver day D.
 
 Every write replaces exactly one day directory, so rerunning a day gives the
-same store. The landed day is read back from bronze (partition-pruned) and
-kept in memory-and-disk storage while its analyses run; each analysis is an
-aggregation or top-k over it, and the report itself is a handful of rows.
+same store. The landed day is read back from bronze (partition-pruned). Bank
+and power reduce it to their small report rollup, and repositories parse their
+text columns once. That input stays in memory-and-disk storage while the
+analyses run, and the report itself is a handful of rows. The silver rebuild
+runs the same analyses for every stored day in one pass.
 """
 
 from __future__ import annotations
