@@ -36,14 +36,15 @@ def snapshot(df: DataFrame, day=None, by=()) -> DataFrame:
 ROLLUP_KEYS = ["Geography", "Gender", "IsActiveMember", "NumOfProducts", "Exited"]
 
 
-def rollup(rows: DataFrame, by=(), threshold: int = HIGH_CREDIT_THRESHOLD) -> DataFrame:
+def rollup(rows: DataFrame, by=(), threshold: int = HIGH_CREDIT_THRESHOLD, keys=None) -> DataFrame:
     """Partial state of all twelve daily analyses, in one aggregation.
 
     Keyed by the categorical columns the analyses group on (plus ``by``), it
     holds row counts and exact sums, counts, minima and maxima of the numeric
     columns. Its size depends on the number of category combinations, not on
     the number of customers, so one scan and one small shuffle serve the whole
-    report; every analysis is finished from it.
+    report; every analysis is finished from it. ``keys`` narrows the grouping
+    for a single analysis, which then reads only the columns it needs.
     """
     aggs = [
         F.count(F.lit(1)).alias("n"),
@@ -57,7 +58,7 @@ def rollup(rows: DataFrame, by=(), threshold: int = HIGH_CREDIT_THRESHOLD) -> Da
         aggs += [F.sum(value).alias(f"{short}_sum"), F.count(value).alias(f"{short}_cnt")]
     for short, col in (("tenure", "Tenure"), ("balance", "Balance")):
         aggs += [F.min(col).alias(f"{short}_min"), F.max(col).alias(f"{short}_max")]
-    return rows.groupBy(*by, *ROLLUP_KEYS).agg(*aggs)
+    return rows.groupBy(*by, *(ROLLUP_KEYS if keys is None else keys)).agg(*aggs)
 
 
 def _mean(short: str, digits: int):
@@ -195,9 +196,26 @@ FINISHERS = {
 }
 
 
+# Category columns each analysis groups on; a standalone analysis rolls up by these only.
+FINISHER_KEYS = {
+    "distribution_by_geography": ["Geography"],
+    "distribution_by_gender": ["Gender"],
+    "active_vs_inactive": ["IsActiveMember"],
+    "high_credit_score_customers": [],
+    "churn_analysis": ["Exited"],
+    "avg_salary_by_geography": ["Geography"],
+    "avg_age_by_geography": ["Geography"],
+    "customer_segmentation_by_products": ["NumOfProducts"],
+    "balance_distribution": [],
+    "tenure_analysis": [],
+    "churn_by_geography": ["Geography", "Exited"],
+    "summary_stats": ["Geography"],
+}
+
+
 def _analysis(key):
     def run(df: DataFrame, day=None, by=()) -> DataFrame:
-        return FINISHERS[key](rollup(snapshot(df, day, by), by), by)
+        return FINISHERS[key](rollup(snapshot(df, day, by), by, keys=FINISHER_KEYS[key]), by)
 
     run.__name__ = key
     run.__doc__ = f"The ``{key}`` analysis of one snapshot day (or of every day, grouped ``by``)."
@@ -221,7 +239,7 @@ def high_credit_score_customers(
     df: DataFrame, day=None, by=(), threshold: int = HIGH_CREDIT_THRESHOLD
 ) -> DataFrame:
     rows = snapshot(df, day, by)
-    return finish_high_credit_score_customers(rollup(rows, by, threshold), by, threshold)
+    return finish_high_credit_score_customers(rollup(rows, by, threshold, keys=[]), by, threshold)
 
 
 def _churn_groups(df: DataFrame, key, key_name: str, by=()) -> DataFrame:
