@@ -14,7 +14,7 @@ RULES = ["datetime_null", "key_repeated", "value_out_of_range"]
 
 
 def _out_of_range(df: DataFrame):
-    """Non-null measure values that do not fit their declared decimal type.
+    """Aggregate: non-null measure values that do not fit their declared decimal type.
 
     Typed input cannot break the rule; text input is checked with ``try_cast``.
     """
@@ -35,26 +35,24 @@ def check_load_constraints(df: DataFrame) -> DataFrame:
     """Violations per load rule; every rule has a row, zero included.
 
     ``key_repeated`` counts every row of a (site_id, datetime) pair held by more
-    than one row. The per-key count is a partial aggregate, so one shuffle of
-    at most one row per key and task.
+    than one row. One scan and one partial aggregation per key serve all three
+    rules: rows with a null time form their own key, and the per-key counts are
+    then summed into the three totals.
     """
-    per_row = df.agg(
-        F.count_if(F.col("datetime").isNull()).alias("datetime_null"),
-        _out_of_range(df).alias("value_out_of_range"),
+    per_key = df.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        _out_of_range(df).alias("bad"),
     )
-    repeated = (
-        df.where(F.col("datetime").isNotNull())
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("key_repeated"))
+    timed = F.col("datetime").isNotNull()
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(~timed, F.col("n"))), F.lit(0)).cast("long").alias("datetime_null"),
+        F.coalesce(F.sum(F.when(timed & (F.col("n") > 1), F.col("n"))), F.lit(0)).cast("long").alias("key_repeated"),
+        F.coalesce(F.sum("bad"), F.lit(0)).cast("long").alias("value_out_of_range"),
     )
-    key_repeated = repeated.scalar()
-    return per_row.select(
-        F.inline(F.array(
-            F.struct(F.lit("datetime_null").alias("rule"), F.col("datetime_null").cast("long").alias("violations")),
-            F.struct(F.lit("key_repeated").alias("rule"), key_repeated.alias("violations")),
-            F.struct(F.lit("value_out_of_range").alias("rule"), F.col("value_out_of_range").cast("long").alias("violations")),
-        ))
+    return totals.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in RULES
+        ]))
     )
 
 
