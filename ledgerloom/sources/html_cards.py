@@ -2,11 +2,11 @@
 
 Each page is tokenised with the standard library's ``html.parser`` (script and
 style contents stay text, comments are dropped, character references are
-decoded) and built into a tree following the HTML standard's rules for the
-cases listing pages contain: implied ``</p>`` before block elements, ``<a>``
-closing an open ``<a>``, end tags that close everything opened inside them,
-stray end tags ignored, and unclosed elements ending with their parent or the
-document. Every ``<article>``, nested ones included, becomes one card row with
+decoded) and built into a tree following the HTML standard's "in body"
+rules: implied ``</p>`` before block elements, end tags that close everything
+opened inside them, stray end tags ignored, unclosed elements ending with their
+parent or the document, reopened formatting elements and the adoption agency
+algorithm for mis-nested ones. Every ``<article>``, nested ones included, becomes one card row with
 its raw pieces; all field extraction after that is Spark expressions.
 
 The pages are processed with ``mapInPandas``: one Arrow batch of pages per call,
@@ -76,12 +76,33 @@ SPECIAL = {
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag, attrs):
         self.tag = tag
         self.attrs = attrs
         self.children = []
+        self.parent = None
+
+
+def _append(parent, child):
+    """Make ``child`` the last child of ``parent``, detaching it from any earlier parent."""
+    if isinstance(child, Node):
+        if child.parent is not None:
+            siblings = child.parent.children
+            for i, c in enumerate(siblings):
+                if c is child:
+                    del siblings[i]
+                    break
+        child.parent = parent
+    parent.children.append(child)
+
+
+def _index(items, node):
+    for i, item in enumerate(items):
+        if item is node:
+            return i
+    return -1
 
 
 def _first_attrs(pairs):
@@ -93,13 +114,30 @@ def _first_attrs(pairs):
     return attrs
 
 
+# Start tags handled by the "in head" rules even inside the body; they never
+# reopen formatting elements.
+HEAD_TAGS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "script", "style", "template", "title"}
+# Documents have one html, head and body; repeated start tags add no element.
+DOCUMENT_TAGS = {"html", "head", "body"}
+
+
 class TreeBuilder(HTMLParser):
-    """Builds an element tree; the caller walks it for article cards."""
+    """Builds an element tree following the HTML standard's "in body" rules.
+
+    Covered: implied ``</p>`` before block elements, headings closing headings,
+    list items, end tags closing whatever they contain, stray end tags ignored,
+    the list of active formatting elements (reopened in front of later text
+    and inline elements), and the adoption agency algorithm for mis-nested
+    formatting end tags. Tables, forms and foreign content use no special
+    insertion modes.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {})
         self.stack = [self.root]
+        self.active = []
+        self.seen = set()
 
     # -- scope helpers
     def _in_scope(self, tag, boundary=SCOPE_BOUNDARY):
@@ -110,6 +148,14 @@ class TreeBuilder(HTMLParser):
                 return False
         return False
 
+    def _node_in_scope(self, target):
+        for node in reversed(self.stack):
+            if node is target:
+                return True
+            if node.tag in SCOPE_BOUNDARY:
+                return False
+        return False
+
     def _pop_until(self, tag):
         while len(self.stack) > 1:
             node = self.stack.pop()
@@ -120,14 +166,119 @@ class TreeBuilder(HTMLParser):
         if self._in_scope("p", BUTTON_SCOPE_BOUNDARY):
             self._pop_until("p")
 
-    def _insert(self, tag, attrs):
+    def _insert(self, tag, attrs, void=False):
         node = Node(tag, attrs)
-        self.stack[-1].children.append(node)
+        _append(self.stack[-1], node)
+        if not void:
+            self.stack.append(node)
         return node
 
+    # -- active formatting elements
+    def _reconstruct(self):
+        if not self.active or _index(self.stack, self.active[-1]) >= 0:
+            return
+        i = len(self.active) - 1
+        while i > 0 and _index(self.stack, self.active[i - 1]) < 0:
+            i -= 1
+        for j in range(i, len(self.active)):
+            old = self.active[j]
+            self.active[j] = self._insert(old.tag, dict(old.attrs))
+
+    def _push_active(self, node):
+        same = [e for e in self.active if e.tag == node.tag and e.attrs == node.attrs]
+        if len(same) >= 3:
+            del self.active[_index(self.active, same[0])]
+        self.active.append(node)
+
+    def _last_active(self, tag):
+        for node in reversed(self.active):
+            if node.tag == tag:
+                return node
+        return None
+
+    def _adoption(self, tag):
+        current = self.stack[-1]
+        if current.tag == tag and _index(self.active, current) < 0:
+            self.stack.pop()
+            return
+        for _ in range(8):
+            fe = self._last_active(tag)
+            if fe is None:
+                self._other_end_tag(tag)
+                return
+            fe_pos = _index(self.stack, fe)
+            if fe_pos < 0:
+                del self.active[_index(self.active, fe)]
+                return
+            if not self._node_in_scope(fe):
+                return
+            furthest = next((n for n in self.stack[fe_pos + 1:] if n.tag in SPECIAL), None)
+            if furthest is None:
+                del self.stack[fe_pos:]
+                del self.active[_index(self.active, fe)]
+                return
+            common = self.stack[fe_pos - 1]
+            bookmark = _index(self.active, fe)
+            last = furthest
+            pos = _index(self.stack, furthest)
+            inner = 0
+            while True:
+                inner += 1
+                pos -= 1
+                node = self.stack[pos]
+                if node is fe:
+                    break
+                at = _index(self.active, node)
+                if inner > 3 and at >= 0:
+                    del self.active[at]
+                    if at < bookmark:
+                        bookmark -= 1
+                    at = -1
+                if at < 0:
+                    del self.stack[pos]
+                    continue
+                clone = Node(node.tag, dict(node.attrs))
+                self.active[at] = clone
+                self.stack[pos] = clone
+                if last is furthest:
+                    bookmark = at + 1
+                _append(clone, last)
+                last = clone
+            _append(common, last)
+            clone = Node(fe.tag, dict(fe.attrs))
+            for child in furthest.children:
+                if isinstance(child, Node):
+                    child.parent = clone
+            clone.children, furthest.children = furthest.children, []
+            _append(furthest, clone)
+            at = _index(self.active, fe)
+            del self.active[at]
+            if at < bookmark:
+                bookmark -= 1
+            self.active.insert(bookmark, clone)
+            del self.stack[_index(self.stack, fe)]
+            self.stack.insert(_index(self.stack, furthest) + 1, clone)
+
+    def _other_end_tag(self, tag):
+        for i in range(len(self.stack) - 1, 0, -1):
+            node = self.stack[i]
+            if node.tag == tag:
+                del self.stack[i:]
+                return
+            if node.tag in SPECIAL:
+                return
+
     # -- tokens
     def handle_starttag(self, tag, attrs):
         attrs = _first_attrs(attrs)
+        if tag in DOCUMENT_TAGS:
+            if tag in self.seen:
+                return
+            self.seen.add(tag)
+            if tag == "body" and any(n.tag == "head" for n in self.stack):
+                self._pop_until("head")
+            self._insert(tag, attrs)
+            return
         if tag in CLOSES_P:
             self._close_p()
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
@@ -136,11 +287,20 @@ class TreeBuilder(HTMLParser):
             self._close_list_item({"li"})
         elif tag in ("dd", "dt"):
             self._close_list_item({"dd", "dt"})
-        if tag == "a" and any(n.tag == "a" for n in self.stack[1:]):
-            self._pop_until("a")
-        node = self._insert(tag, attrs)
-        if tag not in VOID:
-            self.stack.append(node)
+        if tag == "a" and self._last_active("a") is not None:
+            stale = self._last_active("a")
+            self._adoption("a")
+            at = _index(self.active, stale)
+            if at >= 0:
+                del self.active[at]
+            at = _index(self.stack, stale)
+            if at >= 0:
+                del self.stack[at]
+        if tag not in CLOSES_P and tag not in HEAD_TAGS:
+            self._reconstruct()
+        node = self._insert(tag, attrs, void=tag in VOID)
+        if tag in FORMATTING:
+            self._push_active(node)
 
     def _close_list_item(self, tags):
         for node in reversed(self.stack):
@@ -158,28 +318,26 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "p":
             if not self._in_scope("p", BUTTON_SCOPE_BOUNDARY):
-                self._insert("p", {})
+                self._insert("p", {}, void=True)
                 return
             self._pop_until("p")
             return
-        if tag in VOID:
+        if tag == "head" and any(n.tag == "head" for n in self.stack):
+            self._pop_until("head")
+            return
+        if tag in VOID or tag in DOCUMENT_TAGS:
             return
         if tag in FORMATTING:
-            if any(n.tag == tag for n in self.stack[1:]) and self._in_scope(tag):
-                self._pop_until(tag)
+            self._adoption(tag)
             return
         if tag in SPECIAL:
             if self._in_scope(tag):
                 self._pop_until(tag)
             return
-        for node in reversed(self.stack[1:]):
-            if node.tag == tag:
-                self._pop_until(tag)
-                return
-            if node.tag in SPECIAL:
-                return
+        self._other_end_tag(tag)
 
     def handle_data(self, data):
+        self._reconstruct()
         # Adjacent character data is one text node, even if the tokenizer splits it.
         children = self.stack[-1].children
         if children and isinstance(children[-1], str):

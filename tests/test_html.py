@@ -98,3 +98,16 @@ def test_all_cards_of_stored_pages(spark, odd_dir):
     pages = listing_pages.load(spark, odd_dir).toPandas()
     expected = sum(len(cards_of_page(h)) for h in pages.html)
     assert listing_pages.run_html_cards(spark, odd_dir).count() == expected
+
+
+def test_misnested_formatting_follows_the_standard():
+    # Made-up fragments with mis-nested tags for the test.
+    [(_, _, paragraphs, _, _)] = cards_of_page("<article><p>A <b>bold</p>tail</article>")
+    assert paragraphs == ["Abold"]
+    cards = cards_of_page("<article><a href='/a/b'>one<a href='/c/d'>two</a></article>")
+    assert [(l["href"], l["text"]) for l in cards[0][1]] == [("/a/b", "one"), ("/c/d", "two")]
+    # A link closed while a paragraph inside it is open: the paragraph moves out
+    # of the link and gets its own copy of it (adoption agency).
+    cards = cards_of_page("<article><a href='/x/y'>go<p>in</a>out</p></article>")
+    assert [(l["href"], l["text"]) for l in cards[0][1]] == [("/x/y", "go"), ("/x/y", "in")]
+    assert cards[0][2] == ["inout"]
