@@ -6,8 +6,9 @@ decoded) and built into a tree following the HTML standard's "in body"
 rules: implied ``</p>`` before block elements, end tags that close everything
 opened inside them, stray end tags ignored, unclosed elements ending with their
 parent or the document, reopened formatting elements and the adoption agency
-algorithm for mis-nested ones. Every ``<article>``, nested ones included, becomes one card row with
-its raw pieces; all field extraction after that is Spark expressions.
+algorithm for mis-nested ones. Every ``<article>``, nested ones included,
+becomes one card row with its raw pieces; all field extraction after that is
+Spark expressions.
 
 The pages are processed with ``mapInPandas``: one Arrow batch of pages per call,
 and memory bounded by the largest single page.
