@@ -651,3 +651,52 @@ SELECT c.site_id, readings, cadence_seconds, coalesce(gaps, 0) AS gaps,
   coalesce(missing_readings, 0) AS missing_readings, longest_gap_seconds
 FROM c LEFT JOIN g USING (site_id) ORDER BY site_id
 """
+
+
+# ------------------------------------------------------- zone share by site
+
+
+def zone_share_by_site(df: DataFrame) -> DataFrame:
+    """Each site's consumption per zone and calendar month, and its share of that zone's
+    month total over all sites (percent, half away from zero to 2 decimals).
+
+    Sums are exact decimals. Readings are first reduced to one row per (month,
+    site) by a partial aggregation; only that small table is windowed per month.
+    """
+    from pyspark.sql.window import Window
+
+    month = F.trunc(F.to_date("datetime"), "month")
+    per_site = (
+        df.where(F.col("datetime").isNotNull())
+        .groupBy(month.alias("month"), "site_id")
+        .agg(*[F.coalesce(F.sum(z), F.lit(0)).cast("decimal(22,5)").alias(f"zone{i}_kwh") for i, z in enumerate(ZONES, 1)])
+    )
+    in_month = Window.partitionBy("month")
+    shares = [
+        round_half_up(
+            F.try_divide(F.col(f"zone{i}_kwh").cast("double"), F.sum(f"zone{i}_kwh").over(in_month).cast("double"))
+            * F.lit(100.0), 2,
+        ).alias(f"zone{i}_share")
+        for i in (1, 2, 3)
+    ]
+    return per_site.select("month", "site_id", "zone1_kwh", "zone2_kwh", "zone3_kwh", *shares).orderBy(
+        "month", "site_id"
+    )
+
+
+def run_zone_share_by_site(spark, tables_dir):
+    return zone_share_by_site(load(spark, tables_dir))
+
+
+ZONE_SHARE_BY_SITE_SQL = """
+WITH s AS (SELECT date_trunc('month', datetime)::DATE AS month, site_id,
+    CAST(coalesce(sum(power_consumption_zone1), 0) AS DECIMAL(22,5)) AS zone1_kwh,
+    CAST(coalesce(sum(power_consumption_zone2), 0) AS DECIMAL(22,5)) AS zone2_kwh,
+    CAST(coalesce(sum(power_consumption_zone3), 0) AS DECIMAL(22,5)) AS zone3_kwh
+  FROM power_readings WHERE datetime IS NOT NULL GROUP BY 1, 2)
+SELECT month, site_id, zone1_kwh, zone2_kwh, zone3_kwh,
+  CAST(round(CAST(CAST(zone1_kwh AS DOUBLE) / nullif(CAST(sum(zone1_kwh) OVER (PARTITION BY month) AS DOUBLE), 0) * 100.0 AS DECIMAL(38,10)), 2) AS DOUBLE) AS zone1_share,
+  CAST(round(CAST(CAST(zone2_kwh AS DOUBLE) / nullif(CAST(sum(zone2_kwh) OVER (PARTITION BY month) AS DOUBLE), 0) * 100.0 AS DECIMAL(38,10)), 2) AS DOUBLE) AS zone2_share,
+  CAST(round(CAST(CAST(zone3_kwh AS DOUBLE) / nullif(CAST(sum(zone3_kwh) OVER (PARTITION BY month) AS DOUBLE), 0) * 100.0 AS DECIMAL(38,10)), 2) AS DOUBLE) AS zone3_share
+FROM s ORDER BY month, site_id
+"""

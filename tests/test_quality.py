@@ -10,6 +10,7 @@ CASES = [
     (bank.geography_variants, bank.GEOGRAPHY_VARIANTS_SQL, "bank_customers", bank.load),
     (repos.owner_mismatch, repos.OWNER_MISMATCH_SQL, "repo_listings", repos.load),
     (power.site_reading_gaps, power.SITE_READING_GAPS_SQL, "power_readings", power.load),
+    (power.zone_share_by_site, power.ZONE_SHARE_BY_SITE_SQL, "power_readings", power.load),
 ]
 
 
