@@ -144,4 +144,5 @@ def read_report(spark, root: str, source: str, day=None) -> DataFrame:
         F.col("process_date").cast("date").alias("process_date"),
         F.explode(F.from_json("value", "map<string,string>")).alias("analysis", "value"),
     )
-    return entries
+    # A JSON null value stays the JSON text "null".
+    return entries.select("process_date", "analysis", F.coalesce("value", F.lit("null")).alias("value"))
