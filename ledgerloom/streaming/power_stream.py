@@ -106,7 +106,7 @@ def hour_start(ts):
     )
 
 
-def _earlier_max(rows: DataFrame, prev_max) -> DataFrame:
+def _earlier_max(rows: DataFrame, prev_max, prev_last=None, prev_before_last=None) -> DataFrame:
     """Per arrival instant, the latest reading time among rows that arrived strictly earlier.
 
     A two-level scan: arrivals are grouped into clock-hour buckets, each bucket
@@ -123,8 +123,15 @@ def _earlier_max(rows: DataFrame, prev_max) -> DataFrame:
     buckets = per_arrival.groupBy("bucket").agg(F.max("m").alias("bm")).withColumn(
         "before", F.max("bm").over(Window.orderBy("bucket").rowsBetween(upto, -1))
     )
+    if prev_last is None:
+        earlier_batches = prev_max
+    else:
+        # Rows of earlier batches that arrived at the very same instant as this
+        # row are not "strictly earlier": for that instant use the maximum from
+        # before the previous last arrival.
+        earlier_batches = F.when(F.col("received_at") > prev_last, prev_max).otherwise(prev_before_last)
     return within.join(buckets, "bucket").select(
-        "received_at", F.greatest("in_bucket", "before", prev_max).alias("seen_max")
+        "received_at", F.greatest("in_bucket", "before", earlier_batches).alias("seen_max")
     )
 
 
@@ -144,13 +151,17 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
         prev_meta = spark.read.parquet(f"{state_dir}/batch={prev}/meta")
         prev_max = prev_meta.select("max_datetime").scalar()
         prev_dropped = prev_meta.select("dropped").scalar()
+        prev_last = prev_meta.select("last_arrival").scalar()
+        prev_before_last = prev_meta.select("max_before_last").scalar()
     else:
         prev_totals = None
         prev_max = F.lit(None).cast("timestamp_ntz")
         prev_dropped = F.lit(0).cast("long")
+        prev_last = F.lit(None).cast("timestamp_ntz")
+        prev_before_last = F.lit(None).cast("timestamp_ntz")
 
     rows = batch.where(F.col("datetime").isNotNull())
-    thresholds = _earlier_max(rows, prev_max)
+    thresholds = _earlier_max(rows, prev_max, prev_last, prev_before_last)
     flagged = rows.join(thresholds, "received_at").withColumn(
         "too_late",
         F.coalesce(F.col("datetime") < F.col("seen_max") - F.lit(lateness), F.lit(False)),
@@ -170,9 +181,16 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
         else:
             merged = batch_totals
         out = f"{state_dir}/batch={batch_id}"
+        last = flagged.select(F.greatest(F.max("received_at"), prev_last)).scalar()
+        earlier_state = F.when(last > prev_last, prev_max).otherwise(prev_before_last)
         meta = flagged.agg(
             F.greatest(F.max("datetime"), prev_max).alias("max_datetime"),
             (F.count_if(F.col("too_late")) + prev_dropped).cast("long").alias("dropped"),
+            last.alias("last_arrival"),
+            F.greatest(
+                F.max(F.when(F.col("received_at") < last, F.col("datetime"))),
+                earlier_state,
+            ).alias("max_before_last"),
         )
         meta.write.mode("overwrite").parquet(f"{out}/meta")
         new_max = spark.read.parquet(f"{out}/meta").select("max_datetime").scalar()

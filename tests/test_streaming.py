@@ -125,3 +125,39 @@ def test_archive_landing_exactly_once_across_restart(spark, scratch_dir):
     assert sorted(keys) == [(a, n) for a in (1, 2, 4) for n in range(1, 5)]
     missing = spark.read.parquet(args["missing_dir"]).collect()
     assert [m.archive_id for m in missing] == [3]
+
+
+def test_arrival_ties_across_batches_are_not_strictly_earlier(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerloom.schemas import POWER_SCHEMA
+
+    def reading(when, received):
+        z = Decimal("1.00000")
+        return (7, when, None, None, None, None, None, z, z, z, received)
+
+    t = dt.datetime
+    # Made-up readings for the test. The 11:00 arrival is split over two files: the
+    # second file's 12:00 reading must only be compared with the 10:00 arrival.
+    first = [reading(t(2024, 1, 1, 9, 50), t(2024, 1, 1, 10)), reading(t(2024, 1, 1, 20), t(2024, 1, 1, 11))]
+    second = [reading(t(2024, 1, 1, 12), t(2024, 1, 1, 11)), reading(t(2024, 1, 1, 13), t(2024, 1, 1, 12))]
+    staged = os.path.join(scratch_dir, "staged")
+    os.makedirs(staged)
+    paths = []
+    for i, rows in enumerate((first, second)):
+        out = os.path.join(staged, f"d{i}")
+        spark.createDataFrame(rows, POWER_SCHEMA).coalesce(1).write.parquet(out)
+        produced = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        path = os.path.join(staged, f"part-{i}.parquet")
+        shutil.move(os.path.join(out, produced), path)
+        paths.append(path)
+    watch, ckpt, state = (os.path.join(scratch_dir, x) for x in ("watch", "ckpt", "state"))
+    _arrive(paths, watch)
+    stream = power_stream.readings_stream(spark, watch, files_per_batch=1)
+    power_stream.start_hourly_totals(stream, state, ckpt).awaitTermination()
+    totals, meta = power_stream.read_hourly_totals(spark, state)
+    hours = sorted((r.hour_start.hour, r.readings) for r in totals.collect())
+    # 13:00 arrived at 12:00, after the 20:00 reading, so it is too late; 12:00 is kept.
+    assert hours == [(9, 1), (12, 1), (20, 1)]
+    assert meta.first().dropped == 1
