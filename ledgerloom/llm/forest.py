@@ -51,11 +51,15 @@ def neighbours(labels: DataFrame, depth: int) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.RecordBatch | None = None
         for batch in batches:
+            if not len(batch):
+                continue
             seen = len(held) if held is not None else 0
             rows = pa.Table.from_batches([held, batch] if seen else [batch]).combine_chunks().to_batches()[0]
-            prefix = binary_rows(rows.column("label"), "u1", -1 if len(rows) == 0 else len(rows.column("label")[0].as_py()))
-            prefix = prefix[:, : depth * LABEL_VALUE.itemsize]
             tree, ids = np.asarray(rows.column("tree")), np.asarray(rows.column("id"))
+            new = np.append(True, (ids[1:] != ids[:-1]) | (tree[1:] != tree[:-1]))
+            rows, tree, ids = rows.filter(pa.array(new)), tree[new], ids[new]
+            prefix = binary_rows(rows.column("label"), "u1", len(rows.column("label")[0].as_py()))
+            prefix = prefix[:, : depth * LABEL_VALUE.itemsize]
             found = []
             for step in range(1, min(FOLLOWING, len(ids) - 1) + 1):
                 first = max(0, seen - step)

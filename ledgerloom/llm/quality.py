@@ -12,11 +12,10 @@ or source can become a hot group.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.columns import once
 from ledgerloom.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -53,23 +52,18 @@ def line_passes(line: Column) -> Column:
     return ~(crowded | line.rlike(MENU_ITEMS) | (short & (line.rlike(MENU_CAPTION) | line.rlike(NOTICE))))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, also where ``use`` loops over its items."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _windows(words: Column, bits: Column) -> Column:
     """The three-word windows in order of their hashes: hash bits above ``bits`` bits of position."""
     hashed = lambda w, i: F.call_function("shiftleft", F.xxhash64(w[i], w[i + 1], w[i + 2]), bits)
     starts = lambda w: F.sequence(F.lit(0), F.size(w) - 3)
-    found = _once(words, lambda w: F.transform(starts(w), lambda i: hashed(w, i).bitwiseOR(i.cast("long"))))
+    found = once(words, lambda w: F.transform(starts(w), lambda i: hashed(w, i).bitwiseOR(i.cast("long"))))
     return F.when(F.size(words) >= 3, F.sort_array(found)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _repeat_words(runs: Column, bits: Column) -> Column:
     """Words in three-word windows that occur twice or more; equal windows are neighbours in ``runs``."""
     same = lambda x, other: F.call_function("shiftrightunsigned", x.bitwiseXOR(other), bits) == 0
-    repeated = _once(
+    repeated = once(
         runs, lambda r: F.filter(r, lambda x, k: same(x, F.get(r, k - 1)) | same(x, F.get(r, k + 1)))
     )
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
