@@ -153,14 +153,17 @@ def find_passages(column: pa.Array, index: ItemIndex) -> list[tuple[int, int, in
     later = np.minimum(np.arange(hits.shape[1]) + need - 1, hits.shape[1] - 1)
     enough = (np.arange(hits.shape[1]) + need <= hits.shape[1]) & (hits[:3] == hits[:3, later]).all(axis=0)
     enough &= hits[3, later] - hits[3] <= PASSAGE_CHARS + EDITS - GRAM
+    bands, counts = np.unique(hits[:3, enough], axis=1, return_counts=True)
     found: dict[tuple[int, int], tuple[int, int]] = {}
-    for row, item, band in np.unique(hits[:3, enough], axis=1).T.tolist():
+    for row, item, band in bands[:, np.argsort(-counts, kind="stable")].T.tolist():
+        if (row, item) in found:
+            continue
         text = codes[offsets[row] : offsets[row + 1]]
         own = index.codes[index.starts[item] : index.starts[item] + index.lengths[item]]
         score, end = align(text, own, band * step, 2 * step)
         if score >= scores[item]:
-            found[row, item] = max(found.get((row, item), (0, 0)), (score, end))
-    return [(row, item, *best) for (row, item), best in sorted(found.items())]
+            found[row, item] = (score, end)
+    return [(row, item, *passage) for (row, item), passage in sorted(found.items())]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
@@ -178,7 +181,7 @@ PASSAGES = "doc_id long, item_id long, score int, text_end long"
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, the best alignment's score and its end in the text, in characters.
+    """``doc_id``, ``item_id``, an alignment's score and its end in the text, in characters.
 
     A document matches an item when it holds 80 characters of it, or the whole of a shorter item,
     with at most one edit in 16 characters. Case A-Z and kinds of white space don't count. Items
