@@ -31,11 +31,29 @@ class TextEncoder:
         self._end = np.array([end_id], dtype="<u4").tobytes()
         self._known: dict[str, bytes] = {}
         self._by_word = self._encode(["a b"]) == [b"".join(self._encode(["a", "b"]))]
+        # A word of plain letters may need only the tokenizer's model, which is several times faster.
+        self._marks = dict(zip(["", ".", ","], self._encode(["", ".", ","]), strict=True))
+        samples = ["Harbour", "the", "Winterly,", "x."]
+        self._plain = self._by_word and [self._letters(x) for x in samples] == self._encode(samples)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of a word of A-Z and a-z, also with a full stop or comma; None for any other."""
+        mark = word[-1:] if word[-1:] in (".", ",") else ""
+        body = word[: len(word) - len(mark)]
+        if not (body.isascii() and body.isalpha()):
+            return None
+        ids = [x.id for x in self._tokenizer.model.tokenize(body.lower())]
+        return np.array(ids, dtype="<u4").tobytes() + self._marks[mark]
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        plain = {w: ids for w in words if (ids := self._letters(w)) is not None} if self._plain else {}
+        others = [w for w in words if w not in plain]
+        return plain | dict(zip(others, self._encode(others), strict=True))
+
     def __call__(self, text: str | None) -> bytes:
         if not self._by_word:
             return self._encode([text or ""])[0] + self._end
@@ -43,10 +61,10 @@ class TextEncoder:
         known = self._known
         new = list(set(words).difference(known))
         if len(known) + len(new) > CACHED_WORDS:
-            fresh = dict(zip(new, self._encode(new), strict=True))
+            fresh = self._learn(new)
             return b"".join([known.get(w) or fresh.get(w, b"") for w in words]) + self._end
         if new:
-            known.update(zip(new, self._encode(new), strict=True))
+            known.update(self._learn(new))
         return b"".join(map(known.__getitem__, words)) + self._end
 
 

@@ -1,4 +1,3 @@
-import os
 import zlib
 from collections import defaultdict
 
@@ -27,7 +26,7 @@ def test_balance_evens_out_attention_cost():
 
 def test_encoder_equals_encoding_whole_texts():
     whole = Tokenizer.from_file(default_tokenizer())
-    odd = ["", "It's a  test,\nwith\ttabs and é ÀÉ 12345", " \x1c lead", "x" * 5000, "a <|endoftext|> b"]
+    odd = ["Harbours, HARBOURS. harbours., a. ,. don't. Straße, naïve.", "", "It's a  test,\nwith\ttabs and é ÀÉ 12345", " \x1c lead", "x" * 5000, "a <|endoftext|> b"]
     encode = TextEncoder(default_tokenizer())
     for text in odd:
         assert np.frombuffer(encode(text), "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
