@@ -36,40 +36,49 @@ def fixed_binary(values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
-def binary_rows(column: pa.Array, dtype: np.dtype | str, width: int) -> np.ndarray:
-    """The inverse of ``fixed_binary`` for rows of ``width`` values."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(-1, width)
+def binary_rows(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
+    """The inverse of ``fixed_binary``, for a column that isn't empty."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(dtype).reshape(len(column), -1)
+
+
+def tree_labels(ids: pa.Array, minima: np.ndarray, trees: int) -> Iterator[pa.RecordBatch]:
+    """``label`` and ``id`` of every item in each tree; a label starts with the tree's number."""
+    width = minima.shape[1] // trees
+    for tree in range(trees):
+        label = np.full((len(ids), width + 1), tree, LABEL_VALUE)
+        label[:, 1:] = minima[:, tree * width : (tree + 1) * width]
+        yield pa.RecordBatch.from_arrays([fixed_binary(label), ids], names=["label", "id"])
 
 
 def neighbours(labels: DataFrame, depth: int) -> DataFrame:
     """Distinct pairs ``a < b`` of ids that follow each other closely in some tree.
 
-    Takes ``tree``, ``label`` (binary, two bytes a value) and ``id``; pairs share at least the
-    first ``depth`` values. An id may repeat within a tree.
+    Takes the rows of ``tree_labels``; pairs share at least the first ``depth`` minima. An id may
+    repeat within a tree.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.RecordBatch | None = None
+        width = (depth + 1) * LABEL_VALUE.itemsize
+        prefix, ids = np.zeros((0, width), np.uint8), np.zeros(0, np.int64)
         for batch in batches:
             if not len(batch):
                 continue
-            seen = len(held) if held is not None else 0
-            rows = pa.Table.from_batches([held, batch] if seen else [batch]).combine_chunks().to_batches()[0]
-            tree, ids = np.asarray(rows.column("tree")), np.asarray(rows.column("id"))
-            new = np.append(True, (ids[1:] != ids[:-1]) | (tree[1:] != tree[:-1]))
-            rows, tree, ids = rows.filter(pa.array(new)), tree[new], ids[new]
-            prefix = binary_rows(rows.column("label"), "u1", len(rows.column("label")[0].as_py()))
-            prefix = prefix[:, : depth * LABEL_VALUE.itemsize]
+            seen = len(ids)
+            prefix = np.concatenate([prefix, binary_rows(batch.column("label"), np.uint8)[:, :width]])
+            ids = np.concatenate([ids, np.asarray(batch.column("id"))])
+            new = np.append(True, (ids[1:] != ids[:-1]) | (prefix[1:] != prefix[:-1]).any(axis=1))
+            prefix, ids = prefix[new], ids[new]
             found = []
             for step in range(1, min(FOLLOWING, len(ids) - 1) + 1):
                 first = max(0, seen - step)
                 a, b = slice(first, len(ids) - step), slice(first + step, len(ids))
-                same = (tree[a] == tree[b]) & (ids[a] != ids[b]) & (prefix[a] == prefix[b]).all(axis=1)
+                same = (ids[a] != ids[b]) & (prefix[a] == prefix[b]).all(axis=1)
                 found.append(np.sort(np.stack([ids[a][same], ids[b][same]]), axis=0))
             if found and sum(x.shape[1] for x in found):
                 pairs = np.unique(np.concatenate(found, axis=1), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            held = rows.slice(max(0, len(rows) - FOLLOWING))
+            prefix, ids = prefix[-FOLLOWING:], ids[-FOLLOWING:]
 
-    ordered = labels.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
+    ordered = labels.repartitionByRange("label", "id").sortWithinPartitions("label", "id")
     return ordered.mapInArrow(match, "a long, b long").distinct()

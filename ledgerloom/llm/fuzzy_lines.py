@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import once
 from ledgerloom.llm.components import connected
-from ledgerloom.llm.forest import LABEL_VALUE, fixed_binary, neighbours
+from ledgerloom.llm.forest import neighbours, tree_labels
 from ledgerloom.llm.minhash import signatures
 from ledgerloom.llm.tables import saved
 from ledgerloom.llm.text_arrays import character_shingles, line_spans, span_hasher, text_slices, utf8
@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 BANDS = 8
 BAND_VALUES = 3
 MIN_LINE_BYTES = 20
-RECENT_LINES = 1_000_000
+RECENT_LINES = 300_000
 
 
 def _lines(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -55,20 +55,19 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Band labels of the lines that the task hasn't just passed on."""
-    recent = np.zeros(0, dtype=np.int64)
+    recent: set[int] = set()
     for batch in batches:
         for part in text_slices(batch):
             data, _, _, starts, stops, ids = _lines(part)
             ids, first = np.unique(ids, return_index=True)
-            new = ~np.isin(ids, recent)
+            new = np.array([x not in recent for x in ids.tolist()], dtype=bool)
             ids, first = ids[new], first[new]
-            recent = np.concatenate([recent, ids])[-RECENT_LINES:]
+            if len(recent) > RECENT_LINES:
+                recent.clear()
+            recent.update(ids.tolist())
             shingles, offsets = character_shingles(data, starts[first], stops[first], SHINGLE_CHARS)
-            minima = (signatures(shingles, offsets, BANDS * BAND_VALUES) >> np.uint32(16)).astype(LABEL_VALUE)
-            for band in range(BANDS):
-                label = np.ascontiguousarray(minima[:, band * BAND_VALUES : (band + 1) * BAND_VALUES])
-                columns = [pa.array(np.full(len(ids), band, np.int32)), fixed_binary(label), pa.array(ids)]
-                yield pa.RecordBatch.from_arrays(columns, names=["tree", "label", "id"])
+            minima = signatures(shingles, offsets, BANDS * BAND_VALUES) >> np.uint32(16)
+            yield from tree_labels(pa.array(ids), minima, BANDS)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +93,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     known = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     places = saved(known.mapInArrow(_places, "doc_id long, line int, id long"), "line-places")
-    bands = known.select("text").mapInArrow(_bands, "tree int, label binary, id long")
+    bands = known.select("text").mapInArrow(_bands, "label binary, id long")
     pairs = saved(neighbours(bands, BAND_VALUES), "line-pairs")
 
     # One place of each line in a pair is enough to fetch its text.

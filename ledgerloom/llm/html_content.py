@@ -26,7 +26,7 @@ from ledgerloom.sources.tables import read_table
 
 TRAINING_PAGES = 1200
 PAGES_AT_ONCE = 64
-DROP_COST = 2.0  # log odds that speak against dropping a block from within a kept one
+DROP_COST = 0.5  # log odds that speak against dropping a block from within a kept one
 
 SKIPPED = {
     "head", "script", "style", "noscript", "template", "textarea", "select", "button", "iframe", "svg",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected, roots
-from ledgerloom.llm.forest import LABEL_VALUE, binary_rows, fixed_binary, match_depth, neighbours
+from ledgerloom.llm.forest import LABEL_VALUE, binary_rows, fixed_binary, match_depth, neighbours, tree_labels
 from ledgerloom.llm.minhash import jaccard, signatures
 from ledgerloom.llm.tables import saved
 from ledgerloom.llm.text_arrays import mix, shingle_hashes, text_slices, utf8, word_hashes
@@ -57,17 +57,13 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            signature = binary_rows(batch.column("signature"), LABEL_VALUE, TREES * LABEL_DEPTH)
-            for tree in range(TREES):
-                label = np.ascontiguousarray(signature[:, tree * LABEL_DEPTH : (tree + 1) * LABEL_DEPTH])
-                columns = [pa.array(np.full(len(batch), tree, np.int32)), fixed_binary(label), batch.column("id")]
-                yield pa.RecordBatch.from_arrays(columns, names=["tree", "label", "id"])
+            yield from tree_labels(batch.column("id"), binary_rows(batch.column("signature"), LABEL_VALUE), TREES)
 
 
 def _look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            a, b = (binary_rows(batch.column(k), LABEL_VALUE, TREES * LABEL_DEPTH) for k in ("sig_a", "sig_b"))
+            a, b = (binary_rows(batch.column(k), LABEL_VALUE) for k in ("sig_a", "sig_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= CANDIDATE_SIMILARITY))
 
 
@@ -133,7 +129,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    labels = classes.mapInArrow(_labels, "tree int, label binary, id long")
+    labels = classes.mapInArrow(_labels, "label binary, id long")
     pairs = neighbours(labels, match_depth(TREES, LABEL_DEPTH, SIMILARITY, TARGET_RECALL))
     side = lambda k: classes.select(F.col("id").alias(k), F.col("signature").alias(f"sig_{k}"))
     alike = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_look_alike, "a long, b long")

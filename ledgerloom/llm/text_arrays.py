@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes plus the offset of each text. Words, their 64-bit
 hashes and their shingles are found for the whole run by array operations, so Python's cost
-is per batch, not per word. Texts are taken in slices of a few megabytes, which bounds memory;
+is per batch, not per word. Texts are taken in slices of half a megabyte, which bounds memory;
 a text longer than that makes up a slice of its own.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
