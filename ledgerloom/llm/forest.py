@@ -42,43 +42,48 @@ def binary_rows(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(dtype).reshape(len(column), -1)
 
 
-def tree_labels(ids: pa.Array, minima: np.ndarray, trees: int) -> Iterator[pa.RecordBatch]:
-    """``label`` and ``id`` of every item in each tree; a label starts with the tree's number."""
+def tree_labels(ids: pa.Array, minima: np.ndarray, trees: int, length: int) -> Iterator[pa.RecordBatch]:
+    """``label`` and ``id`` of every item in each tree: the tree's number and ``length`` minima.
+
+    Trees start at even distances in the signature; longer labels run on into the next tree's.
+    """
     width = minima.shape[1] // trees
     for tree in range(trees):
-        label = np.full((len(ids), width + 1), tree, LABEL_VALUE)
-        label[:, 1:] = minima[:, tree * width : (tree + 1) * width]
+        label = np.full((len(ids), length + 1), tree, LABEL_VALUE)
+        label[:, 1:] = minima[:, (tree * width + np.arange(length)) % minima.shape[1]]
         yield pa.RecordBatch.from_arrays([fixed_binary(label), ids], names=["label", "id"])
 
 
 def neighbours(labels: DataFrame, depth: int) -> DataFrame:
     """Distinct pairs ``a < b`` of ids that follow each other closely in some tree.
 
-    Takes the rows of ``tree_labels``; pairs share at least the first ``depth`` minima. An id may
-    repeat within a tree.
+    Takes the rows of ``tree_labels``, whose labels are longer than ``depth``. Pairs share at least
+    the first ``depth`` minima and one of the rest, which items that are little alike rarely do.
+    An id may repeat within a tree.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = (depth + 1) * LABEL_VALUE.itemsize
-        prefix, ids = np.zeros((0, width), np.uint8), np.zeros(0, np.int64)
+        labels, ids = None, np.zeros(0, np.int64)
         for batch in batches:
             if not len(batch):
                 continue
             seen = len(ids)
-            prefix = np.concatenate([prefix, binary_rows(batch.column("label"), np.uint8)[:, :width]])
+            now = binary_rows(batch.column("label"), LABEL_VALUE)
+            labels = now if labels is None else np.concatenate([labels, now])
             ids = np.concatenate([ids, np.asarray(batch.column("id"))])
-            new = np.append(True, (ids[1:] != ids[:-1]) | (prefix[1:] != prefix[:-1]).any(axis=1))
-            prefix, ids = prefix[new], ids[new]
+            new = np.append(True, (ids[1:] != ids[:-1]) | (labels[1:] != labels[:-1]).any(axis=1))
+            labels, ids = labels[new], ids[new]
             found = []
             for step in range(1, min(FOLLOWING, len(ids) - 1) + 1):
                 first = max(0, seen - step)
                 a, b = slice(first, len(ids) - step), slice(first + step, len(ids))
-                same = (ids[a] != ids[b]) & (prefix[a] == prefix[b]).all(axis=1)
+                equal = labels[a] == labels[b]
+                same = (ids[a] != ids[b]) & equal[:, : depth + 1].all(axis=1) & equal[:, depth + 1 :].any(axis=1)
                 found.append(np.sort(np.stack([ids[a][same], ids[b][same]]), axis=0))
             if found and sum(x.shape[1] for x in found):
                 pairs = np.unique(np.concatenate(found, axis=1), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            prefix, ids = prefix[-FOLLOWING:], ids[-FOLLOWING:]
+            labels, ids = labels[-FOLLOWING:], ids[-FOLLOWING:]
 
     ordered = labels.repartitionByRange("label", "id").sortWithinPartitions("label", "id")
     return ordered.mapInArrow(match, "a long, b long").distinct()

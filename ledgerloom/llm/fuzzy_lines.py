@@ -30,6 +30,7 @@ SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 BANDS = 8
 BAND_VALUES = 3
+LABEL_VALUES = 6  # a band's own minima and those of the next, which bring like lines together
 MIN_LINE_BYTES = 20
 RECENT_LINES = 300_000
 
@@ -67,7 +68,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             recent.update(ids.tolist())
             shingles, offsets = character_shingles(data, starts[first], stops[first], SHINGLE_CHARS)
             minima = signatures(shingles, offsets, BANDS * BAND_VALUES) >> np.uint32(16)
-            yield from tree_labels(pa.array(ids), minima, BANDS)
+            yield from tree_labels(pa.array(ids), minima, BANDS, LABEL_VALUES)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            yield from tree_labels(batch.column("id"), binary_rows(batch.column("signature"), LABEL_VALUE), TREES)
+            minima = binary_rows(batch.column("signature"), LABEL_VALUE)
+            yield from tree_labels(batch.column("id"), minima, TREES, LABEL_DEPTH)
 
 
 def _look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
