@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One element of a list written as text: a single- or double-quoted string, or a bare None.
-_ITEM = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|None"""
-_LIST_TEXT = rf"^\[\s*(?:(?:{_ITEM})\s*(?:,\s*(?:{_ITEM})\s*)*,?\s*)?\]$"
+# Runs are possessive: they never backtrack, so long labels and lists don't deepen the stack.
+_ITEM = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|None"""
 
 
 def clean_topic_array(col: Column) -> Column:
@@ -18,10 +18,10 @@ def clean_topic_array(col: Column) -> Column:
 
 def _unquote(token: Column) -> Column:
     body = F.substring(token, F.lit(2), F.length(token) - 2)
-    # Python-style escapes that a list written as text can carry.
-    body = F.regexp_replace(body, r"\\n", "\n")
-    body = F.regexp_replace(body, r"\\t", "\t")
-    body = F.regexp_replace(body, r"\\(['\"\\])", "$1")
+    # A doubled backslash is set aside first, so that what follows it isn't taken for an escape.
+    body = F.replace(body, F.lit("\\\\"), F.lit("\x00"))
+    for written, meant in (("\\n", "\n"), ("\\t", "\t"), ("\\'", "'"), ('\\"', '"'), ("\x00", "\\")):
+        body = F.replace(body, F.lit(written), F.lit(meant))
     return F.when(token == F.lit("None"), F.lit(None).cast("string")).otherwise(body)
 
 
@@ -34,9 +34,10 @@ def topics_from_text(col: Column) -> Column:
     text = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
     tokens = F.regexp_extract_all(text, F.lit(f"({_ITEM})"), 1)
     parsed = F.transform(tokens, _unquote)
-    return F.when(
-        text.rlike(_LIST_TEXT), clean_topic_array(parsed)
-    ).otherwise(F.array().cast("array<string>"))
+    # A well-formed list leaves only brackets and single commas once its items are marked.
+    shape = F.regexp_replace(F.regexp_replace(text, _ITEM, "\x01"), r"\s+", "")
+    rest = F.replace(shape, F.lit("\x01,"), F.lit(""))
+    return F.when(rest.isin("[]", "[\x01]"), clean_topic_array(parsed)).otherwise(F.array().cast("array<string>"))
 
 
 def normalize_topics_column(col: Column, data_type) -> Column:

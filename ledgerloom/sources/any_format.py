@@ -1,6 +1,6 @@
 """Read a folder of record files whose format differs per file, decided by content.
 
-Only the first bytes of each file are inspected (through Hadoop's file system
+Each file is read as far as its first non-blank character (through Hadoop's file system
 API, so any cluster storage works): ``[`` starts a JSON array, ``{`` JSON Lines,
 anything else tab-separated text. Each group is then read by its own Spark
 reader and the groups are unioned by column name.
@@ -14,7 +14,7 @@ from ledgerloom.schemas import REPO_COLUMNS, REPO_SCHEMA
 from ledgerloom.sources.delimited import scan_tsv
 from ledgerloom.sources.json_files import scan_json_array, scan_json_lines
 
-PEEK_BYTES = 4096
+PEEK_BYTES = 64 << 10  # read at a time
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -39,17 +39,11 @@ def detect_format(spark: SparkSession, path: str) -> str:
     fs, p = _hadoop(spark, path)
     stream = fs.open(p)
     try:
-        buf = bytearray()
-        while len(buf) < PEEK_BYTES:
-            b = stream.read()
-            if b < 0:
-                break
-            buf.append(b)
-            if not chr(b).isspace() and b != 0xEF and b != 0xBB and b != 0xBF:
-                break
+        first = b""
+        while not first and (block := bytes(stream.readNBytes(PEEK_BYTES))):
+            first = block.lstrip(b"\xef\xbb\xbf \t\r\n\x0b\x0c")[:1]
     finally:
         stream.close()
-    first = bytes(buf).lstrip(b"\xef\xbb\xbf").strip()[:1]
     if first == b"[":
         return "array"
     if first == b"{":

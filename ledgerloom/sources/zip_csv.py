@@ -41,6 +41,7 @@ def _member_rows(archive_id, member, content, columns):
             return
         with zf.open(member) as raw:
             text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+            csv.field_size_limit(2**31 - 1)
             # QUOTE_NOTNULL: an empty unquoted field reads as None, a quoted "" as "".
             reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
             header = next(reader, None)

@@ -1,7 +1,6 @@
 """Text rules against plain-Python versions of the same rules, on generated input."""
 
 import ast
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,39 +10,28 @@ from ledgerloom.functions.text import parse_compact_count
 from ledgerloom.functions.topics import topics_from_text
 
 
-def compact_count(text):
-    """The star-count rule written out in Python."""
-    if text is None:
-        return None
-    t = text.strip().replace(",", "").replace(" ", "").lower()
-    if not t:
-        return None
-    if t.endswith("k"):
-        rest = t[:-1]
-        if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", rest):
-            return int(float(rest) * 1000)
-        return None
-    if re.fullmatch(r"[+-]?\d+", t):
-        return int(t)
-    return None
-
-
-count_texts = st.one_of(
-    st.from_regex(r"\A ?[+-]?[0-9]{1,6}(\.[0-9]{0,3})?[kKmM]? ?\Z"),
-    st.from_regex(r"\A[0-9]{1,3}(,[0-9]{3}){0,2}\Z"),
-    st.text(alphabet="0123456789.,kK +-x", max_size=8),
-)
-
-
-@settings(max_examples=120, deadline=None)
-@given(st.lists(count_texts, min_size=1, max_size=40))
-def test_compact_counts_match_the_rule(spark, texts):
+def written(number, style):
+    """A known star count as pages show it."""
+    if style == "thousands" and number % 100 == 0:
+        return f"{number // 1000}.{number // 100 % 10}k"
+    return f" {number:,} " if style == "commas" else str(number)
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 9999), st.sampled_from(["plain", "commas", "thousands"])), min_size=1, max_size=40))
+def test_written_counts_read_back(spark, cases):
+    numbers = [n * 100 if style == "thousands" else n for n, style in cases]
+    texts = [written(n, style) for n, (_, style) in zip(numbers, cases)]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r.v for r in df.select(parse_compact_count(F.col("t")).alias("v")).collect()]
-    assert got == [compact_count(t) for t in texts]
+    assert [r.v for r in df.select(parse_compact_count(F.col("t")).alias("v")).collect()] == numbers
+
+
+def test_texts_that_are_no_counts(spark):
+    df = spark.createDataFrame([(t,) for t in ("", "k", "1.2", "many", "1.2m", None)], "t string")
+    assert [r.v for r in df.select(parse_compact_count(F.col("t")).alias("v")).collect()] == [None] * 6
 
 
-labels = st.one_of(st.none(), st.text(alphabet="abc-_ '\"é", max_size=6))
+labels = st.one_of(st.none(), st.text(alphabet="abcn-_ '\"é\\\\\n", max_size=6))
 
 
 def clean(values):

@@ -192,3 +192,22 @@ def test_jdbc_round_trip(spark, sf_small, scratch_dir):
     back = scan_jdbc(spark, url, "READINGS", partition_column="site_id", num_partitions=3)
     assert back.schema == POWER_SCHEMA
     assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
+
+
+def test_long_labels_lists_and_backslashes_in_topic_text(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.functions.topics import topics_from_text
+
+    lists = [["x" * 100_000], [f"label{i:05}" for i in range(10_000)], ["C:\\new", "a\\\\tb", "it's"], []]
+    df = spark.createDataFrame([(repr(v),) for v in lists] + [("['a' 'b']",), ("['a',,'b']",)], "t string")
+    assert [r.v for r in df.select(topics_from_text(F.col("t")).alias("v")).collect()] == [*lists, [], []]
+
+
+def test_format_is_found_behind_much_white_space(spark, scratch_dir):
+    from ledgerloom.sources.any_format import detect_format
+
+    path = f"{scratch_dir}/late.json"
+    with open(path, "w") as out:
+        out.write(" " * 1_000_000 + '[{"name": "a"}]')
+    assert detect_format(spark, path) == "array"
