@@ -681,3 +681,43 @@ SELECT CustomerId, CAST(version AS BIGINT) AS version, {", ".join(f"any_value({c
   max(snapshot_date) = (SELECT max(snapshot_date) FROM bank_customers) AS is_current
 FROM v GROUP BY CustomerId, version ORDER BY CustomerId, version
 """
+
+
+# ------------------------------------------------------------ balance bands
+
+LOW_BALANCE_BELOW, HIGH_BALANCE_FROM = 100_000, 150_000
+
+
+def balance_bands(df: DataFrame, low_below: float = LOW_BALANCE_BELOW, high_from: float = HIGH_BALANCE_FROM) -> DataFrame:
+    """Customers, churned customers and churn rate per balance band of every snapshot day.
+
+    Rows without a balance belong to no band.
+    """
+    balance = F.col("Balance")
+    order = F.when(balance == 0, 0).when(balance < low_below, 1).when(balance < high_from, 2).otherwise(3)
+    churned, total = F.count_if(F.col("Exited") == 1), F.count(F.lit(1))
+    return (
+        df.where(balance.isNotNull() & ~F.isnan(balance))
+        .groupBy("snapshot_date", order.alias("band_order"))
+        .agg(total.alias("customers"), churned.alias("churned"), share_rounded(churned, total).alias("churn_rate"))
+        .orderBy("snapshot_date", "band_order")
+        .select(
+            "snapshot_date",
+            F.element_at(F.array(*map(F.lit, ("zero", "low", "middle", "high"))), F.col("band_order") + 1).alias("band"),
+            "customers", "churned", "churn_rate",
+        )
+    )
+
+
+def run_balance_bands(spark, tables_dir):
+    return balance_bands(load(spark, tables_dir))
+
+
+BALANCE_BANDS_SQL = f"""
+SELECT snapshot_date, ['zero', 'low', 'middle', 'high'][b] AS band, count(*) AS customers,
+  count(*) FILTER (WHERE Exited = 1) AS churned,
+  round(CAST(count(*) FILTER (WHERE Exited = 1) * 100 AS DOUBLE) / count(*) + 1e-9, 2) AS churn_rate
+FROM (SELECT *, CASE WHEN Balance = 0 THEN 1 WHEN Balance < {LOW_BALANCE_BELOW} THEN 2
+  WHEN Balance < {HIGH_BALANCE_FROM} THEN 3 ELSE 4 END AS b FROM bank_customers WHERE Balance IS NOT NULL AND NOT isnan(Balance))
+GROUP BY snapshot_date, b ORDER BY snapshot_date, b
+"""

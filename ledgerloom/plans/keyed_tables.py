@@ -69,10 +69,11 @@ def read_customers(spark: SparkSession, table_dir: str) -> DataFrame:
 def merge_readings_into(spark: SparkSession, table_dir: str, batch: DataFrame) -> None:
     """Fold a batch of readings into the keyed readings table, rewriting only touched days."""
     batch = batch.select(*POWER_COLUMNS).where(F.col("datetime").isNotNull())
-    days = batch.select(F.to_date("datetime").alias("day")).distinct()
     fs, p = _fs(spark, table_dir)
     if fs.exists(p):
-        current = spark.read.parquet(table_dir).join(days, "day", "left_semi").select(*POWER_COLUMNS)
+        # The days become literals, so the scan opens only their folders.
+        days = [r.day for r in batch.select(F.to_date("datetime").alias("day")).distinct().collect()]
+        current = spark.read.parquet(table_dir).where(F.col("day").isin(days)).select(*POWER_COLUMNS)
         merged = merge.readings_state(current.unionByName(batch))
     else:
         merged = merge.readings_state(batch)

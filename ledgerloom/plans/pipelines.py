@@ -10,6 +10,7 @@ runs the same analyses for every stored day in one pass.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -227,28 +228,41 @@ def _all_days_results(source: str, rows: DataFrame):
 BRONZE_SCHEMAS = {BANK_SOURCE: BANK_SCHEMA, REPOS_SOURCE: REPO_SCHEMA}
 
 
-def rebuild_silver(spark: SparkSession, root: str, sources=(BANK_SOURCE, REPOS_SOURCE)) -> DataFrame:
-    """Rewrite the silver report of every day retained in bronze, for each source.
+def rebuild_silver(
+    spark: SparkSession, root: str, sources=(BANK_SOURCE, POWER_SOURCE, REPOS_SOURCE), days=None
+) -> DataFrame:
+    """Rewrite the silver report of the days retained in bronze, for each source.
 
-    All days of a source are computed in one pass: every analysis groups by
+    ``days`` chooses dates (default: every stored day). Reports of other days stay, and so
+    does the report of a chosen day that bronze no longer holds.
+
+    Each stored day of the power source is a whole copy of the readings table and is reported by
+    itself. All days of the other sources are computed in one pass: every analysis groups by
     ``process_date`` as well, top-10 lists rank within each day, and the
     per-day documents are written in one job with dynamic partition overwrite,
     so silver days without bronze stay as they are. Returns the rebuilt rows
     as ``source, process_date, analysis, value``.
     """
     parts = []
+    chosen = None if days is None else {_day(d) for d in days}
     for source in sources:
-        if not snapshots.stored_days(spark, root, "bronze", source):
+        stored = [d for d in snapshots.stored_days(spark, root, "bronze", source) if chosen is None or d in chosen]
+        if not stored:
             continue
-        rows = snapshots.read_store(spark, root, "bronze", source, _with_day(BRONZE_SCHEMAS[source]))
-        days = rows.select("process_date").distinct()
-        results, shapes, persisted = _all_days_results(source, rows)
-        try:
-            write_reports(report_rows(results, shapes, by=("process_date",), days=days), root, source)
-        finally:
-            if persisted is not None:
+        in_stored = F.col("process_date").isin([dt.date.fromisoformat(d) for d in stored])
+        if source == POWER_SOURCE:
+            for day in stored:
+                power_silver(spark, root, day)
+        else:
+            schema = _with_day(BRONZE_SCHEMAS[source])
+            rows = snapshots.read_store(spark, root, "bronze", source, schema).where(in_stored)
+            found = rows.select("process_date").distinct()
+            results, shapes, persisted = _all_days_results(source, rows)
+            try:
+                write_reports(report_rows(results, shapes, by=("process_date",), days=found), root, source)
+            finally:
                 persisted.unpersist()
-        rebuilt = read_report(spark, root, source).join(days, "process_date", "left_semi")
+        rebuilt = read_report(spark, root, source).where(in_stored)
         parts.append(rebuilt.select(F.lit(source).alias("source"), "process_date", "analysis", "value"))
     if not parts:
         return spark.createDataFrame([], "source string, process_date date, analysis string, value string")

@@ -198,12 +198,13 @@ def finish_peak_consumption_hour(r: DataFrame) -> DataFrame:
 
 
 def finish_summary(r: DataFrame) -> DataFrame:
-    fmt = "yyyy-MM-dd HH:mm:ss"
+    # A cast writes the wall-clock time as it is; date_format would pass it through the session's zone.
+    to_second = lambda time: F.substring(time.cast("string"), 1, 19)
     return r.agg(
-        F.sum("n_rows").cast("long").alias("total_records"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("total_records"),
         F.count_distinct("month").alias("months_covered"),
-        F.date_format(F.min("dt_min"), fmt).alias("date_range_start"),
-        F.date_format(F.max("dt_max"), fmt).alias("date_range_end"),
+        to_second(F.min("dt_min")).alias("date_range_start"),
+        to_second(F.max("dt_max")).alias("date_range_end"),
     )
 
 

@@ -465,3 +465,74 @@ SELECT CAST(substr(fetched_at, 1, 10) AS DATE) AS day, count(*) AS records,
   count(*) FILTER (WHERE {_PRESENT.format(c='owner')} AND owner <> split_part(full_name, '/', 1)) AS owner_mismatch
 FROM repo_listings GROUP BY 1 ORDER BY 1
 """
+
+
+def language_trend(df: DataFrame) -> DataFrame:
+    """Records per language on every scrape day, and the change since the scrape day before.
+
+    A language counts on all days of the table once it shows up on any; where it is absent it has
+    no records. Each language gathers one count per day, never its records.
+    """
+    day = fetch_day().alias("day")
+    days = df.select(day).agg(F.sort_array(F.collect_set("day"))).scalar()
+    counts = df.where(is_present(F.col("language"))).groupBy("language", day).agg(F.count(F.lit(1)).alias("n"))
+    per_language = counts.groupBy("language").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("found")
+    ).withColumn("days", days)
+    on = lambda d: F.coalesce(F.try_element_at("found", d), F.lit(0))
+    rows = per_language.select("language", "found", "days", F.posexplode("days").alias("i", "day"))
+    return rows.select(
+        "day", "language", on(F.col("day")).alias("records"),
+        F.when(F.col("i") > 0, on(F.col("day")) - on(F.get("days", F.col("i") - 1))).alias("change"),
+    ).orderBy("day", "language")
+
+
+def topic_pairs(df: DataFrame) -> DataFrame:
+    """Labels that repositories carry together, with the lift over independent labels.
+
+    A repository's labels are gathered over all its records first, so repeats don't count.
+    """
+    labels = df.select("full_name", F.explode("topics").alias("topic")).where("topic <> ''")
+    sets = labels.groupBy("full_name").agg(F.sort_array(F.collect_set("topic")).alias("topics"))
+    later = lambda i: F.slice("topics", i + 2, F.size("topics"))
+    pairs = F.flatten(F.transform("topics", lambda a, i: F.transform(
+        later(i), lambda b: F.struct(a.alias("topic_a"), b.alias("topic_b"))
+    )))
+    together = sets.select(F.inline(pairs)).groupBy("topic_a", "topic_b").agg(F.count("*").alias("repositories"))
+    uses = sets.select(F.explode("topics").alias("topic")).groupBy("topic").agg(F.count("*").alias("n"))
+    side = lambda k: uses.select(F.col("topic").alias(f"topic_{k}"), F.col("n").alias(f"n_{k}"))
+    all_repositories = sets.agg(F.count("*")).scalar()
+    expected = F.col("n_a").cast("double") * F.col("n_b")
+    return together.join(side("a"), "topic_a").join(side("b"), "topic_b").select(
+        "topic_a", "topic_b", "repositories",
+        (F.col("repositories").cast("double") * all_repositories / expected).alias("lift"),
+    )
+
+
+def run_language_trend(spark, tables_dir):
+    return language_trend(load(spark, tables_dir))
+
+
+def run_topic_pairs(spark, tables_dir):
+    return topic_pairs(load(spark, tables_dir))
+
+
+LANGUAGE_TREND_SQL = f"""
+WITH r AS (SELECT CAST(substr(fetched_at, 1, 10) AS DATE) AS day, language FROM repo_listings),
+l AS (SELECT DISTINCT language FROM r WHERE {_PRESENT.format(c='language')}),
+g AS (SELECT d.day, l.language, count(r.language) AS records FROM (SELECT DISTINCT day FROM r) d CROSS JOIN l
+  LEFT JOIN r ON r.day = d.day AND r.language = l.language GROUP BY 1, 2)
+SELECT day, language, records, records - lag(records) OVER (PARTITION BY language ORDER BY day) AS change
+FROM g ORDER BY day, language
+"""
+
+TOPIC_PAIRS_SQL = """
+WITH t AS (SELECT DISTINCT full_name, topic FROM (SELECT full_name, unnest(topics) AS topic FROM repo_listings)
+  WHERE topic <> ''),
+u AS (SELECT topic, count(*) AS n FROM t GROUP BY topic),
+p AS (SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS n FROM t a JOIN t b USING (full_name)
+  WHERE a.topic < b.topic GROUP BY 1, 2)
+SELECT topic_a, topic_b, p.n AS repositories,
+  CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT full_name) FROM t) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM p JOIN u a ON a.topic = topic_a JOIN u b ON b.topic = topic_b
+"""

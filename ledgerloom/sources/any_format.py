@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import REPO_COLUMNS, REPO_SCHEMA
-from ledgerloom.sources.delimited import scan_tsv
+from ledgerloom.sources.delimited import map_files, scan_tsv
 from ledgerloom.sources.json_files import scan_json_array, scan_json_lines
 
 PEEK_BYTES = 64 << 10  # read at a time
@@ -54,8 +54,9 @@ def detect_format(spark: SparkSession, path: str) -> str:
 def scan_any_format(spark: SparkSession, folder: str) -> DataFrame:
     """Repository records from a folder mixing JSON arrays, JSON Lines and TSV files."""
     groups: dict[str, list[str]] = {"array": [], "lines": [], "tsv": []}
-    for f in list_data_files(spark, folder):
-        groups[detect_format(spark, f)].append(f)
+    files = list_data_files(spark, folder)
+    for file, form in zip(files, map_files(lambda f: detect_format(spark, f), files)):
+        groups[form].append(file)
     parts = []
     if groups["array"]:
         parts.append(scan_json_array(spark, groups["array"], REPO_SCHEMA))

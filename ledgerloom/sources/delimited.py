@@ -2,12 +2,20 @@
 
 Files are read by Spark's CSV source with every column as text, then typed
 with ``try_cast`` behind strict patterns, so a bad value becomes null while its
-row is kept. ``multiLine`` is on so quoted fields may hold line breaks; it makes
+row is kept. For free text ``multiLine`` is on so quoted fields may hold line breaks; it makes
 each file one task, and parallelism comes from the number of files.
+
+Spark takes the columns of all files in the order of the first one's header. Files are
+therefore grouped by header line first, and each group is read by its own names.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -20,12 +28,46 @@ from ledgerloom.schemas import (
     BANK_INTEGER_COLUMNS,
     POWER_SCHEMA,
     REPO_COLUMNS,
+    REPO_SCHEMA,
 )
+from ledgerloom.session import hadoop_path
 
 # Names a leading row-index column may carry after a round trip through a data frame library.
 INDEX_COLUMN_NAMES = {"", "_c0", "Unnamed: 0", "index"}
 
 
+HEADER_BYTES = 16 << 10  # read at a time
+FILES_AT_ONCE = 64
+
+
+def map_files(read, files: list[str]) -> list:
+    """``read(file)`` for each file, many at a time: opening a file is waiting, not work."""
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(read, files))
+
+
+def _header_line(spark: SparkSession, file: str) -> bytes:
+    fs, path = hadoop_path(spark, file)
+    stream = fs.open(path)
+    try:
+        text = b""
+        while not text.count(b"\n") and (block := bytes(stream.readNBytes(HEADER_BYTES))):
+            text = (text + block).removeprefix(b"\xef\xbb\xbf").lstrip(b"\r\n")
+    finally:
+        stream.close()
+    return text.partition(b"\n")[0].rstrip(b"\r")
+
+
+def files_by_header(spark: SparkSession, path) -> list[list[str]]:
+    """The files under ``path`` in groups with the same header line; files without one are left out."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    groups = defaultdict(list)
+    for file, header in zip(files, map_files(lambda f: _header_line(spark, f), files)):
+        if header:
+            groups[header].append(file)
+    return list(groups.values())
+
+
 def _text_reader(spark: SparkSession, sep: str = ","):
     return (
         spark.read.option("header", True)
@@ -65,11 +107,9 @@ def type_bank_fields(raw: DataFrame, keep=()) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path) -> DataFrame:
-    """Bank CSV files with a header into the declared bank customer schema."""
-    raw = _text_reader(spark).schema(
-        StructType([StructField(c, StringType()) for c in BANK_COLUMNS])
-    ).csv(path)
-    return type_bank_fields(raw)
+    """Bank CSV files with a header into the declared bank customer schema, columns taken by name."""
+    parts = [type_bank_fields(_text_reader(spark).csv(files)) for files in files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, parts or [type_bank_fields(spark.createDataFrame([], "RowNumber string"))])
 
 
 def load_typed_csv(spark: SparkSession, path) -> DataFrame:
@@ -78,7 +118,9 @@ def load_typed_csv(spark: SparkSession, path) -> DataFrame:
     Columns are taken by position. Empty, unparseable or out-of-range values are null.
     """
     text_schema = StructType([StructField(f.name, StringType()) for f in POWER_SCHEMA.fields])
-    raw = _text_reader(spark).option("enforceSchema", True).schema(text_schema).csv(path)
+    # No field holds a line break, so large files can be split over tasks.
+    reader = _text_reader(spark).option("multiLine", False).option("enforceSchema", True)
+    raw = reader.schema(text_schema).csv(path)
     return raw.select(*[
         (typed_integer(F.col(f.name)) if isinstance(f.dataType, LongType)
          else F.col(f.name).try_cast(f.dataType)).alias(f.name)
@@ -106,9 +148,13 @@ def read_tsv_text(spark: SparkSession, path) -> DataFrame:
 
 
 def scan_tsv(spark: SparkSession, path) -> DataFrame:
-    """Repository records from TSV with a leading index column; topics read from list text."""
-    df = drop_index_columns(read_tsv_text(spark, path))
-    return repo_records_from_text(df)
+    """Repository records from TSV with a leading index column; topics read from list text.
+
+    Columns are taken by their header names, whose order may differ between files.
+    """
+    tables = [read_tsv_text(spark, files) for files in files_by_header(spark, path)]
+    parts = [repo_records_from_text(drop_index_columns(t)) for t in tables]
+    return reduce(DataFrame.unionByName, parts or [spark.createDataFrame([], REPO_SCHEMA)])
 
 
 def repo_records_from_text(df: DataFrame) -> DataFrame:

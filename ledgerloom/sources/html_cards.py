@@ -17,6 +17,7 @@ and memory bounded by the largest single page.
 from __future__ import annotations
 
 import sys
+from html import unescape
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -76,10 +77,21 @@ SPECIAL = {
 }
 
 
+# Elements whose content is text, not markup, though character references count in it.
+TEXT_ONLY = {"textarea", "title"}
+CELLS = {"td", "th"}
+SECTIONS = {"tbody", "thead", "tfoot"}
+# Open parts of a table that the start tag of another part ends.
+ENDS_PARTS = {"td": CELLS, "th": CELLS, "tr": {"tr"}, "tbody": SECTIONS, "thead": SECTIONS, "tfoot": SECTIONS}
+TABLE_BOUNDARY = {"table", "html", "template"}
+CARDS_AT_ONCE = 500
+
+
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "outer_active")
 
     def __init__(self, tag, attrs):
+        self.outer_active = None
         self.tag = tag
         self.attrs = attrs
         self.children = []
@@ -129,8 +141,8 @@ class TreeBuilder(HTMLParser):
     list items, end tags closing whatever they contain, stray end tags ignored,
     the list of active formatting elements (reopened in front of later text
     and inline elements), and the adoption agency algorithm for mis-nested
-    formatting end tags. Tables, forms and foreign content use no special
-    insertion modes.
+    formatting end tags. In tables, an open cell, row or section ends where the
+    next one starts. Forms and foreign content use no special insertion modes.
     """
 
     def __init__(self):
@@ -160,9 +172,19 @@ class TreeBuilder(HTMLParser):
     def _pop_until(self, tag):
         while len(self.stack) > 1:
             node = self.stack.pop()
+            if node.outer_active is not None:  # formatting opened in a cell ends with it
+                del self.active[node.outer_active:]
             if node.tag == tag:
                 return
 
+    def _close_table_part(self, tag):
+        for node in reversed(self.stack):
+            if node.tag in ENDS_PARTS[tag]:
+                self._pop_until(node.tag)
+                return
+            if node.tag in TABLE_BOUNDARY:
+                return
+
     def _close_p(self):
         if self._in_scope("p", BUTTON_SCOPE_BOUNDARY):
             self._pop_until("p")
@@ -297,9 +319,15 @@ class TreeBuilder(HTMLParser):
             at = _index(self.stack, stale)
             if at >= 0:
                 del self.stack[at]
-        if tag not in CLOSES_P and tag not in HEAD_TAGS:
+        if tag in ENDS_PARTS:
+            self._close_table_part(tag)
+        elif tag not in CLOSES_P and tag not in HEAD_TAGS:
             self._reconstruct()
         node = self._insert(tag, attrs, void=tag in VOID)
+        if tag in CELLS:
+            node.outer_active = len(self.active)
+        if tag in TEXT_ONLY:
+            self.set_cdata_mode(tag)
         if tag in FORMATTING:
             self._push_active(node)
 
@@ -313,8 +341,12 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack[-1].tag == tag:
-            self.stack.pop()
+        # The slash ends an element in drawings and formulas alone; HTML elements stay open.
+        if tag not in VOID and any(n.tag in ("svg", "math") for n in self.stack) and self.stack[-1].tag == tag:
+            node = self.stack.pop()
+            self.active = [n for n in self.active if n is not node]
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if tag == "p":
@@ -338,7 +370,10 @@ class TreeBuilder(HTMLParser):
         self._other_end_tag(tag)
 
     def handle_data(self, data):
-        self._reconstruct()
+        if self.stack[-1].tag in TEXT_ONLY:
+            data = unescape(data)
+        else:
+            self._reconstruct()
         # Adjacent character data is one text node, even if the tokenizer splits it.
         children = self.stack[-1].children
         if children and isinstance(children[-1], str):
@@ -404,6 +439,9 @@ def _splitter(carried):
                 kept = tuple(col.iloc[i] for col in extra)
                 for pos, links, paragraphs, languages, times in cards_of_page(html):
                     rows.append((int(page_id), pos, links, paragraphs, languages, times) + kept)
+                if len(rows) >= CARDS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
             yield pd.DataFrame(rows, columns=names)
 
     return split

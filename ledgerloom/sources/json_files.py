@@ -7,7 +7,8 @@ parsed whole (``multiLine``), so it is one task per file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
@@ -15,10 +16,21 @@ NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 def scan_json_array(spark: SparkSession, path, schema: StructType) -> DataFrame:
     """Records from files that each hold one JSON array of objects.
 
-    Missing fields are null; an empty array gives no rows; a missing path raises.
+    Missing fields are null; an empty array gives no rows. A missing path raises, and so does
+    a file that isn't whole JSON, since its records can't be told apart.
     """
-    df = spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
-    return df.select(*schema.fieldNames())
+    damaged = "_damaged"
+    df = (
+        spark.read.schema(StructType([*schema.fields, StructField(damaged, StringType())]))
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", damaged)
+        .json(path)
+    )
+    nothing_read = F.coalesce(*[F.col(c).cast("string") for c in schema.fieldNames()]).isNull()
+    message = F.concat(F.lit("damaged JSON array: "), F.input_file_name())
+    whole = F.when(F.col(damaged).isNotNull() & nothing_read, F.raise_error(message)).otherwise(True)
+    return df.where(whole).select(*schema.fieldNames())
 
 
 def scan_json_lines(spark: SparkSession, path, schema: StructType) -> DataFrame:

@@ -37,12 +37,13 @@ def write_snapshot(df: DataFrame, root: str, layer: str, source: str, day) -> st
 def write_snapshots(df: DataFrame, root: str, layer: str, source: str, date_col: str) -> str:
     """Write every day of ``df`` in one job, one directory per value of ``date_col``.
 
-    Dynamic partition overwrite replaces only the days present in ``df``.
+    Dynamic partition overwrite replaces only the days present in ``df``. Rows are brought
+    together by day, but adaptive execution splits a large day over several tasks.
     """
     path = store_path(root, layer, source)
     (
         df.withColumn("process_date", F.col(date_col).cast("date"))
-        .repartition("process_date")
+        .hint("rebalance", "process_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("process_date")

@@ -60,20 +60,24 @@ def _member_rows(archive_id, member, content, columns):
                 )
 
 
-def _extract(batches):
-    import pandas as pd
-
-    names = [f.name for f in RAW_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for archive_id, member, content in zip(pdf["archive_id"], pdf["member_name"], pdf["content"]):
-            for row in _member_rows(int(archive_id), member, bytes(content), BANK_COLUMNS):
-                out.append(row)
-                if len(out) >= BATCH_ROWS:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=names)
+def _extractor(carried):
+    def extract(batches):
+        import pandas as pd
+
+        names = [f.name for f in RAW_SCHEMA.fields] + carried
+        for pdf in batches:
+            out = []
+            kept = zip(*[pdf[c] for c in carried]) if carried else [()] * len(pdf)
+            for archive_id, member, content, extra in zip(pdf["archive_id"], pdf["member_name"], pdf["content"], kept):
+                for row in _member_rows(int(archive_id), member, bytes(content), BANK_COLUMNS):
+                    out.append(row + extra)
+                    if len(out) >= BATCH_ROWS:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+            if out:
+                yield pd.DataFrame(out, columns=names)
+
+    return extract
 
 
 def _status(batches):
@@ -96,14 +100,16 @@ def _ship():
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def scan_zip_csv(archives: DataFrame) -> DataFrame:
+def scan_zip_csv(archives: DataFrame, carry=()) -> DataFrame:
     """Every data line of each archive's named CSV member, as raw text fields.
 
     Output: archive_id, line_no (1-based among data lines) and the bank CSV
-    columns as text. Archives without the member contribute no rows.
+    columns as text. Archives without the member contribute no rows. ``carry`` names
+    archive columns to repeat on every line, which saves a join.
     """
     _ship()
-    return archives.select("archive_id", "member_name", "content").mapInPandas(_extract, RAW_SCHEMA)
+    schema = StructType(RAW_SCHEMA.fields + [archives.schema[c] for c in carry])
+    return archives.select("archive_id", "member_name", "content", *carry).mapInPandas(_extractor(list(carry)), schema)
 
 
 def archive_member_status(archives: DataFrame) -> DataFrame:

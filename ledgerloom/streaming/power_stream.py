@@ -31,6 +31,7 @@ from ledgerloom.plans.reports import json_value
 from ledgerloom.schemas import POWER_SCHEMA
 
 LATENESS = _dt.timedelta(hours=6)
+STATES_KEPT = 5  # a replayed batch needs the one before it, and readers may still hold an older one
 
 
 def readings_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -139,8 +140,9 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
     """Fold one micro-batch into the hourly totals (idempotent per batch id).
 
     Only hours that a later reading could still reach stay in the open state.
-    An hour ending more than ``lateness`` before the latest reading time is
-    final, because any reading for it would now be too late. Final hours are
+    An hour is final once it ends more than ``lateness`` before the latest
+    reading time of the arrivals before the last one: later rows that tie with
+    the last arrival are still judged against those alone. Final hours are
     written once, to ``final/batch=N``, so the state stays the size of the
     lateness window however long the stream runs.
     """
@@ -193,8 +195,8 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
             ).alias("max_before_last"),
         )
         meta.write.mode("overwrite").parquet(f"{out}/meta")
-        new_max = spark.read.parquet(f"{out}/meta").select("max_datetime").scalar()
-        closed = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (new_max - F.lit(lateness))
+        settled = spark.read.parquet(f"{out}/meta").select("max_before_last").scalar()
+        closed = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (settled - F.lit(lateness))
         merged = merged.withColumn("closed", F.coalesce(closed, F.lit(False))).cache()
         merged.where("closed").drop("closed").write.mode("overwrite").parquet(f"{state_dir}/final/batch={batch_id}")
         merged.where("NOT closed").drop("closed").write.mode("overwrite").parquet(f"{out}/open")
@@ -205,9 +207,19 @@ def hourly_batch(batch: DataFrame, batch_id: int, state_dir: str, lateness=LATEN
 
 
 def start_hourly_totals(stream: DataFrame, state_dir: str, checkpoint_dir: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: hourly_batch(df, bid, state_dir)
-    ).option("checkpointLocation", checkpoint_dir)
+    """Start or resume the hourly totals; each run removes its own states but the last few."""
+    written: list[int] = []
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        from ledgerloom.session import hadoop_path
+
+        hourly_batch(batch, batch_id, state_dir)
+        written.append(batch_id)
+        while len(written) > STATES_KEPT:
+            fs, old = hadoop_path(batch.sparkSession, f"{state_dir}/batch={written.pop(0)}")
+            fs.delete(old, True)
+
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
