@@ -50,7 +50,14 @@ TOKENS = (
     "content article post entry story text main body",
 )
 GROUP = {word: k for k, words in enumerate(TOKENS) for word in words.split()}
-SPACE = re.compile(r"\s+")
+# Yes-or-no features of a block, numbered: its attribute words, what lies around it, element names.
+TRAITS = {
+    trait: i
+    for i, trait in enumerate(
+        [(kind, k) for kind in ("word", "around") for k in range(len(TOKENS))]
+        + [("tag", t) for t in BLOCKS] + [("around", t) for t in BLOCKS[1:10]] + [("parent", t) for t in BLOCKS[:10]]
+    )
+}
 
 
 class Block:
@@ -78,7 +85,7 @@ def read_page(html: str | None) -> tuple[list[Block], list[tuple[Block, str]]]:
     seen = 0
 
     def close(block: Block) -> None:
-        text = SPACE.sub(" ", "".join(run)).strip()
+        text = " ".join("".join(run).split())
         run.clear()
         if text:
             texts.append((block, text))
@@ -121,22 +128,27 @@ def read_page(html: str | None) -> tuple[list[Block], list[tuple[Block, str]]]:
 def features(blocks: list[Block]) -> np.ndarray:
     """One row per block: subtree, place, siblings, attribute words and element names."""
     page = max(1, blocks[0].chars)
-    rows = []
-    for b in blocks:
+    numbers, rows, columns = [], [], []
+    for i, b in enumerate(blocks):
         up = b.parent or b
         siblings = up.inside or [b]
         alike = sum(x.node.tag == b.node.tag for x in siblings) if len(siblings) < 50 else len(siblings)
-        size = max(1, b.chars)
-        row = [
-            np.log1p(b.chars), b.links / size, b.stops / size, np.log(size / max(1, b.runs)), b.chars / page,
-            b.chars / max(1, up.chars), up.links / max(1, up.chars), b.depth, b.before / page, len(b.inside), alike, len(siblings),
-            np.log1p(up.chars), up.chars / page, up.stops / max(1, up.chars), up.before / page,
-        ]
-        row += [k in b.groups for k in range(len(TOKENS))] + [k in b.around for k in range(len(TOKENS))]
-        row += [b.node.tag == t for t in BLOCKS] + [t in b.around for t in BLOCKS[1:10]]
-        row += [up.node.tag == t for t in BLOCKS[:10]]
-        rows.append(row)
-    return np.array(rows, dtype=np.float32)
+        size, around = max(1, b.chars), max(1, up.chars)
+        numbers.append((
+            b.chars + 1, size / max(1, b.runs), up.chars + 1, b.links / size, b.stops / size, b.chars / page,
+            b.chars / around, up.links / around, b.depth, b.before / page, len(b.inside), alike, len(siblings),
+            up.chars / page, up.stops / around, up.before / page,
+        ))
+        traits = [("word", k) for k in b.groups] + [("around", k) for k in b.around]
+        marks = [TRAITS[x] for x in (*traits, ("tag", b.node.tag), ("parent", up.node.tag)) if x in TRAITS]
+        rows += [i] * len(marks)
+        columns += marks
+    known = np.array(numbers)
+    known[:, :3] = np.log(known[:, :3])
+    table = np.zeros((len(blocks), known.shape[1] + len(TRAITS)), dtype=np.float32)
+    table[:, : known.shape[1]] = known
+    table[rows, np.array(columns, dtype=int) + known.shape[1]] = 1
+    return table
 
 
 def choose(blocks: list[Block], likely: np.ndarray) -> set[int]:
