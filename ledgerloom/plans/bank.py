@@ -12,7 +12,7 @@ attribute history, data quality) follow the rollup section.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact, round_half_up, share_rounded
@@ -480,6 +480,11 @@ def daily_states(df: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_days(df: DataFrame) -> Column:
+    """All snapshot days in order, as one array value: rows find their day's place without a join."""
+    return df.select(F.array_sort(F.collect_set("snapshot_date"))).scalar()
+
+
 def snapshot_changes(df: DataFrame) -> DataFrame:
     """Customers who joined, left or changed between each day and the closest earlier day.
 
@@ -487,24 +492,16 @@ def snapshot_changes(df: DataFrame) -> DataFrame:
     two keys: as the current state of its own day (when that day has an
     earlier one) and as the previous state of the next day. One aggregation on
     (day, CustomerId) brings both sides together, so the comparison needs no
-    join of the large tables. The day-to-next-day map has one row per day.
+    join of the large tables. The neighbouring days come from the short list of all days.
     """
-    from pyspark.sql.window import Window
-
     states = daily_states(df)
-    days = df.select("snapshot_date").distinct()
-    order = Window.orderBy("snapshot_date")
-    links = days.select(
-        "snapshot_date",
-        F.lag("snapshot_date").over(order).alias("prev_day"),
-        F.lead("snapshot_date").over(order).alias("next_day"),
-    )
-    roles = states.join(links, "snapshot_date").select(
+    days = snapshot_days(df)
+    day_no = F.array_position(days, F.col("snapshot_date")).cast("int")
+    roles = states.select(
         "CustomerId",
         F.explode(F.array(
-            F.struct(F.when(F.col("prev_day").isNotNull(), F.col("snapshot_date")).alias("day"),
-                     F.lit(True).alias("is_cur")),
-            F.struct(F.col("next_day").alias("day"), F.lit(False).alias("is_cur")),
+            F.struct(F.when(day_no > 1, F.col("snapshot_date")).alias("day"), F.lit(True).alias("is_cur")),
+            F.struct(F.get(days, day_no).alias("day"), F.lit(False).alias("is_cur")),
         )).alias("k"),
         "s",
     ).where(F.col("k.day").isNotNull())
@@ -624,16 +621,12 @@ def customer_history(df: DataFrame) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    states = daily_states(df)
-    days = df.select("snapshot_date").distinct()
-    day_index = days.select(
-        "snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("day_no")
-    )
-    latest = days.select(F.max("snapshot_date")).scalar()
+    states = daily_states(df.where(F.col("snapshot_date").isNotNull()))
+    days = snapshot_days(df)
     attrs = F.struct(*[F.col(f"s.{c}") for c in COMPARED_COLUMNS])
     per_customer = Window.partitionBy("CustomerId").orderBy("day_no")
     marked = (
-        states.join(day_index, "snapshot_date")
+        states.withColumn("day_no", F.array_position(days, F.col("snapshot_date")))
         .withColumn("attrs", attrs)
         .withColumn("prev_attrs", F.lag("attrs").over(per_customer))
         .withColumn("prev_no", F.lag("day_no").over(per_customer))
@@ -656,7 +649,7 @@ def customer_history(df: DataFrame) -> DataFrame:
     return versions.select(
         "CustomerId", F.col("version").cast("long").alias("version"),
         *[F.col(f"attrs.{c}").alias(c) for c in COMPARED_COLUMNS],
-        "valid_from", "valid_to", (F.col("valid_to") == latest).alias("is_current"),
+        "valid_from", "valid_to", (F.col("valid_to") == F.array_max(days)).alias("is_current"),
     ).orderBy("CustomerId", "version")
 
 

@@ -587,43 +587,40 @@ def site_reading_gaps(df: DataFrame, gap_factor: float = GAP_FACTOR) -> DataFram
 
     A site may hold a large share of all rows, so consecutive readings are
     paired within (site, day) partitions; each day's first reading is paired
-    with the previous day's last through a small per-(site, day) table. No task
-    ever has to sort a whole site.
+    with the previous day's last through a small per-(site, day) table. The
+    pairs are then counted per site and length of interval, and all results
+    come from these counts. No task ever has to sort or gather a whole site.
     """
     from pyspark.sql.window import Window
 
     times = df.where(F.col("datetime").isNotNull()).select(
         "site_id", "datetime", F.to_date("datetime").alias("day")
     ).distinct()
-    in_day = times.withColumn(
-        "prev", F.lag("datetime").over(Window.partitionBy("site_id", "day").orderBy("datetime"))
-    ).where(F.col("prev").isNotNull()).select("site_id", "prev", "datetime")
-    bounds = times.groupBy("site_id", "day").agg(
-        F.min("datetime").alias("first"), F.max("datetime").alias("last")
+    days = times.groupBy("site_id", "day").agg(
+        F.min("datetime").alias("first"), F.max("datetime").alias("last"), F.count(F.lit(1)).alias("readings")
     )
-    across = bounds.withColumn(
-        "prev", F.lag("last").over(Window.partitionBy("site_id").orderBy("day"))
-    ).where(F.col("prev").isNotNull()).select("site_id", "prev", F.col("first").alias("datetime"))
-    pairs = in_day.unionByName(across).select(
-        "site_id",
-        ((wall_clock_micros(F.col("datetime")) - wall_clock_micros(F.col("prev"))) / F.lit(1_000_000))
-        .cast("long").alias("interval"),
-    )
-    cadence = (
-        pairs.groupBy("site_id", "interval").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("site_id")
-        .agg(F.max_by("interval", F.struct(F.col("n"), -F.col("interval"))).alias("cadence_seconds"))
+    readings = days.groupBy("site_id").agg(F.sum("readings").alias("readings"))
+
+    def seconds(start, end):
+        return ((wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(1_000_000)).cast("long").alias("interval")
+
+    in_day = F.lag("datetime").over(Window.partitionBy("site_id", "day").orderBy("datetime"))
+    across = F.lag("last").over(Window.partitionBy("site_id").orderBy("day"))
+    pairs = times.select("site_id", seconds(in_day, F.col("datetime"))).unionByName(
+        days.select("site_id", seconds(across, F.col("first")))
     )
-    counts = times.groupBy("site_id").agg(F.count(F.lit(1)).alias("readings"))
+    lengths = pairs.where(F.col("interval").isNotNull()).groupBy("site_id", "interval").agg(F.count(F.lit(1)).alias("n"))
+    most_common = F.max_by("interval", F.struct(F.col("n"), -F.col("interval")))
+    lengths = lengths.withColumn("cadence_seconds", most_common.over(Window.partitionBy("site_id")))
     is_gap = F.col("interval") > F.col("cadence_seconds") * F.lit(gap_factor)
-    missing = F.round(F.col("interval") / F.col("cadence_seconds")).cast("long") - 1
-    gaps = pairs.join(cadence, "site_id").groupBy("site_id", "cadence_seconds").agg(
-        F.count_if(is_gap).alias("gaps"),
-        F.coalesce(F.sum(F.when(is_gap, missing)), F.lit(0)).cast("long").alias("missing_readings"),
+    missing = F.round(F.try_divide("interval", "cadence_seconds")).cast("long") - 1
+    gaps = lengths.groupBy("site_id", "cadence_seconds").agg(
+        F.sum(F.when(is_gap, F.col("n"))).alias("gaps"),
+        F.sum(F.when(is_gap, missing * F.col("n"))).alias("missing_readings"),
         F.max(F.when(is_gap, F.col("interval"))).alias("longest_gap_seconds"),
     )
     return (
-        counts.join(gaps, "site_id", "left")
+        readings.join(gaps, "site_id", "left")
         .select("site_id", "readings", "cadence_seconds",
                 F.coalesce("gaps", F.lit(0).cast("long")).alias("gaps"),
                 F.coalesce("missing_readings", F.lit(0).cast("long")).alias("missing_readings"),

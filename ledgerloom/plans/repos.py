@@ -130,8 +130,8 @@ def top_10_trending(df: DataFrame, day=None, as_of=None, by=(), k: int = TOP_K)
 
     recency is 100 when the UTC date of ``updated_at`` is on or after ``as_of``
     (default: the scrape day), else 50. The maximum covers every starred row of
-    the day. For one day it is a scalar subquery; per day (``by``) it is a
-    one-row-per-day aggregate joined back on the day.
+    the day. For one day it is a single value; per day (``by``) it is looked up
+    in a map of one entry per day, so rows aren't shuffled by day.
     """
     rows = scrape(df, day, by)
     if as_of is not None:
@@ -144,8 +144,10 @@ def top_10_trending(df: DataFrame, day=None, as_of=None, by=(), k: int = TOP_K)
         as_of_col = F.to_date(F.substring(F.col("fetched_at"), 1, 10))
     starred_max = F.coalesce(F.max(F.when(F.col("stars_n") > 0, F.col("stars_n"))), F.lit(1).cast("long"))
     if by:
-        rows = rows.join(rows.groupBy(*by).agg(starred_max.alias("_max")), list(by))
-        max_stars = F.col("_max")
+        rows = rows.where(F.col(by[0]).isNotNull())
+        per_day = rows.groupBy(by[0]).agg(starred_max.alias("most"))
+        maxima = per_day.select(F.map_from_entries(F.collect_list(F.struct(by[0], "most")))).scalar()
+        max_stars = F.try_element_at(maxima, F.col(by[0]))
     else:
         max_stars = rows.select(starred_max).scalar()
     recency = F.when(F.to_date(F.col("updated_utc")) >= as_of_col, F.lit(100.0)).otherwise(F.lit(50.0))
