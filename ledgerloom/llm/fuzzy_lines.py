@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import once
 from ledgerloom.llm.components import connected
-from ledgerloom.llm.forest import neighbours, tree_labels
+from ledgerloom.llm.forest import LABEL_VALUE, binary_rows, fixed_binary, neighbours, tree_labels
 from ledgerloom.llm.minhash import signatures
 from ledgerloom.llm.tables import saved
-from ledgerloom.llm.text_arrays import character_shingles, line_spans, span_hasher, text_slices, utf8
+from ledgerloom.llm.text_arrays import character_shingles, distinct, line_spans, span_hasher, text_slices, utf8
 from ledgerloom.sources.tables import read_table
 
 SHINGLE_CHARS = 8
@@ -54,8 +54,8 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "id"])
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band labels of the lines that the task hasn't just passed on."""
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signatures of the lines that the task hasn't just passed on."""
     recent: set[int] = set()
     for batch in batches:
         for part in text_slices(batch):
@@ -68,21 +68,35 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             recent.update(ids.tolist())
             shingles, offsets = character_shingles(data, starts[first], stops[first], SHINGLE_CHARS)
             minima = signatures(shingles, offsets, BANDS * BAND_VALUES) >> np.uint32(16)
-            yield from tree_labels(pa.array(ids), minima, BANDS, LABEL_VALUES)
+            columns = [pa.array(ids), fixed_binary(minima.astype(LABEL_VALUE))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "signature"])
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            yield from tree_labels(batch.column("id"), binary_rows(batch.column("signature"), LABEL_VALUE), BANDS, LABEL_VALUES)
+
+
+def _shingles_by_row(texts: pa.Array, row_bits: int) -> np.ndarray:
+    """The distinct shingles of every text, sorted, with the text's number in the highest bits."""
+    data, offsets = utf8(texts)
+    shingles, at = character_shingles(data, offsets[:-1], offsets[1:], SHINGLE_CHARS)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(at))
+    return distinct(rows << np.uint64(64 - row_bits) | shingles >> np.uint64(row_bits))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose lines have a high enough exact similarity."""
     for batch in batches:
         for part in text_slices(batch, "text_a"):
-            sets = []
-            for k in ("text_a", "text_b"):
-                data, offsets = utf8(part.column(k))
-                shingles, at = character_shingles(data, offsets[:-1], offsets[1:], SHINGLE_CHARS)
-                sets.append([np.unique(shingles[x:y]) for x, y in zip(at, at[1:], strict=False)])
-            shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets, strict=True)]
-            near = [n >= SIMILARITY * (len(x) + len(y) - n) for n, x, y in zip(shared, *sets, strict=True)]
-            yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            row_bits = len(part).bit_length()
+            per_row = lambda x, bits=row_bits, n=len(part): np.bincount((x >> np.uint64(64 - bits)).astype(np.int64), minlength=n)
+            a, b = (_shingles_by_row(part.column(k), row_bits) for k in ("text_a", "text_b"))
+            both = np.sort(np.concatenate([a, b]))
+            shared = per_row(both[1:][both[1:] == both[:-1]])
+            near = shared >= SIMILARITY * (per_row(a) + per_row(b) - shared)
+            yield part.select(["a", "b"]).filter(pa.array(near))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -94,8 +108,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     known = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     places = saved(known.mapInArrow(_places, "doc_id long, line int, id long"), "line-places")
-    bands = known.select("text").mapInArrow(_bands, "label binary, id long")
-    pairs = saved(neighbours(bands, BAND_VALUES), "line-pairs")
+    # Ordering the bands reads them twice, so signatures are worked out only once.
+    prints = saved(known.select("text").mapInArrow(_signatures, "id long, signature binary"), "line-signatures")
+    pairs = saved(neighbours(prints.mapInArrow(_bands, "label binary, id long"), BAND_VALUES), "line-pairs")
 
     # One place of each line in a pair is enough to fetch its text.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
