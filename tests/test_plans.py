@@ -1,6 +1,7 @@
 """Physical plans: pruned scans, pushed filters, and no Python evaluation in the analyses."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import bank, power, repos
 
@@ -40,3 +41,10 @@ def test_repos_day_filter_pushed(spark, sf_mid, key):
 def test_top_k_keeps_k_rows_per_task(spark, sf_mid):
     plan = _plan(repos.top_10_most_starred(repos.load(spark, sf_mid), "2024-03-05"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_days_are_looked_up_without_a_join(spark, sf_small):
+    customers = bank.load(spark, sf_small)
+    listings = repos.load(spark, sf_small).withColumn("day", F.substring("fetched_at", 1, 10))
+    for df in (bank.snapshot_changes(customers), bank.customer_history(customers), repos.top_10_trending(listings, by=("day",))):
+        assert "Join" not in _plan(df)

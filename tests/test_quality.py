@@ -42,6 +42,13 @@ def test_customer_history_matches_sql(spark, request, which):
     assert_same_as_sql(got, tables_dir, ["bank_customers"], bank.CUSTOMER_HISTORY_SQL, ordered=True)
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_snapshot_changes_match_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = bank.snapshot_changes(bank.load(spark, tables_dir))
+    assert_same_as_sql(got, tables_dir, ["bank_customers"], bank.SNAPSHOT_CHANGES_SQL, ordered=False)
+
+
 def test_customer_history_versions(spark):
     import datetime as dt
 
