@@ -1,20 +1,26 @@
 """Candidate neighbours from sorted MinHash labels, shared by the document and line operators.
 
-Each tree orders all items by a label of consecutive minima, as a prefix trie does. Items whose
-labels share a long prefix lie next to each other, so every item is matched with the few that
-follow it, at the longest prefixes first, down to a least depth. Rows grow in proportion to the
-items: a node that holds a third of them is a chain of neighbours, not all its pairs. The order is
-dealt out by range, so that such a node is also split over tasks.
+Each tree orders all items by a label of consecutive minima, as a prefix trie does. The items that
+share a prefix of a fixed depth form a node, and every two items of a node are compared. The order
+is dealt out by range. Small nodes give their pairs at once. Crowded ones are compared block by
+block in separate tasks, which return links that join the same items as all their pairs would, so
+rows don't grow with the square of a node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import saved
+
+NODE_ITEMS = 16  # a node with more items is crowded
+BLOCK_ITEMS = 1024
 FOLLOWING = 4
 LABEL_VALUE = np.dtype(">u2")  # big-endian, so that bytes sort as the values do
 
@@ -54,6 +60,137 @@ def tree_labels(ids: pa.Array, minima: np.ndarray, trees: int, length: int) -> I
         yield pa.RecordBatch.from_arrays([fixed_binary(label), ids], names=["label", "id"])
 
 
+def node_members(labels: DataFrame, depth: int) -> DataFrame:
+    """Pairs ``a < b`` of small nodes, and the members ``a`` of each crowded ``node``.
+
+    Takes the rows of ``tree_labels``, whose labels are longer than ``depth``. A node at the edge of
+    a task may go on in the next one, so it counts as crowded. Rows may repeat.
+    """
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labels, ids, crowd = None, np.zeros(0, np.int64), None
+        for batch in chain(batches, [None]):
+            if batch is not None and len(batch):
+                now = binary_rows(batch.column("label"), LABEL_VALUE)
+                labels = now if labels is None else np.concatenate([labels, now])
+                ids = np.concatenate([ids, np.asarray(batch.column("id"))])
+            elif batch is not None or not len(ids):
+                continue
+            nodes = labels[:, : depth + 1]
+            starts = np.flatnonzero(np.append(True, (nodes[1:] != nodes[:-1]).any(axis=1)))
+            sizes = np.diff(np.append(starts, len(ids)))
+            crowded = sizes > NODE_ITEMS
+            crowded[0] |= crowd is None or (nodes[0] == crowd).all()
+            crowded[-1] |= batch is None
+            stop = len(ids) if crowded[-1] else starts[-1]
+            crowd = nodes[stop - 1] if stop else crowd
+
+            node, full = np.repeat(np.arange(len(sizes)), sizes)[:stop], np.repeat(crowded, sizes)[:stop]
+            pairs = [np.zeros((2, 0), np.int64)]
+            for step in range(1, NODE_ITEMS):
+                same = (node[step:] == node[:-step]) & ~full[step:]
+                if not same.any():
+                    break
+                pairs.append(np.sort(np.stack([ids[: stop - step][same], ids[step:stop][same]]), axis=0))
+            a, b = np.concatenate(pairs, axis=1)
+            a, b = a[a != b], b[a != b]
+            none = lambda n, kind: pa.nulls(n, kind)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), none(len(a), pa.binary())], names=["a", "b", "node"])
+            if full.any():
+                members = [pa.array(ids[:stop][full]), none(int(full.sum()), pa.int64()), fixed_binary(nodes[:stop][full])]
+                yield pa.RecordBatch.from_arrays(members, names=["a", "b", "node"])
+            labels, ids = labels[stop:], ids[stop:]
+
+    ordered = labels.repartitionByRange("label", "id").sortWithinPartitions("label", "id")
+    return ordered.mapInArrow(match, "a long, b long, node binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Ids, sides and signatures of each task's rows, which follow each other."""
+    held: list[tuple[np.ndarray, ...]] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        tasks, ids, sides = (np.asarray(batch.column(k)) for k in ("task", "id", "side"))
+        minima = binary_rows(batch.column("signature"), LABEL_VALUE).astype(np.uint16)
+        cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            if held and tasks[low] != last:
+                yield [np.concatenate(x) for x in zip(*held, strict=True)]
+                held = []
+            held.append((ids[low:high], sides[low:high], minima[low:high]))
+            last = tasks[low]
+    if held:
+        yield [np.concatenate(x) for x in zip(*held, strict=True)]
+
+
+def spanning_links(alike: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect the same ids as all true entries of a matrix of left and right ids."""
+    waiting = alike.any(axis=1)
+    found = [np.zeros((2, 0), np.int64)]
+    for first in range(len(left)):
+        if not waiting[first]:
+            continue
+        waiting[first] = False
+        rows, reached, joined = np.array([first]), np.zeros(len(right), dtype=bool), []
+        while len(rows):
+            new = alike[rows].any(axis=0) & ~reached
+            reached |= new
+            rows = np.flatnonzero(waiting & alike[:, new].any(axis=1))
+            waiting[rows] = False
+            joined.append(left[rows])
+        others = np.concatenate([*joined, right[reached]])
+        others = others[others != left[first]]
+        found.append(np.stack([np.full(len(others), left[first]), others]))
+    a, b = np.concatenate(found, axis=1)
+    return a, b
+
+
+def look_alikes(items: DataFrame, trees: int, length: int, depth: int, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all items that share a node and whose signatures look alike.
+
+    Takes distinct ``id`` and their ``signature``; ``similarity`` is the least share of equal minima.
+    """
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield from tree_labels(batch.column("id"), binary_rows(batch.column("signature"), LABEL_VALUE), trees, length)
+
+    def compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                a, b = (binary_rows(batch.column(k), LABEL_VALUE) for k in ("sig_a", "sig_b"))
+                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= similarity))
+
+    def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sides, minima in _blocks(batches):
+            left, right = sides <= 0, sides >= 0
+            equal = np.zeros((left.sum(), right.sum()), dtype=np.uint16)
+            for x in minima.T:
+                equal += x[left][:, None] == x[right]
+            a, b = spanning_links(equal >= similarity * minima.shape[1], ids[left], ids[right])
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    found = saved(node_members(items.mapInArrow(label, "label binary, id long"), depth), "nodes")
+    side = lambda k: items.select(F.col("id").alias(k), F.col("signature").alias(f"sig_{k}"))
+    pairs = found.filter("node IS NULL").select("a", "b").distinct()
+    near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare_pairs, "a long, b long")
+
+    crowds = found.filter("node IS NOT NULL").select("node", F.col("a").alias("id")).distinct()
+    sizes = crowds.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("n")).filter("n > 1")
+    members = crowds.join(F.broadcast(sizes), "node", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    own = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
+    spread = members.join(items, "id").withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    dealt = spread.select(
+        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+        "id", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "signature",
+    ).repartition("task").sortWithinPartitions("task")
+    return near.union(dealt.mapInArrow(compare_blocks, "a long, b long"))
+
+
 def neighbours(labels: DataFrame, depth: int) -> DataFrame:
     """Distinct pairs ``a < b`` of ids that follow each other closely in some tree.
 

@@ -1,11 +1,12 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines are compared by their sets of character shingles. MinHash bands with a high recall propose
-neighbours, the exact Jaccard similarity confirms them, and distributed union-find joins lines
-into components, of which the first line in the corpus stays.
+Lines are compared by their sets of character shingles. MinHash bands with a high recall bring lines
+together, those whose signatures look alike form candidate groups, and within a group the exact
+Jaccard similarity of every two lines decides. Distributed union-find joins similar lines into
+components, of which the first line in the corpus stays.
 
-Only hashes of lines travel through the shuffles; the texts of lines are fetched for proposed
-neighbours alone. A line that occurs very often is one item in all of this, since each task
+Only hashes of lines travel through the shuffles; the texts of lines are fetched for candidate
+groups alone. A line that occurs very often is one item in all of this, since each task
 passes it on once.
 """
 
@@ -20,17 +21,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import once
 from ledgerloom.llm.components import connected
-from ledgerloom.llm.forest import LABEL_VALUE, binary_rows, fixed_binary, neighbours, tree_labels
+from ledgerloom.llm.forest import LABEL_VALUE, fixed_binary, look_alikes
+from ledgerloom.llm.group_links import compare_groups
 from ledgerloom.llm.minhash import signatures
 from ledgerloom.llm.tables import saved
-from ledgerloom.llm.text_arrays import character_shingles, distinct, line_spans, span_hasher, text_slices, utf8
+from ledgerloom.llm.text_arrays import character_shingles, line_spans, span_hasher, text_slices, utf8
 from ledgerloom.sources.tables import read_table
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 BANDS = 8
 BAND_VALUES = 3
-LABEL_VALUES = 6  # a band's own minima and those of the next, which bring like lines together
+BLOCK_LINES = 1024
+# An estimate from n minima of a similarity s has the deviation sqrt(s * (1 - s) / n).
+CANDIDATE_SIMILARITY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * BAND_VALUES)) ** 0.5
 MIN_LINE_BYTES = 20
 RECENT_LINES = 300_000
 
@@ -72,31 +76,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["id", "signature"])
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch):
-            yield from tree_labels(batch.column("id"), binary_rows(batch.column("signature"), LABEL_VALUE), BANDS, LABEL_VALUES)
-
-
-def _shingles_by_row(texts: pa.Array, row_bits: int) -> np.ndarray:
-    """The distinct shingles of every text, sorted, with the text's number in the highest bits."""
-    data, offsets = utf8(texts)
-    shingles, at = character_shingles(data, offsets[:-1], offsets[1:], SHINGLE_CHARS)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(at))
-    return distinct(rows << np.uint64(64 - row_bits) | shingles >> np.uint64(row_bits))
-
-
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose lines have a high enough exact similarity."""
-    for batch in batches:
-        for part in text_slices(batch, "text_a"):
-            row_bits = len(part).bit_length()
-            per_row = lambda x, bits=row_bits, n=len(part): np.bincount((x >> np.uint64(64 - bits)).astype(np.int64), minlength=n)
-            a, b = (_shingles_by_row(part.column(k), row_bits) for k in ("text_a", "text_b"))
-            both = np.sort(np.concatenate([a, b]))
-            shared = per_row(both[1:][both[1:] == both[:-1]])
-            near = shared >= SIMILARITY * (per_row(a) + per_row(b) - shared)
-            yield part.select(["a", "b"]).filter(pa.array(near))
+        for part in text_slices(batch):
+            data, offsets = utf8(part.column("text"))
+            shingles, at = character_shingles(data, offsets[:-1], offsets[1:], SHINGLE_CHARS)
+            sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(at, at[1:], strict=False)]
+            columns = [part.column(k) for k in ("root", "id", "copies", "blocks")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sets)], names=["root", "id", "copies", "blocks", "shingles"])
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -108,20 +95,23 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     known = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     places = saved(known.mapInArrow(_places, "doc_id long, line int, id long"), "line-places")
+    prints = known.select("text").mapInArrow(_signatures, "id long, signature binary")
     # Ordering the bands reads them twice, so signatures are worked out only once.
-    prints = saved(known.select("text").mapInArrow(_signatures, "id long, signature binary"), "line-signatures")
-    pairs = saved(neighbours(prints.mapInArrow(_bands, "label binary, id long"), BAND_VALUES), "line-pairs")
+    items = saved(prints.dropDuplicates(["id"]), "line-signatures")
+    alike = look_alikes(items, BANDS, BAND_VALUES + 1, BAND_VALUES, CANDIDATE_SIMILARITY)
+    groups = saved(connected(alike), "line-groups")
 
-    # One place of each line in a pair is enough to fetch its text.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    where = places.join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("at"))
+    # One place of each line in a group is enough to fetch its text.
+    where = places.join(groups.select("id"), "id").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("at"))
     by_document = where.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "id")).alias("found"))
     line = lambda all_lines, x: F.struct(x["id"].alias("id"), F.get(all_lines, x["line"]).alias("text"))
     found = once(F.split("text", "\n"), lambda all_lines: F.transform("found", lambda x: line(all_lines, x)))
     fetched = known.join(by_document, "doc_id").select(F.inline(found))
-    lines = saved(fetched, "line-texts")
-    side = lambda k: lines.select(F.col("id").alias(k), F.col("text").alias(f"text_{k}"))
-    near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm, "a long, b long")
+    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
+    members = groups.join(blocks, "root").withColumn("copies", F.lit(1).cast("long"))
+    texts = fetched.dropDuplicates(["id"]).join(members, "id").select("root", "id", "copies", "blocks", "text")
+    sets = texts.mapInArrow(_shingle_sets, "root long, id long, copies long, blocks int, shingles binary")
+    near = compare_groups(sets, SIMILARITY).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
     component = F.coalesce("root", "id").alias("component")
     members = places.join(connected(near), "id", "left").select("doc_id", "line", component)

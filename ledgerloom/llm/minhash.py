@@ -29,6 +29,7 @@ def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     numbers = np.cumsum(uses > 1) - 1
     flat = numbers[flat]
     total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    columns = max(1, min(columns, int((uses > 1).sum())))
     order = np.argsort(flat, kind="stable")
     owners, flat = owners[order], flat[order]
     for low in range(0, int(uses[uses > 1].size), columns):

@@ -57,3 +57,18 @@ def test_columns_stay_and_rows_without_id_too(spark):
     assert cleaned.columns == docs.columns
     assert [r.n_chars for r in cleaned.collect()] == [26, 26, 26]
     assert clean_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_near_copies_among_thousands_of_lines_of_one_template(spark):
+    """Made-up lines that share two thirds of their text; every tenth has one near copy."""
+    rng = np.random.default_rng(7)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    draw = lambda n: "".join(rng.choice(letters, n))
+    template = draw(160)
+    lines = [template + draw(40) for _ in range(4000)]
+    copies = [x[:-10] + draw(10) for x in lines[::10]]
+    rows = list(enumerate(lines + copies))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    gone = {r.doc_id for r in drop_repeated_lines(docs).filter("n_repeated > 0").collect()}
+    assert not any(i < len(lines) for i in gone)
+    assert len(gone) >= 0.99 * len(copies)
