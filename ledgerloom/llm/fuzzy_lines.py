@@ -142,8 +142,11 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
 
 def clean_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents in their own columns with repeated lines gone and ``n_chars`` brought up to date."""
-    cleaned = drop_repeated_lines(documents.drop("n_chars"))
+    """The documents in their own columns with repeated lines gone and ``n_chars`` brought up to date.
+
+    Documents that have no text left once their repeated lines are gone are left out.
+    """
+    cleaned = drop_repeated_lines(documents.drop("n_chars")).filter("n_repeated = 0 OR text RLIKE '[^ \\\\t-\\\\r]'")
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(documents.columns)
