@@ -21,7 +21,6 @@ from ledgerloom.llm.tables import saved
 
 NODE_ITEMS = 16  # a node with more items is crowded
 BLOCK_ITEMS = 1024
-FOLLOWING = 4
 LABEL_VALUE = np.dtype(">u2")  # big-endian, so that bytes sort as the values do
 
 
@@ -189,38 +188,3 @@ def look_alikes(items: DataFrame, trees: int, length: int, depth: int, similarit
         "id", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "signature",
     ).repartition("task").sortWithinPartitions("task")
     return near.union(dealt.mapInArrow(compare_blocks, "a long, b long"))
-
-
-def neighbours(labels: DataFrame, depth: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of ids that follow each other closely in some tree.
-
-    Takes the rows of ``tree_labels``, whose labels are longer than ``depth``. Pairs share at least
-    the first ``depth`` minima and one of the rest, which items that are little alike rarely do.
-    An id may repeat within a tree.
-    """
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, ids = None, np.zeros(0, np.int64)
-        for batch in batches:
-            if not len(batch):
-                continue
-            seen = len(ids)
-            now = binary_rows(batch.column("label"), LABEL_VALUE)
-            labels = now if labels is None else np.concatenate([labels, now])
-            ids = np.concatenate([ids, np.asarray(batch.column("id"))])
-            new = np.append(True, (ids[1:] != ids[:-1]) | (labels[1:] != labels[:-1]).any(axis=1))
-            labels, ids = labels[new], ids[new]
-            found = []
-            for step in range(1, min(FOLLOWING, len(ids) - 1) + 1):
-                first = max(0, seen - step)
-                a, b = slice(first, len(ids) - step), slice(first + step, len(ids))
-                equal = labels[a] == labels[b]
-                same = (ids[a] != ids[b]) & equal[:, : depth + 1].all(axis=1) & equal[:, depth + 1 :].any(axis=1)
-                found.append(np.sort(np.stack([ids[a][same], ids[b][same]]), axis=0))
-            if found and sum(x.shape[1] for x in found):
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-            labels, ids = labels[-FOLLOWING:], ids[-FOLLOWING:]
-
-    ordered = labels.repartitionByRange("label", "id").sortWithinPartitions("label", "id")
-    return ordered.mapInArrow(match, "a long, b long").distinct()

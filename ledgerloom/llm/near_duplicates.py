@@ -1,9 +1,9 @@
 """Documents that share most of their word five-grams, by an n-gram Jaccard self-join.
 
 1. Texts with the same words fall into one class by a 128-bit digest, so copies cost one row.
-2. Each class gets a MinHash signature. An LSH forest orders the classes by parts of it, and
-   matches neighbours at ever shorter prefixes until the target recall (see ``forest``).
-3. Matches whose signatures look similar enough connect classes into candidate groups.
+2. Each class gets a MinHash signature. An LSH forest brings classes together that share a part
+   of it, at the longest prefix that meets the target recall (see ``forest``).
+3. Classes that share a prefix and whose signatures look similar enough form candidate groups.
 4. Within a group, the exact Jaccard similarity of every two classes decides. A large group is
    compared block by block in separate tasks, which return link counts, not pairs.
 """
@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.components import connected, roots
-from ledgerloom.llm.forest import LABEL_VALUE, binary_rows, fixed_binary, match_depth, neighbours, tree_labels
-from ledgerloom.llm.minhash import jaccard, signatures
+from ledgerloom.llm.components import connected
+from ledgerloom.llm.forest import LABEL_VALUE, fixed_binary, look_alikes, match_depth
+from ledgerloom.llm.group_links import compare_groups
+from ledgerloom.llm.minhash import signatures
 from ledgerloom.llm.tables import saved
 from ledgerloom.llm.text_arrays import mix, shingle_hashes, text_slices, utf8, word_hashes
 from ledgerloom.sources.tables import read_table
@@ -54,20 +55,6 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
-def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            minima = binary_rows(batch.column("signature"), LABEL_VALUE)
-            yield from tree_labels(batch.column("id"), minima, TREES, LABEL_DEPTH)
-
-
-def _look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            a, b = (binary_rows(batch.column(k), LABEL_VALUE) for k in ("sig_a", "sig_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= CANDIDATE_SIMILARITY))
-
-
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -77,41 +64,6 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(sets)], names=["root", "id", "copies", "blocks", "shingles"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the classes of each block, or of two blocks with each other."""
-    rows: list[dict] = []
-    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def close() -> None:
-        ids = np.array([r["id"] for r in rows])
-        copies = np.array([r["copies"] for r in rows])
-        block = np.array([r["block"] for r in rows])
-        linked = jaccard([np.frombuffer(r["shingles"], np.uint64) for r in rows]) >= SIMILARITY
-        linked &= ~np.eye(len(ids), dtype=bool)
-        if rows[0]["low"] != rows[0]["high"]:
-            linked &= block[:, None] != block[None, :]
-        a, b = np.nonzero(linked)
-        root = dict(zip(*roots(np.concatenate([ids, ids[a]]), np.concatenate([ids, ids[b]])), strict=True))
-        out.append((ids, np.array([root[x] for x in ids]), linked @ copies))
-        rows.clear()
-
-    def flush() -> pa.RecordBatch:
-        columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out, strict=True)]
-        out.clear()
-        return pa.RecordBatch.from_arrays(columns, names=["id", "root", "links"])
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            if rows and any(rows[0][k] != row[k] for k in ("group", "low", "high")):
-                close()
-            rows.append(row)
-        if out:
-            yield flush()
-    if rows:
-        close()
-        yield flush()
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``group_id`` and ``n_links`` of every row with a doc_id.
 
@@ -130,24 +82,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    labels = classes.mapInArrow(_labels, "label binary, id long")
-    pairs = neighbours(labels, match_depth(TREES, LABEL_DEPTH, SIMILARITY, TARGET_RECALL))
-    side = lambda k: classes.select(F.col("id").alias(k), F.col("signature").alias(f"sig_{k}"))
-    alike = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_look_alike, "a long, b long")
+    depth = match_depth(TREES, LABEL_DEPTH, SIMILARITY, TARGET_RECALL)
+    alike = look_alikes(classes.select("id", "signature"), TREES, LABEL_DEPTH, depth, CANDIDATE_SIMILARITY)
     groups = saved(connected(alike), "groups")
 
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
     members = groups.join(blocks, "root").join(classes.select("id", "copies"), "id")
     texts = members.join(known.withColumnRenamed("doc_id", "id"), "id").select("root", "id", "copies", "blocks", "text")
     sets = texts.mapInArrow(_shingle_sets, "root long, id long, copies long, blocks int, shingles binary")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    spread = sets.dropDuplicates(["id"]).withColumn("block", own).select(
-        F.col("root").alias("group"), "id", "copies", "shingles", "block",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    tasks = spread.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    dealt = tasks.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
-    compared = saved(dealt.mapInArrow(_compare, "id long, root long, links long"), "links")
+    compared = saved(compare_groups(sets.dropDuplicates(["id"]), SIMILARITY), "links")
     found = connected(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
 
