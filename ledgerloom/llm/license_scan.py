@@ -2,11 +2,14 @@
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright lines and spelling.
 The canonical form has none of these, so a known text is found by an exact join on its digest. The
-whole text of a document is looked up, and each of its lines, which is how notices appear.
+whole text of a document is looked up, and each of its lines and paragraphs, which is how notices and
+file headers appear. The folder ``licenses`` holds full texts, each named by its SPDX identifier.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ SPELLINGS = [
     ("sub license", "sublicense"), ("whilst", "while"), ("percent", "per cent"), ("https", "http"),
 ]
 # A wrapped sentence may start with "copyright holders", so a name line needs a sign, a year or "by".
-COPYRIGHT_LINE = r"^\W*((copyright\s*)?(\(c\)|©)|copyright\s+(by\b|\d{4})).*|^\W*all rights reserved\W*$"
+# "(c) You must" is a clause of a licence.
+COPYRIGHT_LINE = r"^\W*((copyright\s*)?(\(c\)(?!\s+you must)|©)|copyright\s+(by\b|\d{4})).*|^\W*all rights reserved\W*$"
 
 PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted"""
@@ -41,6 +45,43 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at"""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at"""
+GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."""
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifiers with whole licences, also without the advice that follows their terms."""
+    texts = [(x.name.removesuffix(".txt"), x.read_text("utf-8")) for x in files(__package__).joinpath("licenses").iterdir() if x.name.endswith(".txt")]
+    end = "END OF TERMS AND CONDITIONS"
+    texts += [(spdx, text[: text.index(end) + cut]) for spdx, text in texts if end in text for cut in (0, len(end))]
+    bsd = dict(texts)["BSD-3-Clause"].replace("the University", "the copyright holder").replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")
+    bsd = bsd.replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+    third, rest = bsd.index("3. Neither"), bsd.index("THIS SOFTWARE IS")
+    for spdx, text in (("BSD-3-Clause", bsd), ("BSD-2-Clause", bsd[:third] + bsd[rest:])):
+        texts += [(spdx, text), (spdx, text.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "))]
+    return texts
+
+
+def file_headers() -> list[tuple[str, str]]:
+    """SPDX identifiers with the paragraphs that licences ask to be put at the top of files."""
+    url = "http://mozilla.org/MPL/2.0/"
+    found = [("Apache-2.0", APACHE_HEADER), ("Apache-2.0", f"{APACHE_HEADER} http://www.apache.org/licenses/LICENSE-2.0")]
+    found += [("MPL-2.0", f"{MPL_HEADER} {url}")]
+    for short, name, versions in (
+        ("GPL", "GNU General Public License", ("2", "3")),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+        ("AGPL", "GNU Affero General Public License", ("3",)),
+    ):
+        for v in versions:
+            spdx = f"{short}-{v if '.' in v else v + '.0'}-or-later"
+            found += [(spdx, GNU_HEADER.format(work=x, name=name, version=v)) for x in ("program", "library", "file", "software")]
+    return found
+
+
 def known_texts() -> list[tuple[str, str]]:
     """SPDX identifiers with the licence texts and one-line notices that stand for them."""
     named = [("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "BSD 2-Clause License")]
@@ -60,7 +101,7 @@ def known_texts() -> list[tuple[str, str]]:
     notices += [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx, _ in named]
     keep = ", provided that the above copyright notice and this permission notice appear in all copies."
     full = [("MIT", MIT), ("ISC", f"{PERMISSION}{keep}\n{ISC_END}"), ("0BSD", f"{PERMISSION}.\n{ISC_END}")]
-    return notices + full + [(spdx, f"{name}\n{text}") for spdx, text in full for name in (f"{spdx} License", f"The {spdx} License")]
+    return notices + full_texts() + file_headers() + full + [(spdx, f"{name}\n{text}") for spdx, text in full for name in (f"{spdx} License", f"The {spdx} License")]
 
 
 def _plain(line: Column) -> Column:
@@ -76,13 +117,16 @@ def _spelled(text: Column) -> Column:
 
 
 def canonical_units(documents: DataFrame, *carried: str) -> DataFrame:
-    """A row for each whole text and each line of several: ``digest``, ``whole`` and what is carried."""
-    lines = F.filter(F.transform(F.split("text", "\n"), _plain), lambda x: x != "")
-    units = F.when(F.size("_lines") == 1, F.array(F.struct(F.lit(True).alias("whole"), F.col("_lines")[0].alias("text"))))
-    each = F.transform("_lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("_lines", " ").alias("text")))
-    split = documents.select(*carried, lines.alias("_lines")).filter(F.size("_lines") > 0)
-    rows = split.select(*carried, F.inline(units.otherwise(F.concat(whole, each))))
+    """A row for each whole text, and for each line and longer paragraph of several: ``digest``, ``whole`` and what is carried."""
+    unit = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("text"))
+    plain = F.btrim(F.array_join(F.transform(F.split("text", "\n"), _plain), "\n"), F.lit("\n"))
+    split = documents.select(*carried, plain.alias("_plain")).filter("_plain != ''")
+    split = split.select(*carried, F.split("_plain", "\n+").alias("_lines"), F.split("_plain", "\n\n+").alias("_parts"))
+    whole = F.array(unit(True, F.array_join("_lines", " ")))
+    lines = F.when(F.size("_lines") > 1, F.transform("_lines", lambda x: unit(False, x))).otherwise(F.array())
+    longer = F.filter("_parts", lambda x: F.contains(x, F.lit("\n")))
+    parts = F.when(F.size("_parts") > 1, F.transform(longer, lambda x: unit(False, F.replace(x, F.lit("\n"), F.lit(" "))))).otherwise(F.array())
+    rows = split.select(*carried, F.inline(F.concat(whole, lines, parts)))
     return rows.select(*carried, "whole", F.sha2(_spelled(F.col("text")), 256).alias("digest"))
 
 

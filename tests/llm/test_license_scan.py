@@ -1,4 +1,4 @@
-from ledgerloom.llm.license_scan import MIT, known_texts, scan_licenses
+from ledgerloom.llm.license_scan import APACHE_HEADER, MIT, full_texts, known_texts, scan_licenses
 
 
 def test_finds_licences_in_any_dress(spark):
@@ -20,3 +20,14 @@ def test_no_text_stands_for_two_licences(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(known_texts())], "doc_id long, text string")
     got = scan_licenses(docs, known).filter("whole_text").groupBy("doc_id").count()
     assert got.filter("count > 1").count() == 0 and got.count() == len(known_texts())
+
+
+def test_finds_whole_licences_and_wrapped_file_headers(spark):
+    texts = full_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {x for x, _ in texts}
+    header = "# Copyright 2020 Someone\n#\n# " + APACHE_HEADER.replace("\n", "\n# ") + "\n#\n#   http://example.org\n\nimport os\n"
+    rows = [(i, text.upper()) for i, (_, text) in enumerate(texts)] + [(-1, header)]
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert {(r.doc_id, r.license_id) for r in got if r.whole_text} == {(i, spdx) for i, (spdx, _) in enumerate(texts)}
+    assert [(r.license_id, r.n_found) for r in got if r.doc_id == -1] == [("Apache-2.0", 1)]
