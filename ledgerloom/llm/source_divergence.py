@@ -158,16 +158,21 @@ def source_divergence(
     ``term_counts`` for nulls and repeated rows.
     """
     counts = saved(term_counts(documents), "term-counts")
-    by_term = counts.where("term IS NOT NULL").groupBy("lang", "term").agg(
-        F.sum("documents").alias("in_documents"),
-        F.sum("occurrences").alias("in_lang"),
-        F.map_from_entries(F.collect_list(F.struct("source", "occurrences"))).alias("in_source"),
+    found = counts.where("term IS NOT NULL")
+    # Most terms are rare and end here, before any row per term is gathered.
+    common = found.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
+    common = common.where(F.col("documents") >= least_documents).select("lang", "term")
+    kept = saved(
+        found.join(common, ["lang", "term"]).groupBy("lang", "term").agg(
+            F.sum("occurrences").alias("in_lang"),
+            F.map_from_entries(F.collect_list(F.struct("source", "occurrences"))).alias("in_source"),
+        ),
+        "kept-terms",
     )
-    kept = saved(by_term.where(F.col("in_documents") >= least_documents).drop("in_documents"), "kept-terms")
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    found = kept.select("lang", F.explode("in_source").alias("source", "occurrences"))
-    totals = found.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
+    spread = kept.select("lang", "term", "in_lang", F.explode("in_source").alias("source", "occurrences"))
+    totals = spread.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
     groups = saved(
         counts.where("term IS NULL").select("lang", "source")
         .join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
@@ -191,8 +196,7 @@ def source_divergence(
     pairs = every.join(sums.groupBy("lang", "i", "j").agg(F.sum("value").alias("value")), ["lang", "i", "j"], "left")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    used = kept.select("lang", "term", "in_lang", F.explode("in_source").alias("source", "occurrences"))
-    own = used.where("occurrences > 0").join(groups, ["lang", "source"])
+    own = spread.where("occurrences > 0").join(groups, ["lang", "source"])
     excess = _share(F.col("occurrences"), F.col("total"), F.col("terms")) - _share(
         F.col("in_lang"), F.col("lang_total"), F.col("terms")
     )
