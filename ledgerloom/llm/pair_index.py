@@ -27,7 +27,7 @@ from ledgerloom.llm.token_alignment import aligner
 from ledgerloom.sources.tables import read_table
 
 BLOCK_DOCUMENTS = 1 << 16
-BLOCK_POSTINGS = 4_000_000
+BLOCK_POSTINGS = 2_000_000
 ROWS_AT_ONCE = 5000
 
 _INDEX = pa.schema([
@@ -130,7 +130,8 @@ def index_pairs(documents: DataFrame, byte_level_path: str, sentencepiece_path:
                 distinct, number = np.unique(found.link_pair, return_inverse=True)
                 linked, counts = np.unique(number * len(part) + found.link_text, return_counts=True)
                 if len(linked):
-                    held.append((distinct[linked // len(part)], linked % len(part) + place, counts))
+                    places = (linked % len(part) + place).astype(np.int32)
+                    held.append((distinct[linked // len(part)], places, counts.astype(np.int32)))
                 place += len(part)
                 postings += len(linked)
         if held:
@@ -157,7 +158,9 @@ def pair_counts(index: DataFrame) -> DataFrame:
     )
     counts = saved(counts, "pair-counts")
     most = counts.groupBy("a").agg(F.max("documents").alias("most"))
-    return counts.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
+    best = counts.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
+    # Written, its size is known: Spark then takes a small table to the postings instead of moving them.
+    return saved(best, "pair-scores")
 
 
 def document_scores(index: DataFrame, counts: DataFrame) -> DataFrame:

@@ -11,21 +11,13 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ledgerloom.llm.token_ids import byte_level_alphabet
+
 # A single blank or line feed between other characters: no token of either tokenizer reaches across its start.
 CHUNK_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
 CACHED_CHUNKS = 250_000
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable bytes stand for themselves; the others follow in order from character 256 on.
-    """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Alignment(NamedTuple):
     """Two tokenizations of the same bytes. Links are pairs of tokens that share bytes."""
 

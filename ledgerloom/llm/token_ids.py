@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -11,12 +13,25 @@ from tokenizers import Tokenizer
 END_ID = 2
 CACHED_WORDS = 400_000
 
+# Latin letters that lower-casing and composing leave one letter each, then up to three marks.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įĲ-ſ]*)([!-&(-/:-@\[-`{-~]{0,3})")
+
 
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_level_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable bytes stand for themselves; the others follow in order from character 256 on.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, an end id after each text.
 
@@ -32,8 +47,9 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         self._by_word = self._encode(["a b"]) == [b"".join(self._encode(["a", "b"]))]
         # A word of plain letters may need only the tokenizer's model, which is several times faster.
-        self._marks = dict(zip(["", ".", ","], self._encode(["", ".", ","]), strict=True))
-        samples = ["Harbour", "the", "Winterly,", "x."]
+        self._bytes = {b: c for c, b in byte_level_alphabet().items()}
+        self._marks = {"": b""}
+        samples = ["Harbour", "the", "Winterly,", "x.", "Élèves%%%", "straße", "(*)"]
         self._plain = self._by_word and [self._letters(x) for x in samples] == self._encode(samples)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -41,13 +57,20 @@ class TextEncoder:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     def _letters(self, word: str) -> bytes | None:
-        """Ids of a word of A-Z and a-z, also with a full stop or comma; None for any other."""
-        mark = word[-1:] if word[-1:] in (".", ",") else ""
-        body = word[: len(word) - len(mark)]
-        if not (body.isascii() and body.isalpha()):
+        """Ids of a word of Latin letters, also with a few marks after them; None for any other."""
+        found = PLAIN_WORD.fullmatch(word)
+        if not found:
             return None
-        ids = [x.id for x in self._tokenizer.model.tokenize(body.lower())]
-        return np.array(ids, dtype="<u4").tobytes() + self._marks[mark]
+        letters, marks = found.groups()
+        if marks not in self._marks:
+            self._marks[marks] = self._encode([marks])[0]
+        if not letters:
+            return self._marks[marks]
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._bytes)
+        ids = [x.id for x in self._tokenizer.model.tokenize(letters)]
+        return array("I", ids).tobytes() + self._marks[marks]
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         plain = {w: ids for w in words if (ids := self._letters(w)) is not None} if self._plain else {}

@@ -26,7 +26,8 @@ def test_balance_evens_out_attention_cost():
 
 def test_encoder_equals_encoding_whole_texts():
     whole = Tokenizer.from_file(default_tokenizer())
-    odd = ["Harbours, HARBOURS. harbours., a. ,. don't. Straße, naïve.", "", "It's a  test,\nwith\ttabs and é ÀÉ 12345", " \x1c lead", "x" * 5000, "a <|endoftext|> b"]
+    odd = ["Harbours, HARBOURS. harbours., a. ,. don't. Straße, naïve.", "", "It's a  test,\nwith\ttabs and é ÀÉ 12345", " \x1c lead", "x" * 5000, "a <|endoftext|> b",
+           "ÉLÈVES%%% Ŀ ŉ İstanbul ıſ ß. (*) --- ---- e\u0301t\u00e9, '' 's. it's. ÿ×÷ ĳĲ &&& a.b <|x|>"]
     encode = TextEncoder(default_tokenizer())
     for text in odd:
         assert np.frombuffer(encode(text), "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]

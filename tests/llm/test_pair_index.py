@@ -8,7 +8,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import pair_index, token_alignment
-from ledgerloom.llm.token_alignment import Aligner, byte_level_alphabet
+from ledgerloom.llm.token_alignment import Aligner
+from ledgerloom.llm.token_ids import byte_level_alphabet
 
 TEXTS = [
     "Harbours freeze in winter, and in winter harbours sleep.\nThe ice is thick.",
@@ -79,7 +80,7 @@ def test_bitmaps_keep_counts():
         assert pair_index.documents_in(planes) == n
 
 
-@pytest.mark.parametrize("postings", [4_000_000, 10])
+@pytest.mark.parametrize("postings", [2_000_000, 10])
 def test_scores_equal_brute_force(spark, tmp_path, monkeypatch, paths, postings):
     texts = [*TEXTS, *TEXTS[:3], *(f"winter {i % 7} harbours, {'ice ' * (i % 5)}" for i in range(60))]
     table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, n_a long")
