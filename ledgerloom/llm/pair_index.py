@@ -28,6 +28,7 @@ from ledgerloom.sources.tables import read_table
 
 BLOCK_DOCUMENTS = 1 << 16
 BLOCK_POSTINGS = 2_000_000
+BROADCAST_PAIRS = 1_000_000  # about 20 MB
 ROWS_AT_ONCE = 5000
 
 _INDEX = pa.schema([
@@ -159,7 +160,6 @@ def pair_counts(index: DataFrame) -> DataFrame:
     counts = saved(counts, "pair-counts")
     most = counts.groupBy("a").agg(F.max("documents").alias("most"))
     best = counts.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
-    # Written, its size is known: Spark then takes a small table to the postings instead of moving them.
     return saved(best, "pair-scores")
 
 
@@ -186,7 +186,9 @@ def document_scores(index: DataFrame, counts: DataFrame) -> DataFrame:
                 np.add.at(sums, places, np.outer(links, [1, row["best"], row["documents"]]))
         yield from settle()
 
-    postings = index.where("a IS NOT NULL").select("block", "a", "b", "planes").join(counts, ["a", "b"])
+    # A small table of pairs goes to the postings; beside a large one they are shuffled.
+    pairs = F.broadcast(counts) if counts.count() <= BROADCAST_PAIRS else counts
+    postings = index.where("a IS NOT NULL").select("block", "a", "b", "planes").join(pairs, ["a", "b"])
     blocks = postings.select("block", "planes", "documents", "best").repartition("block").sortWithinPartitions("block")
     return blocks.mapInArrow(score, "block long, place int, n_best long, count_sum long")
 

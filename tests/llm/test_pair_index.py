@@ -86,6 +86,7 @@ def test_scores_equal_brute_force(spark, tmp_path, monkeypatch, paths, postings)
     table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, n_a long")
     table.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr(pair_index, "BLOCK_POSTINGS", postings)
+    monkeypatch.setattr(pair_index, "BROADCAST_PAIRS", postings)
     rows = {r.doc_id: r for r in pair_index.run_token_alignment(spark, str(tmp_path)).collect()}
     found = [whole_text(paths, t) for t in texts]
     documents = Counter(pair for *_, links in found for pair in set(links))
