@@ -43,9 +43,9 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
     )
 
 
-def course_terms(hours: np.ndarray) -> np.ndarray:
-    """A constant and the harmonics of every course, one row per hour."""
-    angles = [2 * np.pi * k * hours / period for period, n in COURSES for k in range(1, n + 1)]
+def course_terms(hours: np.ndarray, longest: float) -> np.ndarray:
+    """A constant and the harmonics of every course of at most ``longest`` hours, one row per hour."""
+    angles = [2 * np.pi * k * hours / period for period, n in COURSES if period <= longest for k in range(1, n + 1)]
     return np.stack([np.ones(len(hours)), *(f(a) for a in angles for f in (np.sin, np.cos))], axis=1)
 
 
@@ -54,7 +54,8 @@ def expected_loads(hours: np.ndarray, readings: np.ndarray, loads: np.ndarray, w
     if not readings.sum():
         return np.zeros(len(wanted))
     mean = loads.sum() / readings.sum()
-    terms = course_terms(hours)
+    known = wanted[0] - hours[0]  # a course has to be seen whole before it can be told from a new level
+    terms = course_terms(hours, known)
     doubt = np.full(terms.shape[1], PENALTY)
     doubt[0] = 1e-9
     # The squared error of an hour's mean counts once per reading in it.
@@ -63,7 +64,7 @@ def expected_loads(hours: np.ndarray, readings: np.ndarray, loads: np.ndarray, w
     lately = hours >= wanted[0] - LEVEL_HOURS
     fitted = np.maximum(mean + terms[lately] @ fit, 0) @ readings[lately]
     level = (loads[lately].sum() + LEVEL_DOUBT * mean) / (fitted + LEVEL_DOUBT * mean)
-    return np.maximum(mean + course_terms(wanted) @ fit, 0) * level
+    return np.maximum(mean + course_terms(wanted, known) @ fit, 0) * level
 
 
 def _site_forecast(weeks_back: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
