@@ -35,45 +35,44 @@ BAND_VALUES = 3
 BLOCK_LINES = 1024
 # An estimate from n minima of a similarity s has the deviation sqrt(s * (1 - s) / n).
 CANDIDATE_SIMILARITY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * BAND_VALUES)) ** 0.5
-MIN_LINE_BYTES = 20
+FUZZY_LINE_BYTES = 20
+WORD_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 RECENT_LINES = 300_000
-
-
-def _lines(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Data, text number, line number, start, stop and id of each line that is long enough."""
-    data, offsets = utf8(part.column("text"))
-    rows, starts, stops = line_spans(data, offsets)
-    first = np.searchsorted(rows, np.arange(len(part)))
-    numbers = np.arange(len(rows)) - first[rows]
-    keep = stops - starts >= MIN_LINE_BYTES
-    rows, numbers, starts, stops = rows[keep], numbers[keep], starts[keep], stops[keep]
-    return data, rows, numbers, starts, stops, span_hasher(data)(starts, stops).view(np.int64)
+PLACE = ("doc_id", "text_key", "line")  # in the order that tells which of like lines stays
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch):
-            _, rows, numbers, _, _, ids = _lines(part)
-            columns = [part.column("doc_id").take(pa.array(rows)), pa.array(numbers.astype(np.int32)), pa.array(ids)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "id"])
+    """Place and id of every line that holds a word, and the signatures of those that the task hasn't just passed on.
 
-
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of the lines that the task hasn't just passed on."""
+    Short lines have no signature: one changed letter makes another line of them.
+    """
     recent: set[int] = set()
     for batch in batches:
         for part in text_slices(batch):
-            data, _, _, starts, stops, ids = _lines(part)
-            ids, first = np.unique(ids, return_index=True)
-            new = np.array([x not in recent for x in ids.tolist()], dtype=bool)
-            ids, first = ids[new], first[new]
+            data, offsets = utf8(part.column("text"))
+            rows, starts, stops = line_spans(data, offsets)
+            first = np.searchsorted(rows, np.arange(len(part)))
+            numbers = np.arange(len(rows)) - first[rows]
+            letters = np.append(0, np.cumsum(WORD_BYTES[data]))
+            keep = letters[stops] > letters[starts]
+            rows, numbers, starts, stops = rows[keep], numbers[keep], starts[keep], stops[keep]
+            ids = span_hasher(data)(starts, stops).view(np.int64)
+
+            long = np.flatnonzero(stops - starts >= FUZZY_LINE_BYTES)
+            distinct, new = np.unique(ids[long], return_index=True)
+            unseen = np.array([x not in recent for x in distinct.tolist()], dtype=bool)
+            new = long[new[unseen]]
             if len(recent) > RECENT_LINES:
                 recent.clear()
-            recent.update(ids.tolist())
-            shingles, offsets = character_shingles(data, starts[first], stops[first], SHINGLE_CHARS)
-            minima = signatures(shingles, offsets, BANDS * BAND_VALUES) >> np.uint32(16)
-            columns = [pa.array(ids), fixed_binary(minima.astype(LABEL_VALUE))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "signature"])
+            recent.update(distinct[unseen].tolist())
+            shingles, at = character_shingles(data, starts[new], stops[new], SHINGLE_CHARS)
+            minima = signatures(shingles, at, BANDS * BAND_VALUES) >> np.uint32(16)
+            which = np.full(len(ids), -1)
+            which[new] = np.arange(len(new))
+            found = fixed_binary(minima.astype(LABEL_VALUE)).take(pa.array(which, mask=which < 0))
+            keys = [part.column(k).take(pa.array(rows)) for k in ("doc_id", "text_key")]
+            columns = [*keys, pa.array(numbers.astype(np.int32)), pa.array(ids), found]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "line", "id", "signature"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,26 +86,29 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``lines``, the numbers (from 0) of its lines that repeat an earlier one.
+    """``doc_id``, ``text_key`` and ``lines``, the numbers (from 0) of its lines that repeat an earlier one.
 
-    Earlier means a smaller doc_id, or the same one and a smaller line number. Lines of under 20
-    bytes are never repeats: braces, blank lines and short answers say nothing alone. Case A-Z
-    doesn't count. Rows without a doc_id or without such lines don't appear.
+    Earlier means a smaller doc_id, then a smaller ``text_key`` (the text's ``xxhash64``), then a smaller line number.
+    Rows that repeat both doc_id and text are one document. Lines without a letter or digit never repeat; those of
+    under 20 bytes repeat only when equal. Case A-Z doesn't count. Rows without a doc_id don't appear.
     """
-    known = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    places = saved(known.mapInArrow(_places, "doc_id long, line int, id long"), "line-places")
-    prints = known.select("text").mapInArrow(_signatures, "id long, signature binary")
-    # Ordering the bands reads them twice, so signatures are worked out only once.
+    known = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").filter("doc_id IS NOT NULL")
+    lines = saved(
+        known.mapInArrow(_places, "doc_id long, text_key long, line int, id long, signature binary"), "line-places"
+    )
+    places = lines.drop("signature")
+    # Ordering the bands reads them twice, so each line's signature is picked only once.
+    prints = lines.filter("signature IS NOT NULL").select("id", "signature")
     items = saved(prints.dropDuplicates(["id"]), "line-signatures")
     alike = look_alikes(items, BANDS, BAND_VALUES + 1, BAND_VALUES, CANDIDATE_SIMILARITY)
     groups = saved(connected(alike), "line-groups")
 
     # One place of each line in a group is enough to fetch its text.
-    where = places.join(groups.select("id"), "id").groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-    by_document = where.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "id")).alias("found"))
+    where = places.join(groups.select("id"), "id").groupBy("id").agg(F.min(F.struct(*PLACE)).alias("at"))
+    by_document = where.groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.struct("at.line", "id")).alias("found"))
     line = lambda all_lines, x: F.struct(x["id"].alias("id"), F.get(all_lines, x["line"]).alias("text"))
     found = once(F.split("text", "\n"), lambda all_lines: F.transform("found", lambda x: line(all_lines, x)))
-    fetched = known.join(by_document, "doc_id").select(F.inline(found))
+    fetched = known.join(by_document, ["doc_id", "text_key"]).select(F.inline(found))
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
     members = groups.join(blocks, "root").withColumn("copies", F.lit(1).cast("long"))
     texts = fetched.dropDuplicates(["id"]).join(members, "id").select("root", "id", "copies", "blocks", "text")
@@ -114,31 +116,32 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     near = compare_groups(sets, SIMILARITY).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
     component = F.coalesce("root", "id").alias("component")
-    members = places.join(connected(near), "id", "left").select("doc_id", "line", component)
-    firsts = members.groupBy("component").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")
-    ).filter("n > 1")
-    again = members.join(firsts, "component").filter(F.struct("doc_id", "line") != F.col("first"))
-    return again.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    members = places.join(connected(near), "id", "left").select("doc_id", "text_key", "line", component)
+    firsts = members.groupBy("component").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Written first, so that the places of a line found everywhere can be dealt to many tasks.
+    again = members.join(saved(firsts, "first-lines"), "component").filter(F.struct(*PLACE) != F.col("first"))
+    return again.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without their repeated lines, plus ``n_lines`` and ``n_repeated``.
 
     A document all of whose lines repeat keeps an empty text; a null text stays null and has no
-    lines. Columns named ``n_lines`` or ``n_repeated`` are replaced.
+    lines. Columns named ``n_lines`` or ``n_repeated`` are replaced. See ``repeated_lines`` for ties.
     """
-    repeats = repeated_lines(documents).withColumnRenamed("lines", "_repeats")
-    joined = documents.join(repeats, "doc_id", "left")
-    rest = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeats"))
-    kept = once(F.split("text", "\n"), lambda lines: F.transform(rest(lines), lambda i: F.get(lines, i)))
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    rows = documents.select(F.struct("*").alias("row"))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    joined = rows.join(repeated_lines(documents), same, "left")
+    text = F.col("row.text")
+    rest = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
+    kept = once(F.split(text, "\n"), lambda lines: F.transform(rest(lines), lambda i: F.get(lines, i)))
+    changed = {"text": F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n"))}
     counts = {
-        "n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long"),
-        "n_repeated": F.coalesce(F.size("_repeats"), F.lit(0)).cast("long"),
+        "n_lines": F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("long"),
+        "n_repeated": F.coalesce(F.size("lines"), F.lit(0)).cast("long"),
     }
-    columns = [c for c in documents.columns if c not in counts]
-    return joined.withColumns(counts).withColumn("text", text).select(*columns, *counts)
+    columns = [changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c not in counts]
+    return joined.select(*columns, *(value.alias(c) for c, value in counts.items()))
 
 
 def clean_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -133,6 +133,7 @@ def pack_documents(
         settle()
         if ready:
             yield flush()
+        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return documents.select("doc_id", "text").mapInArrow(pack, schema)

@@ -10,12 +10,14 @@ def shingles(line):
 
 def brute_force(texts):
     """Each text without lines that are linked, however indirectly, to an earlier line."""
-    lines = [(d, k, x) for d in sorted(texts) for k, x in enumerate((texts[d] or "").split("\n")) if len(x.encode()) >= 20]
+    lines = [(d, k, x) for d in sorted(texts) for k, x in enumerate((texts[d] or "").split("\n")) if any(map(str.isalnum, x))]
+    fuzzy = [len(x.encode()) >= 20 for _, _, x in lines]
     sets = [shingles(x) for _, _, x in lines]
     group = list(range(len(lines)))
     for i in range(len(lines)):
         for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            near = fuzzy[i] and fuzzy[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+            if near or lines[i][2].lower() == lines[j][2].lower():
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     gone = {lines[i][:2] for i in range(len(lines)) if group[i] != i}
@@ -30,7 +32,7 @@ def made_texts():
     rng = np.random.default_rng(4)
     line = lambda: " ".join(f"wört{x}" for x in rng.integers(0, 5000, 12))
     stock = [line() for _ in range(6)]
-    texts = {0: None, 1: "", 2: "short\nshort\n\n", 3: "\n".join([stock[0]] * 3)}
+    texts = {0: None, 1: "", 2: "short\nSHORT\n\n}\n}\n", 3: "\n".join([stock[0]] * 3)}
     for d in range(4, 50):
         parts = [line() for _ in range(3)]
         parts.insert(int(rng.integers(0, 4)), stock[d % 6] if d % 3 else stock[d % 6].upper().replace("Ö", "ö"))
@@ -48,6 +50,15 @@ def test_equal_to_brute_force(spark):
     assert {i: r.text for i, r in got.items()} == want
     assert all(r.n_lines == (0 if texts[i] is None else texts[i].count("\n") + 1) for i, r in got.items())
     assert got[3].n_repeated == 2 and got[1].n_repeated == 0
+    assert got[2].text == "short\n\n}\n}\n"
+
+
+def test_rows_that_share_a_doc_id_keep_their_own_lines(spark):
+    a, b = "the harbour froze in the first week", "a ship left port on the second day"
+    rows = [(3, a, "x"), (5, a, "y"), (5, b, "z"), (6, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _repeats string").repartition(3)
+    got = sorted(map(tuple, drop_repeated_lines(docs).select("doc_id", "_repeats", "text").collect()))
+    assert got == [(3, "x", a), (5, "y", ""), (5, "z", b), (6, None, None)]
 
 
 def test_columns_stay_and_rows_without_id_too(spark):
