@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import saved
+from ledgerloom.llm.tables import frugal, saved
 
 ONE_TASK_LINKS = 2_000_000
 PIECE_LINKS = 500_000
@@ -74,7 +74,7 @@ def connected(links: DataFrame) -> DataFrame:
     forest. When what is left fits one task's memory, one task finishes; otherwise star steps do,
     each saved to the shared folder, until a step changes nothing. No links give no rows.
     """
-    left = saved(links.select("a", "b").mapInArrow(_contract, "a long, b long"), "links")
+    left = saved(links.select("a", "b").mapInArrow(frugal(_contract), "a long, b long"), "links")
     before = None
     while left.count() > ONE_TASK_LINKS:
         left = saved(_star_step(left), "stars")
@@ -82,4 +82,4 @@ def connected(links: DataFrame) -> DataFrame:
         if now == before:
             return left.select(F.col("a").alias("id"), F.col("b").alias("root"))
         before = now
-    return left.coalesce(1).mapInArrow(_contract, "a long, b long").toDF("id", "root")
+    return left.coalesce(1).mapInArrow(frugal(_contract), "a long, b long").toDF("id", "root")

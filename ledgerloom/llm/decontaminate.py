@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import frugal
 from ledgerloom.llm.text_arrays import SPACES, mix, powers, text_slices, utf8
 from ledgerloom.sources.tables import read_table
 
@@ -201,7 +202,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         columns += [pa.array(scores, pa.int32()), pa.array(ends, pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "score", "text_end"])
 
-        found = found.union(documents.select("doc_id", "text").mapInArrow(scan, PASSAGES))
+        found = found.union(documents.select("doc_id", "text").mapInArrow(frugal(scan), PASSAGES))
     return found
 
 
@@ -217,7 +218,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     keep[[row for row, *_ in find_passages(part.column("text"), shared.value)]] = False
                     yield part.filter(pa.array(keep))
 
-        documents = documents.mapInArrow(clean, documents.schema)
+        documents = documents.mapInArrow(frugal(clean), documents.schema)
     return documents
 
 

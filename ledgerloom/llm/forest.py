@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import saved
+from ledgerloom.llm.tables import frugal, saved
 
 NODE_ITEMS = 16  # a node with more items is crowded
 BLOCK_ITEMS = 1024
@@ -101,7 +101,7 @@ def node_members(labels: DataFrame, depth: int) -> DataFrame:
             labels, ids = labels[stop:], ids[stop:]
 
     ordered = labels.repartitionByRange("label", "id").sortWithinPartitions("label", "id")
-    return ordered.mapInArrow(match, "a long, b long, node binary")
+    return ordered.mapInArrow(frugal(match), "a long, b long, node binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -173,10 +173,10 @@ def look_alikes(items: DataFrame, trees: int, length: int, depth: int, similarit
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    found = saved(node_members(items.mapInArrow(label, "label binary, id long"), depth), "nodes")
+    found = saved(node_members(items.mapInArrow(frugal(label), "label binary, id long"), depth), "nodes")
     side = lambda k: items.select(F.col("id").alias(k), F.col("signature").alias(f"sig_{k}"))
     pairs = found.filter("node IS NULL").select("a", "b").distinct()
-    near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare_pairs, "a long, b long")
+    near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(frugal(compare_pairs), "a long, b long")
 
     crowds = found.filter("node IS NOT NULL").select("node", F.col("a").alias("id")).distinct()
     sizes = crowds.groupBy("node").agg(F.ceil(F.count("*") / BLOCK_ITEMS).cast("int").alias("n")).filter("n > 1")
@@ -187,4 +187,4 @@ def look_alikes(items: DataFrame, trees: int, length: int, depth: int, similarit
         F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
         "id", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "signature",
     ).repartition("task").sortWithinPartitions("task")
-    return near.union(dealt.mapInArrow(compare_blocks, "a long, b long"))
+    return near.union(dealt.mapInArrow(frugal(compare_blocks), "a long, b long"))

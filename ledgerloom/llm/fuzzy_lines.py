@@ -24,7 +24,7 @@ from ledgerloom.llm.components import connected
 from ledgerloom.llm.forest import LABEL_VALUE, fixed_binary, look_alikes
 from ledgerloom.llm.group_links import compare_groups
 from ledgerloom.llm.minhash import signatures
-from ledgerloom.llm.tables import saved
+from ledgerloom.llm.tables import frugal, saved
 from ledgerloom.llm.text_arrays import character_shingles, line_spans, span_hasher, text_slices, utf8
 from ledgerloom.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     known = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").filter("doc_id IS NOT NULL")
     lines = saved(
-        known.mapInArrow(_places, "doc_id long, text_key long, line int, id long, signature binary"), "line-places"
+        known.mapInArrow(frugal(_places), "doc_id long, text_key long, line int, id long, signature binary"), "line-places"
     )
     places = lines.drop("signature")
     # Ordering the bands reads them twice, so each line's signature is picked only once.
@@ -112,7 +112,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
     members = groups.join(blocks, "root").withColumn("copies", F.lit(1).cast("long"))
     texts = fetched.dropDuplicates(["id"]).join(members, "id").select("root", "id", "copies", "blocks", "text")
-    sets = texts.mapInArrow(_shingle_sets, "root long, id long, copies long, blocks int, shingles binary")
+    sets = texts.mapInArrow(frugal(_shingle_sets), "root long, id long, copies long, blocks int, shingles binary")
     near = compare_groups(sets, SIMILARITY).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
     component = F.coalesce("root", "id").alias("component")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import roots
 from ledgerloom.llm.minhash import jaccard
+from ledgerloom.llm.tables import frugal
 
 
 def compare_groups(sets: DataFrame, similarity: float) -> DataFrame:
@@ -61,4 +62,4 @@ def compare_groups(sets: DataFrame, similarity: float) -> DataFrame:
     )
     tasks = spread.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     dealt = tasks.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id")
-    return dealt.mapInArrow(compare, "id long, root long, links long")
+    return dealt.mapInArrow(frugal(compare), "id long, root long, links long")

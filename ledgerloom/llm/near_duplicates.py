@@ -21,7 +21,7 @@ from ledgerloom.llm.components import connected
 from ledgerloom.llm.forest import LABEL_VALUE, fixed_binary, look_alikes, match_depth
 from ledgerloom.llm.group_links import compare_groups
 from ledgerloom.llm.minhash import signatures
-from ledgerloom.llm.tables import saved
+from ledgerloom.llm.tables import frugal, saved
 from ledgerloom.llm.text_arrays import mix, shingle_hashes, text_slices, utf8, word_hashes
 from ledgerloom.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     known = documents.select("doc_id", "text").filter("doc_id IS NOT NULL")
     schema = "doc_id long, key_a long, key_b long, signature binary"
-    prints = saved(known.mapInArrow(_fingerprints, schema), "fingerprints")
+    prints = saved(known.mapInArrow(frugal(_fingerprints), schema), "fingerprints")
     classes = saved(
         prints.groupBy("key_a", "key_b").agg(
             F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("signature").alias("signature")
@@ -89,7 +89,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("blocks"))
     members = groups.join(blocks, "root").join(classes.select("id", "copies"), "id")
     texts = members.join(known.withColumnRenamed("doc_id", "id"), "id").select("root", "id", "copies", "blocks", "text")
-    sets = texts.mapInArrow(_shingle_sets, "root long, id long, copies long, blocks int, shingles binary")
+    sets = texts.mapInArrow(frugal(_shingle_sets), "root long, id long, copies long, blocks int, shingles binary")
     compared = saved(compare_groups(sets.dropDuplicates(["id"]), SIMILARITY), "links")
     found = connected(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.tables import frugal
 from ledgerloom.llm.token_ids import END_ID, default_tokenizer, text_encoder
 from ledgerloom.sources.tables import read_table
 
@@ -133,10 +134,9 @@ def pack_documents(
         settle()
         if ready:
             yield flush()
-        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(pack, schema)
+    return documents.select("doc_id", "text").mapInArrow(frugal(pack), schema)
 
 
 def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,6 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
