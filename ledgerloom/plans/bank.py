@@ -12,7 +12,7 @@ attribute history, data quality) follow the rollup section.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import exact, round_half_up, share_rounded
@@ -714,3 +714,38 @@ FROM (SELECT *, CASE WHEN Balance = 0 THEN 1 WHEN Balance < {LOW_BALANCE_BELOW}
   WHEN Balance < {HIGH_BALANCE_FROM} THEN 3 ELSE 4 END AS b FROM bank_customers WHERE Balance IS NOT NULL AND NOT isnan(Balance))
 GROUP BY snapshot_date, b ORDER BY snapshot_date, b
 """
+
+
+def tenure_survival(df: DataFrame, day=None) -> DataFrame:
+    """Share of customers expected to stay beyond each tenure, per geography, by the Kaplan-Meier estimate.
+
+    Customers who haven't left count as at risk up to their present tenure. Rows without a geography, tenure or exit flag
+    are left out; repeated lines count. Only counts per geography and tenure are shuffled.
+    """
+    known = snapshot(df, day).dropna(subset=["Geography", "Tenure", "Exited"])
+    counts = known.groupBy(F.col("Geography").alias("geography"), F.col("Tenure").alias("tenure_years")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("Exited") == 1).alias("churned")
+    )
+    years = Window.partitionBy("geography").orderBy("tenure_years")
+    at_risk = F.sum("n").over(years.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stay = 1 - F.col("churned") / F.col("at_risk")
+    return counts.withColumn("at_risk", at_risk).select(
+        "geography", "tenure_years", "at_risk", "churned",
+        F.product(stay).over(years.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("survival"),
+    )
+
+
+def run_tenure_survival(spark, tables_dir):
+    return tenure_survival(load(spark, tables_dir))
+
+
+TENURE_SURVIVAL_SQL = """
+WITH c AS (SELECT Geography, Tenure, count(*) AS n, count(*) FILTER (Exited = 1) AS churned FROM bank_customers
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM bank_customers)
+    AND Geography IS NOT NULL AND Tenure IS NOT NULL AND Exited IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT a.Geography, a.Tenure, a.churned, CAST(sum(b.n) AS BIGINT) AS at_risk FROM c a
+  JOIN c b ON b.Geography = a.Geography AND b.Tenure >= a.Tenure GROUP BY 1, 2, 3)
+SELECT a.Geography AS geography, a.Tenure AS tenure_years, a.at_risk, a.churned,
+  product(1 - CAST(b.churned AS DOUBLE) / b.at_risk) AS survival
+FROM r a JOIN r b ON b.Geography = a.Geography AND b.Tenure <= a.Tenure GROUP BY 1, 2, 3, 4
+"""
