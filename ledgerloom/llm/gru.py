@@ -28,6 +28,8 @@ class ClassGRU:
 
     def __init__(self, counts: np.ndarray) -> None:
         """``counts``: training tokens of each token number."""
+        self.moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self.updates = 0
         rng = np.random.default_rng(7)
         draw = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
         mass = np.append(counts[:FREQUENT].reshape(GROUPS, GROUP_WORDS).sum(axis=1), counts[FREQUENT:]) + 0.5
@@ -102,20 +104,22 @@ class ClassGRU:
             dh = dh * z + du @ self.p["state"].T + out[t]
         return {k: v / tokens.size for k, v in grad.items()}, states[-1], float(total.mean())
 
-    def fit(self, tokens: np.ndarray, last: np.ndarray, rate: float = 0.01) -> ClassGRU:
-        """One pass over documents laid end to end, in LANES parallel stretches, by Adam."""
-        steps = len(tokens) // LANES
-        lanes, ends = (x[: steps * LANES].reshape(LANES, steps).T for x in (tokens, last))
-        mean = {k: np.zeros_like(v) for k, v in self.p.items()}
-        square = {k: np.zeros_like(v) for k, v in self.p.items()}
-        h = np.zeros((LANES, STATE), dtype=np.float32)
-        for i, at in enumerate(range(0, steps, WINDOW), start=1):
-            grad, h, _ = self.window_gradient(h, lanes[at : at + WINDOW], ends[at : at + WINDOW])
-            slower = rate * min(1, 2 - 2 * at / steps)
+    def fit(
+        self, tokens: np.ndarray, last: np.ndarray, rate: float = 0.01, lanes: int = LANES, fade: bool = True
+    ) -> ClassGRU:
+        """One pass over documents laid end to end, in parallel stretches, by Adam; later calls go on from there."""
+        steps = len(tokens) // lanes
+        laid, ends = (x[: steps * lanes].reshape(lanes, steps).T for x in (tokens, last))
+        h = np.zeros((lanes, STATE), dtype=np.float32)
+        for at in range(0, steps, WINDOW):
+            grad, h, _ = self.window_gradient(h, laid[at : at + WINDOW], ends[at : at + WINDOW])
+            slower = rate * min(1, 2 - 2 * at / steps) if fade else rate
+            self.updates += 1
             for k, g in grad.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.p[k] -= slower * (mean[k] / (1 - 0.9**i)) / (np.sqrt(square[k] / (1 - 0.99**i)) + 1e-6)
+                mean, square = self.moments.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
+                mean += 0.1 * (g - mean)
+                square += 0.01 * (g * g - square)
+                self.p[k] -= slower * (mean / (1 - 0.9**self.updates)) / (np.sqrt(square / (1 - 0.99**self.updates)) + 1e-6)
         return self
 
     def score(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -18,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.gru import FREQUENT, TAILS, ClassGRU
+from ledgerloom.llm.gru import FREQUENT, TAILS, WINDOW, ClassGRU
 from ledgerloom.llm.tables import saved
 from ledgerloom.llm.text_arrays import text_slices, utf8, word_hashes
 from ledgerloom.sources.tables import read_table
 
 TABLE_WORDS = 200_000
-FIT_DOCUMENTS = 3000
+START_DOCUMENTS = 3000  # about so many give the weights that all tasks start from
+REFINE_TOKENS = 500_000
+REFINE_LANES = 512
+REFINE_RATE = 0.002
+LEVELS = 8  # per doubling of a word's count
 HELD_WORDS = 1_000_000
 END = np.int64(-1)  # the token after a document's last word
 
@@ -107,6 +111,85 @@ def _fit(vocabulary) -> callable:
     return fit
 
 
+def _refine(vocabulary, start) -> callable:
+    """Go on learning from all of a task's documents; gives the weights times the tokens behind them."""
+
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ClassGRU(vocabulary.value.mass)
+        model.p = pickle.loads(start.value)
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        held = learned = 0
+
+        def learn() -> None:
+            tokens, last = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            lanes = min(REFINE_LANES, max(1, len(tokens) // WINDOW))
+            model.fit(tokens, last, REFINE_RATE, lanes, fade=False)
+            waiting.clear()
+
+        for batch in batches:
+            for part in text_slices(batch):
+                hashes, _ = tokens_of(part)
+                waiting.append((vocabulary.value.look_up(hashes)[0], hashes == END))
+                held += len(hashes)
+                learned += len(hashes)
+                if held >= REFINE_TOKENS:
+                    learn()
+                    held = 0
+        if waiting:
+            learn()
+        if learned:
+            total = {k: v.astype(np.float64) * learned for k, v in model.p.items()}
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)]), pa.array([learned])], names=["weights", "tokens"])
+
+    return refine
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, tokens = None, 0
+    for batch in batches:
+        for weights, n in zip(batch.column("weights"), batch.column("tokens").to_pylist(), strict=True):
+            new = pickle.loads(weights.as_py())
+            total = new if total is None else {k: v + new[k] for k, v in total.items()}
+            tokens += n
+    if tokens:
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(total)]), pa.array([tokens])], names=["weights", "tokens"])
+
+
+def learn_weights(training: DataFrame, vocabulary, documents: int) -> bytes:
+    """The network's weights, learned from every text of ``training``, which holds so many documents.
+
+    About START_DOCUMENTS of them, drawn by hash, give common first weights. Every task goes on from these over all its
+    own texts, and the tasks' weights are averaged by tokens, first within tasks and then in one.
+    """
+    spark = training.sparkSession
+    share = int(min(1.0, START_DOCUMENTS / max(1, documents)) * 2**30)
+    drawn = training.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**30)) < share).select("text").repartition(1)
+    first = drawn.mapInArrow(_fit(vocabulary), "weights binary").first()[0]
+    schema = "weights binary, tokens long"
+    parts = saved(training.select("text").mapInArrow(_refine(vocabulary, spark.sparkContext.broadcast(first)), schema), "weights")
+    found = parts.mapInArrow(_added, schema).repartition(1).mapInArrow(_added, schema).first()
+    if found is None:
+        return first
+    return pickle.dumps({k: (v / found.tokens).astype(np.float32) for k, v in pickle.loads(found.weights).items()})
+
+
+def frequent_words(counts: DataFrame) -> list[tuple[int, int]]:
+    """The words with the highest counts, at most about TABLE_WORDS, and always the end.
+
+    A histogram of counts gives the least count to keep, so tasks send only words that are kept.
+    """
+    level = F.floor(F.log2("n") * LEVELS)
+    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    kept, least = 0, None
+    for row in sizes:
+        kept += row.words
+        if kept > TABLE_WORDS:
+            break
+        least = row.level
+    chosen = counts.filter((level >= F.lit(least)) | (F.col("word") == int(END)))
+    return sorted(((r.word, r.n) for r in chosen.collect()), key=lambda x: (-x[1], x[0]))
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, token counts, a word-frequency score and the model's score.
 
@@ -122,10 +205,10 @@ def score_documents(documents: DataFrame) -> DataFrame:
         "word-counts",
     )
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).toPandas()
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(list(zip(top["word"], top["n"], strict=True)), total, distinct))
-    drawn = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS).select("text").coalesce(1)
-    weights = spark.sparkContext.broadcast(drawn.mapInArrow(_fit(vocabulary), "weights binary").first()[0])
+    words = frequent_words(counts)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(words, total, distinct))
+    ends = next((n for word, n in words if word == END), 0)  # one for each training document
+    weights = spark.sparkContext.broadcast(learn_weights(training, vocabulary, ends))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabulary.value

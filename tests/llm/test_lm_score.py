@@ -48,5 +48,17 @@ def test_base_is_exact_and_model_beats_it_on_held_out_texts(spark, monkeypatch):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+def test_end_counts_where_it_is_rare_and_every_text_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "TABLE_WORDS", 4)
+    rows = [(i, "a b c d e f " * 40) for i in (0, 2, 4)] + [(7, "a b")]
+    got = {r.doc_id: r for r in lm_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].n_known == got[0].n_tokens == 241 and got[7].n_known == 3
+    n = got[0].train_tokens
+    ends = sum(not r.held_out for r in got.values())
+    counts = [sum(t.split().count(w) for i, t in rows if not got[i].held_out) for w in "ab"]
+    want = sum(math.log10((c + 0.5) / (n + 0.5 * 8)) for c in [*counts, ends])
+    assert math.isclose(got[7].base_score, want, rel_tol=1e-9)
+
+
 def test_empty_table(spark):
     assert lm_score.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
