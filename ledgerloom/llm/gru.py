@@ -91,17 +91,20 @@ class ClassGRU:
         before = np.concatenate(states[:-1])
         total, out = self.outputs(before, tokens.ravel(), grad)
         out = out.reshape(len(tokens), *h.shape)
-        dh = np.zeros_like(h)
+        dh, inputs = np.zeros_like(h), np.empty((*tokens.shape, 3 * STATE), dtype=out.dtype)
         for t in reversed(range(len(tokens))):
             r, z, n, u = kept[t]
             dh = dh * ~last[t][:, None]
             dn = dh * (1 - z) * (1 - n * n)
             dz = dh * (states[t] - n) * z * (1 - z)
             dr = dn * u * r * (1 - r)
-            np.add.at(grad["inputs"], tokens[t], np.concatenate([dr, dz, dn], axis=1))
+            inputs[t] = np.concatenate([dr, dz, dn], axis=1)
             du = np.concatenate([dr, dz, dn * r], axis=1)
             grad["state"] += states[t].T @ du
             dh = dh * z + du @ self.p["state"].T + out[t]
+        order = np.argsort(tokens, axis=None, kind="stable")
+        used, first = np.unique(tokens.ravel()[order], return_index=True)
+        grad["inputs"][used] = np.add.reduceat(inputs.reshape(-1, 3 * STATE)[order], first, axis=0)
         return {k: v / tokens.size for k, v in grad.items()}, states[-1], float(total.mean())
 
     def fit(
