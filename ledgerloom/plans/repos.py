@@ -477,7 +477,8 @@ def language_trend(df: DataFrame) -> DataFrame:
     """
     day = fetch_day().alias("day")
     days = df.select(day).agg(F.sort_array(F.collect_set("day"))).scalar()
-    counts = df.where(is_present(F.col("language"))).groupBy("language", day).agg(F.count(F.lit(1)).alias("n"))
+    known = df.where(is_present(F.col("language")) & fetch_day().isNotNull())
+    counts = known.groupBy("language", day).agg(F.count(F.lit(1)).alias("n"))
     per_language = counts.groupBy("language").agg(
         F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("found")
     ).withColumn("days", days)

@@ -38,3 +38,9 @@ def test_outage_over_midnight_is_one_span(spark):
     assert [tuple(r) for r in spans] == [
         (1, time(2024, 1, 1, 22), time(2024, 1, 2, 1), 2), (1, time(2024, 1, 3, 4), None, 1),
     ]
+
+
+def test_a_listing_without_a_fetch_time_has_no_day_in_the_trend(spark):
+    rows = [("Go", "2024-03-01T00:00:00+00:00"), ("Go", None), ("Rust", None)]
+    got = repos.language_trend(spark.createDataFrame(rows, "language string, fetched_at string")).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2024, 3, 1), "Go", 1, None)]
