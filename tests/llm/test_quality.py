@@ -49,5 +49,30 @@ def test_menus_and_notices_go_and_prose_stays(spark):
     assert mixed.text == PROSE and mixed.n_chars == len(PROSE)
 
 
+def test_lines_are_judged_by_what_they_say(spark):
+    """Made-up lines, each alone in its text."""
+    good = [
+        "Sales rose 5%", "# Introduction", "### More on boats", "* Buy fresh milk", "AT&T won the case",
+        "The senate passed a new privacy policy bill on Monday.", "Cookies are small files that a browser keeps for a site.",
+        "El barco salió del puerto con nueve marineros antes de la tormenta.", "a wrapped sentence of more than eight words that\ngoes on in the next line.",
+        "We studied how sites word their notices. " * 20 + "One said: this site uses cookies.",
+    ]
+    bad = [
+        "a line that ends without a full stop and says nothing", "This site uses cookies.", "Read our privacy policy", "Privacy Policy",
+        "Please enable JavaScript to view this page.", "buy### now$$$ cheap%%%", "Home | News | Sport | Contact", "Skip to content",
+        "We use cookies. " + "By staying here you accept all cookies and agree to our terms. " * 9,
+    ]
+    rows = [(i, text) for i, text in enumerate(good + bad)]
+    got = {r.doc_id: r.clean_text for r in judge_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(good))] == good
+    assert [rows[i][1] for i in range(len(good), len(rows)) if got[i]] == []
+
+
+def test_clashing_columns_come_back_unchanged(spark):
+    names = ["_words", "_lines", "n_words", "kept", "clean_text", "document", "original", "clean"]
+    docs = spark.createDataFrame([(1, PROSE, *names), (1, PROSE, *names)], ", ".join(["doc_id long", "text string", *(f"{x} string" for x in names)]))
+    assert clean_documents(docs).collect() == docs.collect()
+
+
 def test_empty_table(spark):
     assert judge_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
