@@ -12,8 +12,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DAY_SLICES = 1000
-
 
 def _day_text(day) -> str:
     if isinstance(day, (_dt.date, _dt.datetime)):
@@ -39,13 +37,13 @@ def write_snapshot(df: DataFrame, root: str, layer: str, source: str, day) -> st
 def write_snapshots(df: DataFrame, root: str, layer: str, source: str, date_col: str) -> str:
     """Write every day of ``df`` in one job, one directory per value of ``date_col``.
 
-    Dynamic partition overwrite replaces only the days present in ``df``. Rows are dealt
-    by day and slice, so a large day is spread over many tasks; adaptive execution merges small ones.
+    Dynamic partition overwrite replaces only the days present in ``df``. Each task
+    gets a run of days or a part of a large one, so a small day is one or two files.
     """
     path = store_path(root, layer, source)
     (
         df.withColumn("process_date", F.col(date_col).cast("date"))
-        .repartition("process_date", F.pmod(F.xxhash64(*df.columns), F.lit(DAY_SLICES)))
+        .repartitionByRange("process_date", F.xxhash64(*df.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("process_date")
