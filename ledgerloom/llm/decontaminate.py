@@ -7,8 +7,8 @@ w + 1 - q * (e + 1) of its character q-grams, all within e diagonals of each oth
    known q-grams go on.
 2. There, shared q-grams are counted by item in overlapping bands of diagonals. Regions that
    reach the lemma's count are candidates.
-3. A local alignment within the band decides: a matching character scores 1, an edit -3. A
-   passage within its edit budget always reaches the score that is asked for.
+3. An alignment within the band decides: for each number of edits it follows the longest
+   stretch of the item that the text holds, until one is as long as a passage.
 
 Items are held in memory in blocks of a bounded number of characters; the documents are read
 once for each block and never shuffled.
@@ -30,9 +30,8 @@ from ledgerloom.sources.tables import read_table
 
 GRAM = 10
 PASSAGE_CHARS = 80
-MIN_ITEM_CHARS = 30
+SHORT_ITEM_CHARS = 30  # a shorter item must occur whole and without edits
 EDITS = 5  # in a whole passage; fewer, in proportion, where an item is shorter
-EDIT_COST = 3
 BLOCK_CHARS = 4_000_000
 
 _BASE, _INVERSE = np.uint64(0xD1342543DE82EF95), np.uint64(pow(0xD1342543DE82EF95, -1, 2**64))
@@ -68,10 +67,10 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
 
 
 def budgets(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passage length, shared q-grams and alignment score that items of these lengths ask for."""
+    """Passage length, edits and shared q-grams that items of these lengths ask for."""
     passage = np.minimum(lengths, PASSAGE_CHARS)
-    edits = passage * EDITS // PASSAGE_CHARS
-    return passage, passage + 1 - GRAM * (edits + 1), passage - edits - EDIT_COST * edits
+    edits = np.where(lengths < SHORT_ITEM_CHARS, 0, passage * EDITS // PASSAGE_CHARS)
+    return passage, edits, passage + 1 - GRAM * (edits + 1)
 
 
 @dataclass
@@ -111,31 +110,32 @@ def _dense(known: np.ndarray, need: int, width: int) -> np.ndarray:
     return np.flatnonzero((np.cumsum(marks[:-1]) > 0) & known)
 
 
-def align(text: np.ndarray, item: np.ndarray, diagonal: int, width: int) -> tuple[int, int]:
-    """Best local score of the item against the text, and where in the text that alignment ends.
+def align(text: np.ndarray, item: np.ndarray, diagonal: int, width: int, passage: int, edits: int) -> tuple[int, int] | None:
+    """Edits in the first stretch of ``passage`` item characters that the text holds, and its end in the text.
 
-    Item position i may meet the text positions from ``i + diagonal`` on, ``width`` of them.
+    Item position i may meet the text positions from ``i + diagonal`` on, ``width`` of them. None if
+    every such stretch takes more than ``edits`` edits.
     """
     padded = np.concatenate([np.full(width, _GAP - 1), text, np.full(len(item) + width, _GAP - 1)])
-    slope = np.arange(width) * EDIT_COST
-    last, best, end = np.zeros(width + 1, dtype=np.int64), 0, 0
+    longest = np.zeros((edits + 1, width + 1), dtype=np.int64)  # by edits and diagonal
     for i in range(max(0, -diagonal - width), min(len(item), len(text) - diagonal)):
         at = i + diagonal
-        step = np.where(padded[at + width : at + 2 * width] == item[i], 1, -EDIT_COST)
-        row = np.maximum(np.maximum(last[:-1] + step, last[1:] - EDIT_COST), 0)
-        row = np.maximum.accumulate(row + slope) - slope  # text characters that the item lacks
-        top = int(row.argmax())
-        if row[top] > best:
-            best, end = int(row[top]), at + top + 1
-        last[:-1] = row
-    return best, end
+        row = np.where(padded[at + width : at + 2 * width] == item[i], longest[:, :-1] + 1, 0)
+        np.maximum(row[1:], np.maximum(longest[:-1, :-1], longest[:-1, 1:]) + 1, out=row[1:])  # another character, or none
+        for k in range(1, edits + 1):
+            np.maximum(row[k, 1:], row[k - 1, :-1], out=row[k, 1:])  # a text character that the item lacks
+        if row[-1].max() >= passage:
+            k, top = np.argwhere(row >= passage)[0].tolist()
+            return k, min(at + top + 1, len(text))
+        longest[:, :-1] = row
+    return None
 
 
 def find_passages(column: pa.Array, index: ItemIndex) -> list[tuple[int, int, int, int]]:
-    """Text number, item number, score and end of each item passage in the texts."""
+    """Text number, item number, edits and end of each item passage in the texts."""
     codes, offsets = characters(column)
     grams = gram_hashes(codes)
-    _, needs, scores = budgets(index.lengths)
+    passages, edits, needs = budgets(index.lengths)
     near = _dense(index.present[grams >> np.uint64(64 - _FILTER_BITS)], int(needs.min()), PASSAGE_CHARS + EDITS)
     low, high = (np.searchsorted(index.grams, grams[near], side=side) for side in ("left", "right"))
     counts = high - low
@@ -161,15 +161,14 @@ def find_passages(column: pa.Array, index: ItemIndex) -> list[tuple[int, int, in
             continue
         text = codes[offsets[row] : offsets[row + 1]]
         own = index.codes[index.starts[item] : index.starts[item] + index.lengths[item]]
-        score, end = align(text, own, band * step, 2 * step)
-        if score >= scores[item]:
-            found[row, item] = (score, end)
+        if passage := align(text, own, band * step, 2 * step, int(passages[item]), int(edits[item])):
+            found[row, item] = passage
     return [(row, item, *passage) for (row, item), passage in sorted(found.items())]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of all items, each over about BLOCK_CHARS characters."""
-    items = benchmark.select("item_id", "text").filter(F.length("text") >= MIN_ITEM_CHARS).filter("item_id IS NOT NULL")
+    items = benchmark.select("item_id", "text").filter(F.length("text") >= GRAM).filter("item_id IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_CHARS)
     for k in range(blocks):
@@ -178,15 +177,16 @@ def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
             yield ItemIndex.build(sorted(map(tuple, rows)))
 
 
-PASSAGES = "doc_id long, item_id long, score int, text_end long"
+PASSAGES = "doc_id long, item_id long, edits int, text_end long"
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, an alignment's score and its end in the text, in characters.
+    """``doc_id``, ``item_id``, and a passage's edits and its end in the text, in characters.
 
     A document matches an item when it holds 80 characters of it, or the whole of a shorter item,
-    with at most one edit in 16 characters. Case A-Z and kinds of white space don't count. Items
-    under 30 characters and null texts match nothing. Repeated rows each give their matches.
+    with at most one edit in 16 characters. Items under 30 characters must occur without edits. Case
+    A-Z and kinds of white space don't count. Null texts match nothing, nor do items under 10
+    characters, which are single words that any text may hold. Repeated rows each give their matches.
     """
     spark = documents.sparkSession
     found = spark.createDataFrame([], PASSAGES)
@@ -200,7 +200,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         rows, items, scores, ends = (np.array(x) for x in zip(*passages, strict=True))
                         columns = [part.column("doc_id").take(pa.array(rows)), pa.array(shared.value.item_ids[items])]
                         columns += [pa.array(scores, pa.int32()), pa.array(ends, pa.int64())]
-                        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "score", "text_end"])
+                        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "edits", "text_end"])
 
         found = found.union(documents.select("doc_id", "text").mapInArrow(frugal(scan), PASSAGES))
     return found
