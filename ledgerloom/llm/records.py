@@ -4,7 +4,7 @@ A shard file is a run of frames: the payload's length (8 bytes), the length's ma
 (4), the payload, and the payload's masked CRC-32 (4), all little-endian. The mask rotates the
 checksum by 15 bits and adds a constant, so that a checksum stored inside a payload can't pass
 for the frame's own. A payload is the document's id (8 bytes, signed), the bytes per token id
-(1) and the ids. Files are appended to in one pass and can be read from any frame on.
+(1; 128 more for a document without an id) and the ids. Files are appended to in one pass and can be read from any frame on.
 
 The index is a Parquet table beside the shards with each record's shard, offset, length,
 document id and token count. A trainer shuffles index rows and seeks to the frames; nothing
@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.token_ids import END_ID, default_tokenizer, text_encoder
-from ledgerloom.session import shared_dir
+from ledgerloom.session import hadoop_path, shared_dir
 from ledgerloom.sources.tables import read_table
 
 CRC_MASK = 0xA282EAD8
 FRAME_HEAD = struct.Struct("<QI")
 PAYLOAD_HEAD = struct.Struct("<qB")
-NO_ID = -(2**63)  # stands for a null doc_id
+NO_ID = 128
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}  # where Arrow has another name for the same storage
 BLOCK_BYTES = 8 << 20
+READ_TASKS_PER_CORE = 16
 ROWS_AT_ONCE = 500
 
 INDEX_SCHEMA = "shard int, file string, offset long, length long, doc_id long, n_tokens long"
@@ -65,14 +67,21 @@ def payload(doc_id: int | None, ids: bytes) -> bytes:
     """Ids as 16-bit integers where all of them fit, which halves most files."""
     wide = np.frombuffer(ids, "<u4")
     narrow = not len(wide) or wide.max() < 1 << 16
-    head = PAYLOAD_HEAD.pack(NO_ID if doc_id is None else doc_id, 2 if narrow else 4)
+    head = PAYLOAD_HEAD.pack(doc_id or 0, (2 if narrow else 4) | (NO_ID if doc_id is None else 0))
     return head + (wide.astype("<u2").tobytes() if narrow else ids)
 
 
 def parse_payload(data: bytes) -> tuple[int | None, bytes]:
     doc_id, width = PAYLOAD_HEAD.unpack_from(data)
-    ids = np.frombuffer(data, f"<u{width}", offset=PAYLOAD_HEAD.size).astype("<u4")
-    return None if doc_id == NO_ID else doc_id, ids.tobytes()
+    ids = np.frombuffer(data, f"<u{width & ~NO_ID}", offset=PAYLOAD_HEAD.size).astype("<u4")
+    return None if width & NO_ID else doc_id, ids.tobytes()
+
+
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The folder that Spark means by ``path``, as Arrow's file systems name it."""
+    fs, folder = hadoop_path(spark, path)
+    scheme, _, rest = fs.makeQualified(folder).toString().partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest.removeprefix('//')}"
 
 
 def write_token_records(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -83,12 +92,13 @@ def write_token_records(documents: DataFrame, path: str, tokenizer: str, end_id:
     whole, so a lost executor's half-written file is never read. Null texts give only the end
     id; null doc_ids come first; rows that repeat a doc_id each get a record.
     """
-    store, base = FileSystem.from_uri(path)
+    address = arrow_address(documents.sparkSession, path)
+    store, base = FileSystem.from_uri(address)
     store.create_dir(f"{base}/shards", recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        fs, folder = FileSystem.from_uri(f"{path}/shards")
+        fs, folder = FileSystem.from_uri(f"{address}/shards")
         name = f"{task.partitionId():06d}.records"
         temporary = f"{folder}/_{name}-{task.taskAttemptId()}"
         encode = text_encoder(tokenizer, end_id)
@@ -146,9 +156,10 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     The index cuts shards into blocks, so that one large shard is read by many tasks.
     """
     blocks = _blocks(spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index"))
+    address = arrow_address(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = FileSystem.from_uri(f"{path}/shards")
+        fs, folder = FileSystem.from_uri(f"{address}/shards")
         rows: list[tuple] = []
         for batch in batches:
             for block in batch.to_pylist():
@@ -167,7 +178,9 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield _batch(rows, _RECORDS)
 
-    spread = blocks.repartition(max(1, blocks.count()))
+    # A task reads many blocks where there are more of them than the cluster's cores soon get through.
+    most = spark.sparkContext.defaultParallelism * READ_TASKS_PER_CORE
+    spread = blocks.repartition(min(max(1, blocks.count()), most))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -23,7 +23,13 @@ def test_frames_round_trip_and_damage_is_found():
 
 def test_wide_ids_keep_four_bytes():
     ids = np.array([1, 70_000], "<u4").tobytes()
-    assert records.parse_payload(records.payload(None, ids)) == (None, ids)
+    for doc_id in (None, 0, -(2**63), 2**63 - 1):
+        assert records.parse_payload(records.payload(doc_id, ids)) == (doc_id, ids)
+
+
+def test_addresses_name_the_storage_that_spark_means(spark, scratch_dir):
+    assert records.arrow_address(spark, scratch_dir) == f"file://{scratch_dir}"
+    assert records.arrow_address(spark, f"file://{scratch_dir}/a") == f"file://{scratch_dir}/a"
 
 
 def test_records_come_back_in_order(spark, scratch_dir, monkeypatch):
