@@ -22,9 +22,15 @@ SPELLINGS = [
     ("favour", "favor"), ("fulfilment", "fulfillment"), ("judgement", "judgment"), ("programme", "program"),
     ("sub license", "sublicense"), ("whilst", "while"), ("percent", "per cent"), ("https", "http"),
 ]
-# A wrapped sentence may start with "copyright holders", so a name line needs a sign, a year or "by".
+# Where the terms begin after a copyright statement on the same line.
+TERMS = r"permission is hereby|permission to use|redistribution and use|licensed under|this software is provided"
+# A wrapped sentence may start with "copyright holders", so a statement needs a sign, a year or "by".
 # "(c) You must" is a clause of a licence.
-COPYRIGHT_LINE = r"^\W*((copyright\s*)?(\(c\)(?!\s+you must)|©)|copyright\s+(by\b|\d{4})).*|^\W*all rights reserved\W*$"
+COPYRIGHT_LINE = (
+    rf"^\W*((copyright\s*)?(\(c\)(?!\s+you must)|©)|copyright\s+(by\b|\d{{4}})).*?(?={TERMS}|$)|^\W*all rights reserved\W*$"
+    rf"|\bcopyright\s+(\(c\)|©|\d{{4}}).{{1,200}}?(?={TERMS})"
+)
+MAY_STATE = r"(?i)copyright|\(c\)|©|all rights reserved"
 
 PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted"""
@@ -116,18 +122,30 @@ def _spelled(text: Column) -> Column:
     return text
 
 
+def _paragraph_text(text: Column) -> Column:
+    """Canonical text whose copyright statements go with their whole paragraph, wherever its lines break."""
+    joined = F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda x: _plain(F.translate(x, "\r\n", "  ")))
+    return F.array_join(F.filter(joined, lambda x: x != ""), " ")
+
+
 def canonical_units(documents: DataFrame, *carried: str) -> DataFrame:
-    """A row for each whole text, and for each line and longer paragraph of several: ``digest``, ``whole`` and what is carried."""
-    unit = lambda whole, text: F.struct(F.lit(whole).alias("whole"), text.alias("text"))
+    """A row for each whole text, and for each line and longer paragraph of several: ``digest``, ``whole`` and what is carried.
+
+    A whole text with copyright statements has a second row, ``again``, if cleaning it by paragraphs
+    instead of lines leaves other words: one copy of a licence is wrapped, another isn't.
+    """
+    unit = lambda whole, text, again=False: F.struct(F.lit(whole).alias("whole"), text.alias("text"), F.lit(again).alias("again"))
     plain = F.btrim(F.array_join(F.transform(F.split("text", "\n"), _plain), "\n"), F.lit("\n"))
-    split = documents.select(*carried, plain.alias("_plain")).filter("_plain != ''")
-    split = split.select(*carried, F.split("_plain", "\n+").alias("_lines"), F.split("_plain", "\n\n+").alias("_parts"))
-    whole = F.array(unit(True, F.array_join("_lines", " ")))
+    other = F.when(F.col("text").rlike(MAY_STATE), _paragraph_text(F.col("text")))
+    split = documents.select(*carried, plain.alias("_plain"), other.alias("_other")).filter("_plain != '' OR _other != ''")
+    split = split.select(*carried, "_other", F.split("_plain", "\n+").alias("_lines"), F.split("_plain", "\n\n+").alias("_parts"))
+    whole = F.array(unit(True, F.array_join("_lines", " ")), unit(True, F.col("_other"), again=True))
+    whole = F.filter(whole, lambda x: (x["text"] != "") & (~x["again"] | (x["text"] != F.array_join("_lines", " "))))
     lines = F.when(F.size("_lines") > 1, F.transform("_lines", lambda x: unit(False, x))).otherwise(F.array())
     longer = F.filter("_parts", lambda x: F.contains(x, F.lit("\n")))
     parts = F.when(F.size("_parts") > 1, F.transform(longer, lambda x: unit(False, F.replace(x, F.lit("\n"), F.lit(" "))))).otherwise(F.array())
     rows = split.select(*carried, F.inline(F.concat(whole, lines, parts)))
-    return rows.select(*carried, "whole", F.sha2(_spelled(F.col("text")), 256).alias("digest"))
+    return rows.select(*carried, "whole", "again", F.sha2(_spelled(F.col("text")), 256).alias("digest"))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -139,7 +157,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     """
     digests = canonical_units(known, "license_id").filter("whole").select("license_id", "digest").distinct()
     found = canonical_units(documents, "doc_id").join(digests, "digest")
-    return found.groupBy("doc_id", "license_id").agg(F.max("whole").alias("whole_text"), F.count("*").alias("n_found"))
+    places = F.greatest(F.count_if(~F.col("again")), F.lit(1))
+    return found.groupBy("doc_id", "license_id").agg(F.max("whole").alias("whole_text"), places.alias("n_found"))
 
 
 def run_license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import re
+import textwrap
+
 from ledgerloom.llm.license_scan import APACHE_HEADER, MIT, full_texts, known_texts, scan_licenses
 
 
@@ -31,3 +34,19 @@ def test_finds_whole_licences_and_wrapped_file_headers(spark):
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
     assert {(r.doc_id, r.license_id) for r in got if r.whole_text} == {(i, spdx) for i, (spdx, _) in enumerate(texts)}
     assert [(r.license_id, r.n_found) for r in got if r.doc_id == -1] == [("Apache-2.0", 1)]
+
+
+def test_line_breaks_do_not_matter(spark):
+    """Each licence with a paragraph on one line, with and without blank lines between, and wrapped anew."""
+    texts = full_texts()
+    rows = []
+    for i, (_, text) in enumerate(texts):
+        paragraphs = [" ".join(x.split()) for x in re.split(r"\n\s*\n", text)]
+        narrow = "\n\n".join(textwrap.fill(x, 50) for x in paragraphs)
+        rows += [(i * 3 + k, x) for k, x in enumerate(("\n\n".join(paragraphs), "\n".join(paragraphs), narrow))]
+    one_line = " ".join(f"MIT License Copyright (c) 2020 Jane Doe {MIT}".split())
+    rows += [(-1, one_line), (-2, one_line.removeprefix("MIT License "))]
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).filter("whole_text").collect()
+    want = {(i * 3 + k, spdx) for i, (spdx, _) in enumerate(texts) for k in range(3)} | {(-1, "MIT"), (-2, "MIT")}
+    assert {(r.doc_id, r.license_id) for r in got} == want
