@@ -11,6 +11,7 @@ The model is fitted on ``TRAINING_PAGES`` generated pages (see ``html_layouts``)
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -129,10 +130,11 @@ def features(blocks: list[Block]) -> np.ndarray:
     """One row per block: subtree, place, siblings, attribute words and element names."""
     page = max(1, blocks[0].chars)
     numbers, rows, columns = [], [], []
+    tags = {id(b): Counter(x.node.tag for x in b.inside) for b in blocks if b.inside}
     for i, b in enumerate(blocks):
         up = b.parent or b
         siblings = up.inside or [b]
-        alike = sum(x.node.tag == b.node.tag for x in siblings) if len(siblings) < 50 else len(siblings)
+        alike = tags[id(up)][b.node.tag] if b.parent else 1
         size, around = max(1, b.chars), max(1, up.chars)
         numbers.append((
             b.chars + 1, size / max(1, b.runs), up.chars + 1, b.links / size, b.stops / size, b.chars / page,

@@ -23,6 +23,7 @@ SURROUNDINGS = {
     "form": (("form",), ("newsletter", "subscribe", "signup", "search", "login")),
     "share": (("div", "ul"), ("share", "social", "share-buttons", "toolbar")),
 }
+SHORT_ARTICLES = 0.2  # the share of pages whose article is a line, often shorter than what surrounds it
 ARTICLE_CLASSES = ("content", "article-body", "post", "entry-content", "story", "text", "main", "")
 
 
@@ -68,7 +69,9 @@ def _surrounding(rng: random.Random, kind: str) -> str:
 
 def _article(rng: random.Random) -> str:
     parts = [_tag("h1", True, _words(rng, 2, 12))] if rng.random() < 0.9 else []
-    for _ in range(rng.choice((1, 2, 3, 5, 9, 20))):
+    if rng.random() < SHORT_ARTICLES:
+        parts = [*parts[: rng.randint(0, 1)], _tag("p", True, _words(rng, 1, 12).capitalize() + rng.choice((".", "")))]
+    for _ in range(0 if len(parts) and parts[-1].startswith("<p") else rng.choice((1, 2, 3, 5, 9, 20))):
         kind = rng.random()
         if kind < 0.75:
             text = _prose(rng, rng.choice((1, 1, 2, 4, 9)))

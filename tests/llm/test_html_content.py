@@ -38,3 +38,17 @@ def test_blocks_references_and_white_space(spark):
     want = "Boats & harbours\n\nThe old harbour, with its boats, was quiet. Nobody came that day. Then it rained.\n\n" \
         "On the next day, many came. They stayed for long."
     assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0)]
+
+
+def test_an_article_shorter_than_its_footer():
+    """Made-up pages with one line of text and much around it."""
+    around = "Town paper and harbour news, written by the people of the town since the old days, with all their boats."
+    for line in ("It rained.", "Closed today", "Nobody came to the harbour that day."):
+        page = f"<body><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav><article><h1>{line}</h1><p>{line}</article>"
+        assert hc.main_texts([f"{page}<footer>&copy; {around}</footer></body>"], hc.content_model()) == [f"{line}\n\n{line}"]
+
+
+def test_equal_siblings_are_counted_by_element_name():
+    blocks, _ = hc.read_page("<body>" + "<p>a</p>" * 70 + "<h2>b</h2></body>")
+    alike = {b.node.tag: row[11] for b, row in zip(blocks, hc.features(blocks), strict=True)}
+    assert (alike["p"], alike["h2"]) == (70, 1)
