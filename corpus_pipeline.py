@@ -7,11 +7,12 @@ Every stage's result is written before the next begins, so that a lost executor
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontaminate import drop_contaminated
 from ledgerloom.llm.fuzzy_lines import clean_repeated_lines
 from ledgerloom.llm.near_duplicates import keep_one_per_group
-from ledgerloom.llm.packing import pack_documents, piece_digests
+from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import clean_documents
 from ledgerloom.llm.tables import saved
 from ledgerloom.llm.token_ids import default_tokenizer
@@ -39,8 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens into training sequences."""
-    return piece_digests(pack_documents(docs, default_tokenizer()))
+    """Place the documents' tokens into training sequences: each piece's place, ids and checksum."""
+    return pack_documents(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
