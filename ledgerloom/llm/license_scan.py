@@ -8,7 +8,9 @@ file headers appear. The folder ``licenses`` holds full texts, each named by its
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ COPYRIGHT_LINE = (
     rf"^\W*((copyright\s*)?(\(c\)(?!\s+you must)|©)|copyright\s+(by\b|\d{{4}})).*?(?={TERMS}|$)|^\W*all rights reserved\W*$"
     rf"|\bcopyright\s+(\(c\)|©|\d{{4}}).{{1,200}}?(?={TERMS})"
 )
-MAY_STATE = r"(?i)copyright|\(c\)|©|all rights reserved"
+STATEMENT_MARKS = ("copyright", "(c)", "©", "all rights reserved")
 
 PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted"""
@@ -110,10 +112,15 @@ def known_texts() -> list[tuple[str, str]]:
     return notices + full_texts() + file_headers() + full + [(spdx, f"{name}\n{text}") for spdx, text in full for name in (f"{spdx} License", f"The {spdx} License")]
 
 
+def _may_state(text: Column) -> Column:
+    """Whether lower-case text may hold a copyright statement; much cheaper than looking for one."""
+    return reduce(or_, (F.contains(text, F.lit(x)) for x in STATEMENT_MARKS))
+
+
 def _plain(line: Column) -> Column:
-    """Words of a line in lower case with single spaces; nothing of a copyright line."""
-    low = F.regexp_replace(F.lower(line), COPYRIGHT_LINE, "")
-    return F.btrim(F.regexp_replace(low, r"[^\p{L}\p{N}]+", " "))
+    """Words of a lower-case line with single spaces; nothing of a copyright statement."""
+    stated = F.when(_may_state(line), F.regexp_replace(line, COPYRIGHT_LINE, "")).otherwise(line)
+    return F.btrim(F.regexp_replace(stated, r"[^\p{L}\p{N}]+", " "))
 
 
 def _spelled(text: Column) -> Column:
@@ -135,8 +142,9 @@ def canonical_units(documents: DataFrame, *carried: str) -> DataFrame:
     instead of lines leaves other words: one copy of a licence is wrapped, another isn't.
     """
     unit = lambda whole, text, again=False: F.struct(F.lit(whole).alias("whole"), text.alias("text"), F.lit(again).alias("again"))
-    plain = F.btrim(F.array_join(F.transform(F.split("text", "\n"), _plain), "\n"), F.lit("\n"))
-    other = F.when(F.col("text").rlike(MAY_STATE), _paragraph_text(F.col("text")))
+    low = F.lower("text")
+    plain = F.btrim(F.array_join(F.transform(F.split(low, "\n"), _plain), "\n"), F.lit("\n"))
+    other = F.when(_may_state(low), _paragraph_text(low))
     split = documents.select(*carried, plain.alias("_plain"), other.alias("_other")).filter("_plain != '' OR _other != ''")
     split = split.select(*carried, "_other", F.split("_plain", "\n+").alias("_lines"), F.split("_plain", "\n\n+").alias("_parts"))
     whole = F.array(unit(True, F.array_join("_lines", " ")), unit(True, F.col("_other"), again=True))
