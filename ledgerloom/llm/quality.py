@@ -12,6 +12,9 @@ or source can become a hot group.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +52,8 @@ NOTICE = (
     r"|(please |must |to )enable javascript|subscribe to our newsletter|powered by wordpress"
 )
 
+NOTICE_WORDS = ("reserved", "cookie", "policy", "terms", "javascript", "newsletter", "wordpress")  # each phrase has one
+
 
 def _symbols(text: Column) -> Column:
     return F.regexp_count(text, F.lit(SYMBOLS)).cast("long")
@@ -59,7 +64,9 @@ def line_passes(line: Column, following: Column) -> Column:
     crowded = (_symbols(line) * 100 > F.length(line) * MAX_SYMBOL_PERCENT) & (_symbols(line) >= MIN_CROWD) & ~line.rlike(MARKED_LINE)
     many_words = line.rlike(rf"^\s*(\S+\s+){{{MAX_CAPTION_WORDS}}}\S")
     endless = ~line.rlike(SENTENCE_END) & many_words & ~F.coalesce(following.rlike(GOES_ON), F.lit(False))
-    notice = line.rlike(NOTICE) & (F.regexp_count(line, F.lit(NOTICE)) * NOTICE_CHARS >= F.length(line))
+    # Looking for plain words first is much cheaper than trying every phrase at every character.
+    worded = once(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(x)) for x in NOTICE_WORDS)))
+    notice = worded & line.rlike(NOTICE) & (F.regexp_count(line, F.lit(NOTICE)) * NOTICE_CHARS >= F.length(line))
     return ~(crowded | endless | line.rlike(MENU_ITEMS) | line.rlike(MENU_CAPTION) | notice)
 
 
