@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import frugal
-from ledgerloom.llm.token_ids import END_ID, default_tokenizer, text_encoder
+from ledgerloom.llm.token_ids import END_ID, TextEncoder, default_tokenizer
 from ledgerloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -91,7 +91,8 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer, end_id)
+        # Made for the task, as remembered words would fill workers that wait for other steps.
+        encode = TextEncoder(tokenizer, end_id)
         next_sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple[int | None, int, int, bytes]] = []  # doc_id, start, doc_tokens, ids
         ready: list[tuple] = []

@@ -1,10 +1,14 @@
+import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.packing import balance, capacities, pack_documents, piece_digests
+from ledgerloom.llm.tables import frugal
 from ledgerloom.llm.token_ids import TextEncoder, default_tokenizer
 
 
@@ -62,3 +66,21 @@ def test_every_token_lies_in_exactly_one_piece(spark):
 
 def test_no_documents_no_pieces(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer()).count() == 0
+
+
+def test_a_finished_task_returns_freed_memory():
+    def megabytes():
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) // 1024
+
+    kept = []
+
+    def step(batches):
+        for batch in batches:
+            blocks = [b"%2000d" % i for i in range(100_000)]
+            kept.append(b"%2000d" % len(blocks))  # lies above the blocks, so the heap can't just end sooner
+            yield batch
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1]})
+    before = megabytes()
+    assert list(frugal(step)(iter([batch]))) == [batch]
+    assert megabytes() < before + 50
