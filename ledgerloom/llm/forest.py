@@ -1,10 +1,10 @@
 """Candidate neighbours from sorted MinHash labels, shared by the document and line operators.
 
-Each tree orders all items by a label of consecutive minima, as a prefix trie does. The items that
-share a prefix of a fixed depth form a node, and every two items of a node are compared. The order
-is dealt out by range. Small nodes give their pairs at once. Crowded ones are compared block by
-block in separate tasks, which return links that join the same items as all their pairs would, so
-rows don't grow with the square of a node.
+Each tree labels all items by consecutive minima, as a prefix trie does. The items that share a
+prefix of a fixed depth form a node, and every two items of a node are compared. Nodes are known by
+a hash of their prefix, and the items are ordered by it and dealt out by range. Small nodes give
+their pairs at once. Crowded ones are compared block by block in separate tasks, which return links
+that join the same items as all their pairs would, so rows don't grow with the square of a node.
 """
 
 from __future__ import annotations
@@ -47,44 +47,37 @@ def binary_rows(column: pa.Array, dtype: np.dtype | str) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(dtype).reshape(len(column), -1)
 
 
-def tree_labels(ids: pa.Array, minima: np.ndarray, trees: int, length: int) -> Iterator[pa.RecordBatch]:
-    """``label`` and ``id`` of every item in each tree: the tree's number and ``length`` minima.
-
-    Trees start at even distances in the signature; longer labels run on into the next tree's.
-    """
-    width = minima.shape[1] // trees
-    for tree in range(trees):
-        label = np.full((len(ids), length + 1), tree, LABEL_VALUE)
-        label[:, 1:] = minima[:, (tree * width + np.arange(length)) % minima.shape[1]]
-        yield pa.RecordBatch.from_arrays([fixed_binary(label), ids], names=["label", "id"])
+def tree_nodes(items: DataFrame, trees: int, length: int, depth: int) -> DataFrame:
+    """``node`` and ``id`` of every item in each tree; a tree has ``length`` minima of the signature, its nodes ``depth``."""
+    width = LABEL_VALUE.itemsize
+    prefix = lambda tree: F.substring("signature", tree * length * width + 1, depth * width)
+    return items.select(F.explode(F.array(*(F.xxhash64(F.lit(t), prefix(t)) for t in range(trees)))).alias("node"), "id")
 
 
-def node_members(labels: DataFrame, depth: int) -> DataFrame:
+def node_members(nodes: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of small nodes, and the members ``a`` of each crowded ``node``.
 
-    Takes the rows of ``tree_labels``, whose labels are longer than ``depth``. A node at the edge of
-    a task may go on in the next one, so it counts as crowded. Rows may repeat.
+    Takes the rows of ``tree_nodes``. A node at the edge of a task may go on in the next one, so it
+    counts as crowded. Rows may repeat.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, ids, crowd = None, np.zeros(0, np.int64), None
+        nodes, ids, crowd = np.zeros(0, np.int64), np.zeros(0, np.int64), None
         for batch in chain(batches, [None]):
             if batch is not None and len(batch):
-                now = binary_rows(batch.column("label"), LABEL_VALUE)
-                labels = now if labels is None else np.concatenate([labels, now])
+                nodes = np.concatenate([nodes, np.asarray(batch.column("node"))])
                 ids = np.concatenate([ids, np.asarray(batch.column("id"))])
             elif batch is not None or not len(ids):
                 continue
-            nodes = labels[:, : depth + 1]
-            starts = np.flatnonzero(np.append(True, (nodes[1:] != nodes[:-1]).any(axis=1)))
+            starts = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
             sizes = np.diff(np.append(starts, len(ids)))
             crowded = sizes > NODE_ITEMS
-            crowded[0] |= crowd is None or (nodes[0] == crowd).all()
+            crowded[0] |= crowd is None or nodes[0] == crowd
             crowded[-1] |= batch is None
             stop = len(ids) if crowded[-1] else starts[-1]
             crowd = nodes[stop - 1] if stop else crowd
 
-            node, full = np.repeat(np.arange(len(sizes)), sizes)[:stop], np.repeat(crowded, sizes)[:stop]
+            node, full = nodes[:stop], np.repeat(crowded, sizes)[:stop]
             pairs = [np.zeros((2, 0), np.int64)]
             for step in range(1, NODE_ITEMS):
                 same = (node[step:] == node[:-step]) & ~full[step:]
@@ -93,15 +86,15 @@ def node_members(labels: DataFrame, depth: int) -> DataFrame:
                 pairs.append(np.sort(np.stack([ids[: stop - step][same], ids[step:stop][same]]), axis=0))
             a, b = np.concatenate(pairs, axis=1)
             a, b = a[a != b], b[a != b]
-            none = lambda n, kind: pa.nulls(n, kind)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), none(len(a), pa.binary())], names=["a", "b", "node"])
+            none = lambda n: pa.nulls(n, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), none(len(a))], names=["a", "b", "node"])
             if full.any():
-                members = [pa.array(ids[:stop][full]), none(int(full.sum()), pa.int64()), fixed_binary(nodes[:stop][full])]
+                members = [pa.array(ids[:stop][full]), none(int(full.sum())), pa.array(node[full])]
                 yield pa.RecordBatch.from_arrays(members, names=["a", "b", "node"])
-            labels, ids = labels[stop:], ids[stop:]
+            nodes, ids = nodes[stop:], ids[stop:]
 
-    ordered = labels.repartitionByRange("label", "id").sortWithinPartitions("label", "id")
-    return ordered.mapInArrow(frugal(match), "a long, b long, node binary")
+    ordered = nodes.repartitionByRange("node", "id").sortWithinPartitions("node")
+    return ordered.mapInArrow(frugal(match), "a long, b long, node long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -149,14 +142,10 @@ def spanning_links(alike: np.ndarray, left: np.ndarray, right: np.ndarray) -> tu
 def look_alikes(items: DataFrame, trees: int, length: int, depth: int, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that connect all items that share a node and whose signatures look alike.
 
-    Takes distinct ``id`` and their ``signature``; ``similarity`` is the least share of equal minima.
+    Takes distinct ``id`` and their ``signature`` of ``trees`` times ``length`` minima; nodes share the first ``depth``
+    of a tree's. ``similarity`` is the least share of equal minima.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                yield from tree_labels(batch.column("id"), binary_rows(batch.column("signature"), LABEL_VALUE), trees, length)
-
     def compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
@@ -173,7 +162,7 @@ def look_alikes(items: DataFrame, trees: int, length: int, depth: int, similarit
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    found = saved(node_members(items.mapInArrow(frugal(label), "label binary, id long"), depth), "nodes")
+    found = saved(node_members(tree_nodes(items, trees, length, depth)), "nodes")
     side = lambda k: items.select(F.col("id").alias(k), F.col("signature").alias(f"sig_{k}"))
     pairs = found.filter("node IS NULL").select("a", "b").distinct()
     near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(frugal(compare_pairs), "a long, b long")

@@ -25,7 +25,7 @@ from ledgerloom.llm.forest import LABEL_VALUE, fixed_binary, look_alikes
 from ledgerloom.llm.group_links import compare_groups
 from ledgerloom.llm.minhash import signatures
 from ledgerloom.llm.tables import frugal, saved
-from ledgerloom.llm.text_arrays import character_shingles, line_spans, span_hasher, text_slices, utf8
+from ledgerloom.llm.text_arrays import character_shingles, distinct, line_spans, span_hasher, text_slices, utf8
 from ledgerloom.sources.tables import read_table
 
 SHINGLE_CHARS = 8
@@ -56,16 +56,17 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             letters = np.append(0, np.cumsum(WORD_BYTES[data]))
             keep = letters[stops] > letters[starts]
             rows, numbers, starts, stops = rows[keep], numbers[keep], starts[keep], stops[keep]
-            ids = span_hasher(data)(starts, stops).view(np.int64)
+            hashes = span_hasher(data)
+            ids = hashes(starts, stops).view(np.int64)
 
             long = np.flatnonzero(stops - starts >= FUZZY_LINE_BYTES)
-            distinct, new = np.unique(ids[long], return_index=True)
-            unseen = np.array([x not in recent for x in distinct.tolist()], dtype=bool)
+            lines, new = np.unique(ids[long], return_index=True)
+            unseen = np.array([x not in recent for x in lines.tolist()], dtype=bool)
             new = long[new[unseen]]
             if len(recent) > RECENT_LINES:
                 recent.clear()
-            recent.update(distinct[unseen].tolist())
-            shingles, at = character_shingles(data, starts[new], stops[new], SHINGLE_CHARS)
+            recent.update(lines[unseen].tolist())
+            shingles, at = character_shingles(data, starts[new], stops[new], SHINGLE_CHARS, hashes)
             minima = signatures(shingles, at, BANDS * BAND_VALUES) >> np.uint32(16)
             which = np.full(len(ids), -1)
             which[new] = np.arange(len(new))
@@ -80,9 +81,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for part in text_slices(batch):
             data, offsets = utf8(part.column("text"))
             shingles, at = character_shingles(data, offsets[:-1], offsets[1:], SHINGLE_CHARS)
-            sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(at, at[1:], strict=False)]
-            columns = [part.column(k) for k in ("root", "id", "copies", "blocks")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sets)], names=["root", "id", "copies", "blocks", "shingles"])
+            sets = [distinct(shingles[a:b]).tobytes() for a, b in zip(at, at[1:], strict=False)]
+            yield part.drop_columns("text").append_column("shingles", pa.array(sets))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # Ordering the bands reads them twice, so each line's signature is picked only once.
     prints = lines.filter("signature IS NOT NULL").select("id", "signature")
     items = saved(prints.dropDuplicates(["id"]), "line-signatures")
-    alike = look_alikes(items, BANDS, BAND_VALUES + 1, BAND_VALUES, CANDIDATE_SIMILARITY)
+    alike = look_alikes(items, BANDS, BAND_VALUES, BAND_VALUES, CANDIDATE_SIMILARITY)
     groups = saved(connected(alike), "line-groups")
 
     # One place of each line in a group is enough to fetch its text.
@@ -112,8 +112,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
     members = groups.join(blocks, "root").withColumn("copies", F.lit(1).cast("long"))
     texts = fetched.dropDuplicates(["id"]).join(members, "id").select("root", "id", "copies", "blocks", "text")
-    sets = texts.mapInArrow(frugal(_shingle_sets), "root long, id long, copies long, blocks int, shingles binary")
-    near = compare_groups(sets, SIMILARITY).select(F.col("id").alias("a"), F.col("root").alias("b"))
+    near = compare_groups(texts, SIMILARITY, _shingle_sets).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
     component = F.coalesce("root", "id").alias("component")
     members = places.join(connected(near), "id", "left").select("doc_id", "text_key", "line", component)
@@ -136,8 +135,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     rest = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lines"))
     kept = once(F.split(text, "\n"), lambda lines: F.transform(rest(lines), lambda i: F.get(lines, i)))
     changed = {"text": F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n"))}
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
     counts = {
-        "n_lines": F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("long"),
+        "n_lines": F.coalesce(breaks + 1, F.lit(0)).cast("long"),
         "n_repeated": F.coalesce(F.size("lines"), F.lit(0)).cast("long"),
     }
     columns = [changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c not in counts]

@@ -74,7 +74,10 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(filled.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+SpanHasher = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def span_hasher(data: np.ndarray) -> SpanHasher:
     """A function from start and stop positions to 64-bit hashes of the bytes between them."""
     n = len(data)
     sums = np.zeros(n + 1, dtype=np.uint64)
@@ -115,11 +118,11 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def character_shingles(
-    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int, hashes: SpanHasher | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` characters within the spans, and the spans' offsets in them.
 
-    A shorter span, unless empty, has a single shingle: itself.
+    A shorter span, unless empty, has a single shingle: itself. ``hashes`` is the data's ``span_hasher``, if at hand.
     """
     at = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each character
     low, high = np.searchsorted(at, starts), np.searchsorted(at, stops)
@@ -130,7 +133,7 @@ def character_shingles(
     first = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], counts)
     edges = np.append(at, len(data))
     ends = np.minimum(edges[np.minimum(first + width, len(at))], np.repeat(stops, counts))
-    return span_hasher(data)(edges[first], ends), offsets
+    return (hashes or span_hasher(data))(edges[first], ends), offsets
 
 
 def shingle_hashes(items: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
